@@ -1,0 +1,479 @@
+"""Reference SQL (DuckDB dialect) stating what each exactly-defined job returns.
+
+Each constant computes one job directly over the raw tables, registered as
+views under their table names. The test suite runs them with DuckDB and
+compares the results with the Spark jobs. "Table order" is the scan order
+(``row_number() OVER ()``); rounding half away from zero is done on exact
+integers, as the jobs do.
+"""
+
+from __future__ import annotations
+
+
+def _round(n: str, d: str, places: int) -> str:
+    """Exact ``n / d`` rounded half away from zero, for integer-valued n and d."""
+    s = 10**places
+    return (
+        f"(CASE WHEN ({d}) = 0 OR ({d}) IS NULL OR ({n}) IS NULL THEN NULL ELSE "
+        f"CAST(sign({n}) * sign({d}) * ((2 * abs(CAST({n} AS HUGEINT)) * {s} + abs(CAST({d} AS HUGEINT))) "
+        f"// (2 * abs(CAST({d} AS HUGEINT)))) AS DOUBLE) / {s}.0 END)"
+    )
+
+
+def _mean2(col: str, where: str = "TRUE") -> str:
+    """Mean of a 2-decimal column rounded to 2 places."""
+    return _round(f"sum(CAST({col} * 100 AS HUGEINT)) FILTER (WHERE {where})",
+                  f"count({col}) FILTER (WHERE {where}) * 100", 2)
+
+
+def _first(table: str, key: str, where: str = "TRUE") -> str:
+    """First row per key in scan order among rows passing ``where``."""
+    return (
+        f"(SELECT * EXCLUDE (_rn, _k) FROM (SELECT *, row_number() OVER (PARTITION BY {key} ORDER BY _rn) AS _k "
+        f"FROM (SELECT *, row_number() OVER () AS _rn FROM {table}) WHERE {where}) WHERE _k = 1)"
+    )
+
+
+def _last(table: str, key: str, where: str = "TRUE") -> str:
+    return (
+        f"(SELECT * EXCLUDE (_rn, _k) FROM (SELECT *, row_number() OVER (PARTITION BY {key} ORDER BY _rn DESC) AS _k "
+        f"FROM (SELECT *, row_number() OVER () AS _rn FROM {table}) WHERE {where}) WHERE _k = 1)"
+    )
+
+
+LOADED_SHIPMENTS = _first("shipments", "shipment_id", "shipment_id IS NOT NULL AND shipment_date IS NOT NULL")
+LOADED_CARRIERS = _first("carriers", "carrier_id", "carrier_id IS NOT NULL AND carrier_name IS NOT NULL")
+LOADED_VEHICLES = _first("vehicles", "vehicle_id", "vehicle_id IS NOT NULL")
+LOADED_WAREHOUSES = _first("warehouses", "warehouse_id", "warehouse_id IS NOT NULL AND warehouse_name IS NOT NULL")
+LOADED_INVENTORY = _first("inventory", "inventory_id", "inventory_id IS NOT NULL")
+DISTINCT_EXCEPTIONS = _first("delivery_exceptions", "exception_id")
+DISTINCT_EVENTS = _first("shipment_events", "event_id")
+
+CLEAN_SHIPMENTS = f"""(SELECT shipment_id, warehouse_id, carrier_id, vehicle_id, origin_city, destination_city,
+  destination_pincode, shipment_date, expected_delivery, actual_delivery, status,
+  CAST(CASE WHEN weight_kg < 0.10 THEN 0.10 ELSE weight_kg END AS DECIMAL(8,2)) AS weight_kg,
+  CAST(CASE WHEN distance_km < 1 THEN 1 ELSE distance_km END AS DECIMAL(8,2)) AS distance_km,
+  CAST(CASE WHEN shipping_cost < 0 THEN 0 ELSE shipping_cost END AS DECIMAL(10,2)) AS shipping_cost,
+  is_cod, cod_amount, is_fragile,
+  CAST(CASE WHEN attempt_count < 1 THEN 1 WHEN attempt_count > 5 THEN 5 ELSE attempt_count END AS INTEGER) AS attempt_count,
+  CAST(actual_delivery - shipment_date AS INTEGER) AS actual_transit_days,
+  CAST(expected_delivery - shipment_date AS INTEGER) AS planned_transit_days,
+  CAST(CASE WHEN actual_delivery - expected_delivery < 0 THEN 0 ELSE actual_delivery - expected_delivery END AS INTEGER) AS delay_days,
+  coalesce(actual_delivery <= expected_delivery, false) AS is_on_time,
+  round_even(CAST(CASE WHEN shipping_cost < 0 THEN 0 ELSE shipping_cost END AS DOUBLE)
+    / CAST(CASE WHEN weight_kg < 0.10 THEN 0.10 ELSE weight_kg END AS DOUBLE) * 100, 0) / 100 AS cost_per_kg,
+  strftime(shipment_date, '%Y-%m') AS shipment_month,
+  CAST(year(shipment_date) AS VARCHAR) || 'Q' || CAST(quarter(shipment_date) AS VARCHAR) AS shipment_quarter
+FROM {_first("shipments", "shipment_id")}
+WHERE shipment_id IS NOT NULL AND shipment_date IS NOT NULL AND origin_city IS NOT NULL AND destination_city IS NOT NULL)"""
+
+CLEAN_WAREHOUSES = f"""(SELECT warehouse_id, warehouse_name, city, state, pincode,
+  CAST(CASE WHEN total_capacity < 1 THEN 1 ELSE total_capacity END AS INTEGER) AS total_capacity,
+  CAST(CASE WHEN current_stock < 0 THEN 0 ELSE current_stock END AS INTEGER) AS current_stock,
+  manager_name, is_active,
+  round_even(CAST(CASE WHEN current_stock < 0 THEN 0 ELSE current_stock END AS DOUBLE)
+    / CAST(CASE WHEN total_capacity < 1 THEN 1 ELSE total_capacity END AS DOUBLE) * 100 * 100, 0) / 100 AS utilisation_pct
+FROM {_first("warehouses", "warehouse_id")})"""
+
+CLEAN_INVENTORY = f"""(SELECT inventory_id, warehouse_id, sku_id, sku_name, category,
+  CAST(CASE WHEN quantity < 0 THEN 0 ELSE quantity END AS INTEGER) AS quantity,
+  CAST(CASE WHEN unit_weight_kg < 0.01 THEN 0.01 ELSE unit_weight_kg END AS DECIMAL(6,2)) AS unit_weight_kg,
+  last_updated,
+  CAST(CASE WHEN days_in_stock < 0 THEN 0 ELSE days_in_stock END AS INTEGER) AS days_in_stock,
+  coalesce(days_in_stock > 90, false) AS is_slow_moving
+FROM {_first("inventory", "inventory_id")})"""
+
+CLEAN_CARRIERS = _first("carriers", "carrier_id")
+CLEAN_VEHICLES = _first("vehicles", "vehicle_id")
+
+MONTHLY_ON_TIME_DELIVERY = f"""
+SELECT CAST(date_trunc('month', shipment_date) AS DATE) AS month, count(*) AS total_shipments,
+  count(*) FILTER (WHERE actual_delivery <= expected_delivery) AS on_time,
+  {_round("count(*) FILTER (WHERE actual_delivery <= expected_delivery) * 100", "count(*)", 2)} AS otd_pct
+FROM {LOADED_SHIPMENTS} WHERE status = 'Delivered' GROUP BY 1"""
+
+CARRIER_PERFORMANCE = f"""
+WITH a AS (SELECT carrier_id, count(*) AS total_shipments,
+  sum(actual_delivery - shipment_date) AS t, count(actual_delivery - shipment_date) AS tn,
+  count(*) FILTER (WHERE actual_delivery <= expected_delivery) AS ot,
+  count(*) FILTER (WHERE status = 'RTO') AS rto,
+  {_mean2("shipping_cost")} AS avg_cost_per_shipment
+  FROM {LOADED_SHIPMENTS} GROUP BY carrier_id)
+SELECT c.carrier_name, c.carrier_type, a.total_shipments, {_round("a.t", "a.tn", 1)} AS avg_transit_days,
+  {_round("a.ot * 100", "a.total_shipments", 2)} AS otd_pct, {_round("a.rto * 100", "a.total_shipments", 2)} AS rto_rate_pct,
+  a.avg_cost_per_shipment, c.rating
+FROM a JOIN {LOADED_CARRIERS} c ON a.carrier_id = c.carrier_id"""
+
+WAREHOUSE_UTILISATION = f"""
+WITH i AS (SELECT warehouse_id, sum(days_in_stock) AS d, count(days_in_stock) AS n FROM {LOADED_INVENTORY} GROUP BY 1)
+SELECT w.warehouse_id, w.warehouse_name, w.city, w.total_capacity, w.current_stock,
+  {_round("w.current_stock * 100", "w.total_capacity", 2)} AS utilisation_pct,
+  CASE WHEN w.total_capacity > 0 AND w.current_stock * 100 > 90 * w.total_capacity THEN 'Overcrowded'
+       WHEN w.total_capacity < 0 AND w.current_stock * 100 < 90 * w.total_capacity THEN 'Overcrowded'
+       WHEN w.total_capacity > 0 AND w.current_stock * 100 > 70 * w.total_capacity THEN 'High'
+       WHEN w.total_capacity < 0 AND w.current_stock * 100 < 70 * w.total_capacity THEN 'High'
+       WHEN w.total_capacity > 0 AND w.current_stock * 100 > 40 * w.total_capacity THEN 'Moderate'
+       WHEN w.total_capacity < 0 AND w.current_stock * 100 < 40 * w.total_capacity THEN 'Moderate'
+       ELSE 'Low' END AS utilisation_band,
+  CAST(i.d AS DOUBLE) / CAST(i.n AS DOUBLE) AS avg_days_in_stock
+FROM {LOADED_WAREHOUSES} w LEFT JOIN i ON w.warehouse_id = i.warehouse_id"""
+
+CITY_PERFORMANCE = f"""
+SELECT destination_city, count(*) AS total_shipments,
+  count(*) FILTER (WHERE status = 'Delivered') AS delivered, count(*) FILTER (WHERE status = 'RTO') AS rto,
+  count(*) FILTER (WHERE status = 'Delayed') AS delayed,
+  {_round("count(*) FILTER (WHERE status = 'Delivered') * 100", "count(*)", 2)} AS delivery_rate_pct,
+  {_round("sum(actual_delivery - shipment_date) FILTER (WHERE status = 'Delivered')",
+          "count(actual_delivery - shipment_date) FILTER (WHERE status = 'Delivered')", 1)} AS avg_transit_days,
+  {_mean2("shipping_cost")} AS avg_shipping_cost
+FROM {LOADED_SHIPMENTS} GROUP BY destination_city"""
+
+VEHICLE_TYPE_COST = f"""
+SELECT v.vehicle_type, count(*) AS shipments, {_mean2("s.weight_kg")} AS avg_weight_kg,
+  {_mean2("s.shipping_cost")} AS avg_shipping_cost,
+  CAST(round(avg(CAST(s.shipping_cost AS DECIMAL(38,10)) / CAST(nullif(s.weight_kg, 0) AS DECIMAL(38,10))), 2) AS DOUBLE) AS cost_per_kg,
+  {_mean2("s.distance_km")} AS avg_distance_km
+FROM {LOADED_SHIPMENTS} s JOIN {LOADED_VEHICLES} v ON s.vehicle_id = v.vehicle_id GROUP BY v.vehicle_type"""
+
+EXCEPTION_ANALYSIS = f"""
+SELECT exception_type, count(*) AS total_exceptions, {_mean2("loss_amount")} AS avg_loss_amount,
+  CAST(sum(loss_amount) AS DECIMAL(20,2)) AS total_loss, count(resolution) AS resolved,
+  {_round("sum(resolution_date - reported_date)", "count(resolution_date - reported_date)", 1)} AS avg_resolution_days
+FROM {DISTINCT_EXCEPTIONS} GROUP BY exception_type"""
+
+DELAY_QUARTILES = f"""
+WITH d AS (SELECT shipment_id, weight_kg, distance_km, CAST(actual_delivery - expected_delivery AS INTEGER) AS delay
+  FROM {LOADED_SHIPMENTS} WHERE status IN ('Delivered', 'Delayed') AND actual_delivery > expected_delivery),
+r AS (SELECT *, ntile(4) OVER (ORDER BY delay, shipment_id) AS q FROM d)
+SELECT CAST(q AS INTEGER) AS delay_quartile, min(delay) AS min_delay, max(delay) AS max_delay,
+  {_round("sum(delay)", "count(delay)", 1)} AS avg_delay, {_mean2("weight_kg")} AS avg_weight,
+  {_mean2("distance_km")} AS avg_distance, count(*) AS shipments
+FROM r GROUP BY q"""
+
+MONTHLY_VOLUME = f"""
+SELECT CAST(date_trunc('month', shipment_date) AS DATE) AS month, count(*) AS total_shipments,
+  CAST(sum(weight_kg) AS DECIMAL(18,2)) AS total_weight_kg, CAST(sum(distance_km) AS DECIMAL(18,2)) AS total_distance_km,
+  CAST(sum(shipping_cost) AS DECIMAL(20,2)) AS total_revenue, {_mean2("shipping_cost")} AS avg_cost_per_shipment
+FROM {LOADED_SHIPMENTS} GROUP BY 1"""
+
+FIRST_ATTEMPT_RATE = f"""
+SELECT destination_city, count(*) AS total_shipments,
+  count(*) FILTER (WHERE status = 'Delivered' AND attempt_count = 1) AS first_attempt_success,
+  {_round("count(*) FILTER (WHERE status = 'Delivered' AND attempt_count = 1) * 100", "count(*)", 2)} AS fadr_pct
+FROM {LOADED_SHIPMENTS} GROUP BY destination_city"""
+
+PAYMENT_PERFORMANCE = f"""
+SELECT CASE WHEN is_cod THEN 'COD' ELSE 'Prepaid' END AS payment_type, count(*) AS total_shipments,
+  {_round("count(*) FILTER (WHERE status = 'Delivered') * 100", "count(*)", 2)} AS delivery_rate_pct,
+  {_round("count(*) FILTER (WHERE status = 'RTO') * 100", "count(*)", 2)} AS rto_rate_pct,
+  {_mean2("shipping_cost")} AS avg_shipping_cost
+FROM {LOADED_SHIPMENTS} GROUP BY 1"""
+
+SHIPMENT_SUMMARY = f"""
+SELECT s.shipment_id, s.shipment_date, s.expected_delivery, s.actual_delivery, s.status, s.origin_city,
+  s.destination_city, s.weight_kg, s.distance_km, s.shipping_cost, s.is_cod, s.attempt_count,
+  c.carrier_name, c.carrier_type, v.vehicle_type, w.warehouse_name, w.city AS warehouse_city,
+  CAST(s.actual_delivery - s.shipment_date AS INTEGER) AS actual_transit_days,
+  CAST(s.expected_delivery - s.shipment_date AS INTEGER) AS planned_transit_days,
+  CAST(s.actual_delivery - s.expected_delivery AS INTEGER) AS delay_days,
+  CASE WHEN s.actual_delivery <= s.expected_delivery THEN 'On Time' ELSE 'Delayed' END AS delivery_status,
+  {_round("CAST(s.shipping_cost * 100 AS HUGEINT)", "CAST(s.weight_kg * 100 AS HUGEINT)", 2)} AS cost_per_kg,
+  {_round("CAST(s.shipping_cost * 100 AS HUGEINT)", "CAST(s.distance_km * 100 AS HUGEINT)", 2)} AS cost_per_km
+FROM {LOADED_SHIPMENTS} s JOIN {LOADED_CARRIERS} c ON s.carrier_id = c.carrier_id
+JOIN {LOADED_VEHICLES} v ON s.vehicle_id = v.vehicle_id JOIN {LOADED_WAREHOUSES} w ON s.warehouse_id = w.warehouse_id"""
+
+CARRIER_SCORECARD = f"""
+SELECT c.carrier_id, c.carrier_name, c.carrier_type, c.rating AS overall_rating, count(s.shipment_id) AS total_shipments,
+  {_round("sum(s.actual_delivery - s.shipment_date)", "count(s.actual_delivery - s.shipment_date)", 1)} AS avg_transit_days,
+  {_round("count(*) FILTER (WHERE s.actual_delivery <= s.expected_delivery) * 100", "count(*)", 2)} AS otd_pct,
+  {_round("count(*) FILTER (WHERE s.status = 'RTO') * 100", "count(*)", 2)} AS rto_rate_pct,
+  {_mean2("s.shipping_cost")} AS avg_cost, CAST(sum(s.shipping_cost) AS DECIMAL(20,2)) AS total_revenue
+FROM {LOADED_CARRIERS} c LEFT JOIN {LOADED_SHIPMENTS} s ON c.carrier_id = s.carrier_id
+GROUP BY c.carrier_id, c.carrier_name, c.carrier_type, c.rating"""
+
+WAREHOUSE_HEALTH = f"""
+WITH i AS (SELECT warehouse_id, avg(days_in_stock) AS a, sum(quantity) AS u, count(DISTINCT sku_id) AS k
+  FROM {LOADED_INVENTORY} GROUP BY 1),
+r AS (SELECT warehouse_id, count(DISTINCT shipment_id) AS n FROM {LOADED_SHIPMENTS}
+  WHERE shipment_date >= DATE '2025-12-31' - 30 GROUP BY 1)
+SELECT w.warehouse_id, w.warehouse_name, w.city, w.state, w.total_capacity, w.current_stock,
+  {_round("w.current_stock * 100", "w.total_capacity", 2)} AS utilisation_pct,
+  CAST(coalesce(i.a, 0) AS DOUBLE) AS avg_days_in_stock,
+  CAST(coalesce(i.u, 0) * greatest(coalesce(r.n, 0), 1) AS BIGINT) AS total_sku_units,
+  CAST(coalesce(i.k, 0) AS BIGINT) AS distinct_skus, CAST(coalesce(r.n, 0) AS BIGINT) AS shipments_last_30d
+FROM {LOADED_WAREHOUSES} w LEFT JOIN i ON w.warehouse_id = i.warehouse_id LEFT JOIN r ON w.warehouse_id = r.warehouse_id"""
+
+CLEAN_SHIPMENTS_SQL = f"SELECT * FROM {CLEAN_SHIPMENTS}"
+CLEAN_WAREHOUSES_SQL = f"SELECT * FROM {CLEAN_WAREHOUSES}"
+CLEAN_INVENTORY_SQL = f"SELECT * FROM {CLEAN_INVENTORY}"
+CLEAN_CARRIERS_SQL = f"SELECT * FROM {CLEAN_CARRIERS}"
+CLEAN_VEHICLES_SQL = f"SELECT * FROM {CLEAN_VEHICLES}"
+
+CLEANING_REPORT = f"""
+WITH s AS (SELECT count(*) AS n, count(*) FILTER (WHERE is_on_time) AS o FROM {CLEAN_SHIPMENTS}),
+i AS (SELECT count(*) AS n, count(*) FILTER (WHERE is_slow_moving) AS k FROM {CLEAN_INVENTORY})
+SELECT s.n AS shipment_rows,
+  CASE WHEN s.n = 0 THEN NULL ELSE
+    CAST(CASE WHEN 2 * ((s.o * 1000) % s.n) > s.n OR (2 * ((s.o * 1000) % s.n) = s.n AND ((s.o * 1000) // s.n) % 2 = 1)
+      THEN (s.o * 1000) // s.n + 1 ELSE (s.o * 1000) // s.n END AS DOUBLE) / 10.0 END AS on_time_pct,
+  i.n AS inventory_rows, i.k AS slow_moving_rows FROM s, i"""
+
+_PCT = "CAST({n} AS DOUBLE) * 100.0 / CAST({d} AS DOUBLE)"
+
+
+def _pct(n: str, d: str) -> str:
+    return f"(CASE WHEN ({d}) = 0 THEN NULL ELSE {_PCT.format(n=n, d=d)} END)"
+
+
+def _div0(n: str, d: str) -> str:
+    return f"coalesce({_pct(n, d)}, 0.0)"
+
+
+_OTD = _div0("count(*) FILTER (WHERE status = 'Delivered' AND is_on_time)", "count(*) FILTER (WHERE status = 'Delivered')")
+_RTO = _div0("count(*) FILTER (WHERE status = 'RTO')", "count(*)")
+_TRANSIT = "avg(CAST(actual_transit_days AS DOUBLE)) FILTER (WHERE status = 'Delivered')"
+_AVG_COST = "CAST(sum(shipping_cost) AS DOUBLE) / CAST(count(shipping_cost) AS DOUBLE)"
+
+OPERATIONS_KPIS = f"""SELECT count(*) AS total_shipments, {_OTD} AS otd_pct, {_RTO} AS rto_rate_pct,
+  {_TRANSIT} AS avg_transit_days FROM {CLEAN_SHIPMENTS}"""
+
+MONTHLY_TREND = f"""SELECT CAST(date_trunc('month', shipment_date) AS DATE) AS month, count(*) AS total_shipments,
+  {_OTD} AS otd_pct FROM {CLEAN_SHIPMENTS} GROUP BY 1"""
+
+CITY_DELIVERY_RATE = f"""SELECT destination_city, count(*) AS total_shipments,
+  count(*) FILTER (WHERE status = 'Delivered') AS delivered,
+  {_pct("count(*) FILTER (WHERE status = 'Delivered')", "count(*)")} AS delivery_rate_pct
+FROM {CLEAN_SHIPMENTS} GROUP BY 1"""
+
+STATUS_BREAKDOWN = f"""SELECT status, count(*) AS shipments,
+  {_PCT.format(n="count(*)", d="(SELECT count(*) FROM " + CLEAN_SHIPMENTS + ")")} AS share_pct
+FROM {CLEAN_SHIPMENTS} GROUP BY 1"""
+
+CARRIER_DASHBOARD = f"""
+WITH a AS (SELECT carrier_id, count(*) AS total_shipments, {_OTD} AS otd_pct, {_RTO} AS rto_rate_pct,
+  {_TRANSIT} AS avg_transit_days, {_AVG_COST} AS avg_cost_per_shipment FROM {CLEAN_SHIPMENTS} GROUP BY 1)
+SELECT a.carrier_id, c.carrier_name, c.carrier_type, c.rating, a.total_shipments, a.otd_pct, a.rto_rate_pct,
+  a.avg_transit_days, a.avg_cost_per_shipment FROM a JOIN {CLEAN_CARRIERS} c ON a.carrier_id = c.carrier_id"""
+
+WAREHOUSE_KPIS = f"""SELECT (SELECT avg(utilisation_pct) FROM {CLEAN_WAREHOUSES}) AS avg_utilisation_pct,
+  (SELECT count(*) FILTER (WHERE utilisation_pct > 90) FROM {CLEAN_WAREHOUSES}) AS overcrowded_warehouses,
+  (SELECT count(*) FILTER (WHERE is_slow_moving) FROM {CLEAN_INVENTORY}) AS slow_moving_lines"""
+
+UTILISATION_BARS = f"""SELECT warehouse_id, warehouse_name, utilisation_pct,
+  CASE WHEN utilisation_pct > 90 THEN 'Overcrowded' WHEN utilisation_pct > 70 THEN 'High'
+       WHEN utilisation_pct > 40 THEN 'Moderate' ELSE 'Low' END AS utilisation_band FROM {CLEAN_WAREHOUSES}"""
+
+INVENTORY_BY_CATEGORY = f"""SELECT category, count(*) AS stock_lines, CAST(sum(quantity) AS BIGINT) AS units,
+  {_pct("sum(quantity)", "(SELECT sum(quantity) FROM " + CLEAN_INVENTORY + ")")} AS unit_share_pct
+FROM {CLEAN_INVENTORY} GROUP BY 1"""
+
+TOP_SLOW_MOVERS = f"""SELECT CAST(row_number() OVER (ORDER BY days_in_stock DESC, inventory_id) AS INTEGER) AS rank,
+  inventory_id, warehouse_id, sku_id, sku_name, category, quantity, days_in_stock
+FROM {CLEAN_INVENTORY} WHERE days_in_stock > 90 ORDER BY days_in_stock DESC, inventory_id LIMIT 20"""
+
+FLEET_UTILISATION = f"""SELECT count(*) AS vehicles, count(*) FILTER (WHERE is_available = false) AS in_use,
+  {_round("count(*) FILTER (WHERE is_available = false) * 100", "count(*)", 2)} AS fleet_utilisation_pct
+FROM {CLEAN_VEHICLES}"""
+
+EXCEPTION_KPIS = """SELECT count(*) AS total_exceptions, CAST(sum(loss_amount) AS DECIMAL(20,2)) AS total_loss,
+  avg(CAST(resolution_date - reported_date AS DOUBLE)) AS avg_resolution_days FROM delivery_exceptions"""
+
+EXCEPTIONS_BY_TYPE = """SELECT exception_type, count(*) AS exceptions, CAST(sum(loss_amount) AS DECIMAL(20,2)) AS total_loss
+FROM delivery_exceptions GROUP BY 1"""
+
+MONTHLY_EXCEPTIONS = """SELECT CAST(date_trunc('month', reported_date) AS DATE) AS month, count(*) AS exceptions
+FROM delivery_exceptions WHERE reported_date IS NOT NULL GROUP BY 1"""
+
+UNRESOLVED_EXCEPTIONS = f"""SELECT e.exception_id, e.shipment_id, e.exception_type, e.reported_date, e.loss_amount,
+  s.shipment_date, s.status, s.carrier_id, s.destination_city
+FROM delivery_exceptions e LEFT JOIN {CLEAN_SHIPMENTS} s ON e.shipment_id = s.shipment_id WHERE e.resolution IS NULL"""
+
+NUMBER_EXCEPTIONS = f"""SELECT row_number() OVER (ORDER BY reported_date ASC NULLS LAST, shipment_id ASC NULLS LAST,
+  exception_id) AS exception_seq, exception_id FROM {DISTINCT_EXCEPTIONS}"""
+
+SHIPMENT_CURRENT_STATE = f"SELECT * FROM {_last('shipments', 'shipment_id', 'shipment_id IS NOT NULL')}"
+
+OTD_BY_CITY_CARRIER = f"""
+SELECT CASE grouping(destination_city, carrier_id) WHEN 0 THEN 'both' WHEN 1 THEN 'city' WHEN 2 THEN 'carrier' ELSE 'all' END AS level,
+  destination_city, carrier_id, count(*) AS delivered, count(*) FILTER (WHERE is_on_time) AS on_time,
+  {_pct("count(*) FILTER (WHERE is_on_time)", "count(*)")} AS otd_pct
+FROM {CLEAN_SHIPMENTS} WHERE status = 'Delivered' GROUP BY CUBE (destination_city, carrier_id)"""
+
+IDLE_INVENTORY_RANKING = f"""
+WITH a AS (SELECT warehouse_id, CAST(coalesce(sum(quantity), 0) AS BIGINT) AS total_units,
+  CAST(coalesce(sum(quantity) FILTER (WHERE is_slow_moving), 0) AS BIGINT) AS idle_units
+  FROM {CLEAN_INVENTORY} WHERE warehouse_id IS NOT NULL GROUP BY 1)
+SELECT warehouse_id, total_units, idle_units, {_pct("idle_units", "total_units")} AS idle_share_pct,
+  CAST(rank() OVER (ORDER BY idle_units DESC) AS INTEGER) AS idle_rank FROM a"""
+
+_SCANS = f"(SELECT * FROM {DISTINCT_EVENTS} WHERE shipment_id IS NOT NULL)"
+_TRANSITIONS = f"""(SELECT shipment_id, event_type AS from_stage, event_time AS t0,
+  lead(event_type) OVER w AS to_stage, lead(event_time) OVER w AS t1, lead(event_id) OVER w AS nid
+  FROM {_SCANS} WINDOW w AS (PARTITION BY shipment_id ORDER BY event_time, event_id))"""
+
+STAGE_BOTTLENECKS = f"""SELECT from_stage, to_stage, count(*) AS transitions,
+  CAST(avg(CAST(epoch_us(t1) - epoch_us(t0) AS DECIMAL(38,0))) / 1000000 AS DOUBLE) AS avg_seconds,
+  CAST(max(epoch_us(t1) - epoch_us(t0)) AS DOUBLE) / 1000000 AS max_seconds
+FROM {_TRANSITIONS} WHERE nid IS NOT NULL GROUP BY 1, 2"""
+
+SCAN_GAP_ALERTS = f"""SELECT shipment_id, t0 AS gap_start, t1 AS gap_end,
+  CAST(CAST(epoch_us(t1) - epoch_us(t0) AS DECIMAL(38,6)) / 3600000000 AS DOUBLE) AS gap_hours
+FROM {_TRANSITIONS} WHERE nid IS NOT NULL AND epoch_us(t1) - epoch_us(t0) > CAST(48 AS BIGINT) * 3600 * 1000000"""
+
+LATE_SCANS = f"""SELECT event_id, shipment_id, event_time,
+  CAST(epoch_us(pm) - epoch_us(event_time) AS DOUBLE) / 1000000 AS lateness_seconds
+FROM (SELECT *, max(event_time) OVER (PARTITION BY shipment_id ORDER BY event_id
+  ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS pm FROM {_SCANS}) WHERE pm > event_time"""
+
+DEDUP_TRACKING_EVENTS_STREAM = f"SELECT * FROM {DISTINCT_EVENTS}"
+
+TRACKING_LATEST_STATUS_STREAM = f"""SELECT shipment_id,
+  arg_max_null(event_type, (event_time, event_id)) AS last_event_type, max(event_time) AS last_event_time,
+  arg_max_null(location, (event_time, event_id)) AS last_location, count(*) AS scans
+FROM {_SCANS} GROUP BY 1"""
+
+SCAN_COUNTS_HOURLY_STREAM = f"""SELECT date_trunc('hour', event_time) AS window_start, location, event_type,
+  count(*) AS scans FROM {DISTINCT_EVENTS} GROUP BY 1, 2, 3"""
+
+EVENT_STATUS_MISMATCH = f"""
+WITH d AS (SELECT shipment_id, min(event_time) AS first_delivery_scan FROM shipment_events
+  WHERE lower(trim(event_type)) = 'delivered' AND shipment_id IS NOT NULL GROUP BY 1),
+j AS (SELECT s.shipment_id, s.status, s.actual_delivery, d.first_delivery_scan
+  FROM {LOADED_SHIPMENTS} s LEFT JOIN d ON s.shipment_id = d.shipment_id)
+SELECT shipment_id, 'missing_delivery_scan' AS issue, status, actual_delivery, first_delivery_scan FROM j
+  WHERE status = 'Delivered' AND first_delivery_scan IS NULL
+UNION ALL SELECT shipment_id, 'unexpected_delivery_scan', status, actual_delivery, first_delivery_scan FROM j
+  WHERE first_delivery_scan IS NOT NULL AND NOT coalesce(status IN ('Delivered', 'Delayed'), false)
+UNION ALL SELECT shipment_id, 'date_mismatch', status, actual_delivery, first_delivery_scan FROM j
+  WHERE status = 'Delivered' AND actual_delivery IS NOT NULL AND first_delivery_scan IS NOT NULL
+  AND CAST(first_delivery_scan AS DATE) <> actual_delivery"""
+
+_MONTHS = f"""(SELECT CAST(m AS DATE) AS month FROM (SELECT unnest(generate_series(
+  date_trunc('month', min(shipment_date)), date_trunc('month', max(shipment_date)), INTERVAL 1 MONTH)) AS m
+  FROM {CLEAN_SHIPMENTS}))"""
+
+SHIPMENTS_MOM_GROWTH = f"""
+WITH c AS (SELECT CAST(date_trunc('month', shipment_date) AS DATE) AS month, count(*) AS n FROM {CLEAN_SHIPMENTS} GROUP BY 1),
+j AS (SELECT m.month, coalesce(c.n, 0) AS total_shipments, coalesce(p.n, 0) AS prev_month_shipments
+  FROM {_MONTHS} m LEFT JOIN c ON c.month = m.month LEFT JOIN c p ON p.month = CAST(m.month - INTERVAL 1 MONTH AS DATE))
+SELECT month, CAST(total_shipments AS BIGINT) AS total_shipments, CAST(prev_month_shipments AS BIGINT) AS prev_month_shipments,
+  {_div0("total_shipments - prev_month_shipments", "prev_month_shipments")} AS mom_growth_pct FROM j"""
+
+ROLLING_OTD_THREE_MONTHS = f"""
+WITH c AS (SELECT CAST(date_trunc('month', shipment_date) AS DATE) AS month,
+  count(*) FILTER (WHERE status = 'Delivered') AS d, count(*) FILTER (WHERE status = 'Delivered' AND is_on_time) AS o
+  FROM {CLEAN_SHIPMENTS} GROUP BY 1),
+j AS (SELECT m.month, CAST(coalesce(sum(c.d), 0) AS BIGINT) AS delivered_3m, CAST(coalesce(sum(c.o), 0) AS BIGINT) AS on_time_3m
+  FROM {_MONTHS} m LEFT JOIN c ON c.month BETWEEN CAST(m.month - INTERVAL 2 MONTH AS DATE) AND m.month GROUP BY 1)
+SELECT month, delivered_3m, on_time_3m, {_div0("on_time_3m", "delivered_3m")} AS rolling_otd_pct FROM j"""
+
+FIRST_ATTEMPT_PCT_BY_CITY = f"""SELECT destination_city, count(*) FILTER (WHERE status = 'Delivered') AS delivered,
+  count(*) FILTER (WHERE status = 'Delivered' AND attempt_count = 1) AS first_attempt_delivered,
+  {_div0("count(*) FILTER (WHERE status = 'Delivered' AND attempt_count = 1)", "count(*) FILTER (WHERE status = 'Delivered')")} AS first_attempt_pct
+FROM {CLEAN_SHIPMENTS} GROUP BY 1"""
+
+COST_PER_KG_BY_VEHICLE_TYPE = f"""SELECT v.vehicle_type, CAST(sum(s.shipping_cost) AS DECIMAL(20,2)) AS total_cost,
+  CAST(sum(s.weight_kg) AS DECIMAL(18,2)) AS total_weight_kg,
+  coalesce(CASE WHEN sum(s.weight_kg) = 0 THEN NULL ELSE CAST(sum(s.shipping_cost) AS DOUBLE) / CAST(sum(s.weight_kg) AS DOUBLE) END, 0.0) AS avg_cost_per_kg
+FROM {CLEAN_SHIPMENTS} s LEFT JOIN {CLEAN_VEHICLES} v ON s.vehicle_id = v.vehicle_id GROUP BY 1"""
+
+EXCEPTION_LOSS_BY_CARRIER = f"""SELECT s.carrier_id, count(*) AS exception_count,
+  CAST(sum(e.loss_amount) AS DECIMAL(20,2)) AS total_exception_loss
+FROM delivery_exceptions e JOIN {CLEAN_SHIPMENTS} s ON e.shipment_id = s.shipment_id GROUP BY 1"""
+
+ROUTE_COST = f"""SELECT s.origin_city, s.destination_city, v.vehicle_type, count(*) AS shipments,
+  count(*) FILTER (WHERE s.status = 'Delivered') AS delivered, CAST(sum(s.shipping_cost) AS DECIMAL(20,2)) AS total_cost,
+  CASE WHEN count(*) FILTER (WHERE s.status = 'Delivered') = 0 THEN NULL
+    ELSE CAST(sum(s.shipping_cost) AS DOUBLE) / CAST(count(*) FILTER (WHERE s.status = 'Delivered') AS DOUBLE) END AS cost_per_delivery,
+  CAST(sum(s.shipping_cost) AS DOUBLE) / CAST(count(s.shipping_cost) AS DOUBLE) AS avg_cost_per_shipment
+FROM {CLEAN_SHIPMENTS} s LEFT JOIN {CLEAN_VEHICLES} v ON s.vehicle_id = v.vehicle_id GROUP BY 1, 2, 3"""
+
+DAMAGE_RATE = f"""
+WITH d AS (SELECT DISTINCT shipment_id FROM delivery_exceptions WHERE exception_type = 'Damaged')
+SELECT s.carrier_id, count(*) AS shipments, count(d.shipment_id) AS damaged_shipments,
+  {_round("count(d.shipment_id) * 100", "count(*)", 2)} AS damage_rate_pct
+FROM {CLEAN_SHIPMENTS} s LEFT JOIN d ON s.shipment_id = d.shipment_id GROUP BY 1"""
+
+DELAY_CORRELATION = f"""SELECT
+  CASE WHEN count(*) FILTER (WHERE delay_days IS NOT NULL AND distance_km IS NOT NULL) >= 2
+    AND var_samp(delay_days) FILTER (WHERE distance_km IS NOT NULL) > 0
+    AND var_samp(distance_km) FILTER (WHERE delay_days IS NOT NULL) > 0
+    THEN corr(delay_days, distance_km) END AS corr_delay_distance,
+  count(*) FILTER (WHERE delay_days IS NOT NULL AND distance_km IS NOT NULL) AS pairs_distance,
+  CASE WHEN count(*) FILTER (WHERE delay_days IS NOT NULL AND weight_kg IS NOT NULL) >= 2
+    AND var_samp(delay_days) FILTER (WHERE weight_kg IS NOT NULL) > 0
+    AND var_samp(weight_kg) FILTER (WHERE delay_days IS NOT NULL) > 0
+    THEN corr(delay_days, weight_kg) END AS corr_delay_weight,
+  count(*) FILTER (WHERE delay_days IS NOT NULL AND weight_kg IS NOT NULL) AS pairs_weight
+FROM {CLEAN_SHIPMENTS}"""
+
+_FK = (
+    ("vehicles", "carrier_id", "carriers", "carrier_id", "vehicle_id"),
+    ("shipments", "warehouse_id", "warehouses", "warehouse_id", "shipment_id"),
+    ("shipments", "carrier_id", "carriers", "carrier_id", "shipment_id"),
+    ("shipments", "vehicle_id", "vehicles", "vehicle_id", "shipment_id"),
+    ("shipment_events", "shipment_id", "shipments", "shipment_id", "event_id"),
+    ("inventory", "warehouse_id", "warehouses", "warehouse_id", "inventory_id"),
+    ("delivery_exceptions", "shipment_id", "shipments", "shipment_id", "exception_id"),
+)
+ORPHAN_REFERENCES = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS child_table, '{col}' AS column_name, CAST({k} AS VARCHAR) AS child_key, {col} AS ref_value "
+    f"FROM {c} WHERE {col} IS NOT NULL AND {col} NOT IN (SELECT {pc} FROM {p} WHERE {pc} IS NOT NULL)"
+    for c, col, p, pc, k in _FK
+)
+
+REFERENCE_SQL: dict[str, str] = {
+    "monthly_on_time_delivery": MONTHLY_ON_TIME_DELIVERY,
+    "carrier_performance": CARRIER_PERFORMANCE,
+    "warehouse_utilisation": WAREHOUSE_UTILISATION,
+    "city_performance": CITY_PERFORMANCE,
+    "vehicle_type_cost": VEHICLE_TYPE_COST,
+    "exception_analysis": EXCEPTION_ANALYSIS,
+    "delay_quartiles": DELAY_QUARTILES,
+    "monthly_volume": MONTHLY_VOLUME,
+    "first_attempt_rate": FIRST_ATTEMPT_RATE,
+    "payment_performance": PAYMENT_PERFORMANCE,
+    "shipment_summary": SHIPMENT_SUMMARY,
+    "carrier_scorecard": CARRIER_SCORECARD,
+    "warehouse_health": WAREHOUSE_HEALTH,
+    "clean_shipments": CLEAN_SHIPMENTS_SQL,
+    "clean_warehouses": CLEAN_WAREHOUSES_SQL,
+    "clean_inventory": CLEAN_INVENTORY_SQL,
+    "clean_carriers": CLEAN_CARRIERS_SQL,
+    "clean_vehicles": CLEAN_VEHICLES_SQL,
+    "cleaning_report": CLEANING_REPORT,
+    "operations_kpis": OPERATIONS_KPIS,
+    "monthly_trend": MONTHLY_TREND,
+    "city_delivery_rate": CITY_DELIVERY_RATE,
+    "status_breakdown": STATUS_BREAKDOWN,
+    "carrier_dashboard": CARRIER_DASHBOARD,
+    "warehouse_kpis": WAREHOUSE_KPIS,
+    "utilisation_bars": UTILISATION_BARS,
+    "inventory_by_category": INVENTORY_BY_CATEGORY,
+    "top_slow_movers": TOP_SLOW_MOVERS,
+    "fleet_utilisation": FLEET_UTILISATION,
+    "exception_kpis": EXCEPTION_KPIS,
+    "exceptions_by_type": EXCEPTIONS_BY_TYPE,
+    "monthly_exceptions": MONTHLY_EXCEPTIONS,
+    "unresolved_exceptions": UNRESOLVED_EXCEPTIONS,
+    "number_exceptions": NUMBER_EXCEPTIONS,
+    "shipment_current_state": SHIPMENT_CURRENT_STATE,
+    "orphan_references": ORPHAN_REFERENCES,
+    "otd_by_city_carrier": OTD_BY_CITY_CARRIER,
+    "idle_inventory_ranking": IDLE_INVENTORY_RANKING,
+    "stage_bottlenecks": STAGE_BOTTLENECKS,
+    "scan_gap_alerts": SCAN_GAP_ALERTS,
+    "late_scans": LATE_SCANS,
+    "dedup_tracking_events_stream": DEDUP_TRACKING_EVENTS_STREAM,
+    "tracking_latest_status_stream": TRACKING_LATEST_STATUS_STREAM,
+    "scan_counts_hourly_stream": SCAN_COUNTS_HOURLY_STREAM,
+    "event_status_mismatch": EVENT_STATUS_MISMATCH,
+    "shipments_mom_growth": SHIPMENTS_MOM_GROWTH,
+    "rolling_otd_three_months": ROLLING_OTD_THREE_MONTHS,
+    "first_attempt_pct_by_city": FIRST_ATTEMPT_PCT_BY_CITY,
+    "cost_per_kg_by_vehicle_type": COST_PER_KG_BY_VEHICLE_TYPE,
+    "exception_loss_by_carrier": EXCEPTION_LOSS_BY_CARRIER,
+    "route_cost": ROUTE_COST,
+    "damage_rate": DAMAGE_RATE,
+    "delay_correlation": DELAY_CORRELATION,
+}
