@@ -1,14 +1,18 @@
 """Keep the first (or last) row per key in a given order.
 
-Implemented as a ``min_by``/``max_by`` aggregate over a struct of the row,
-so Spark combines map-side before the shuffle: a key that holds a third of
-all rows leaves each map task as a single row instead of landing whole in
-one reducer, as a ``row_number`` window would.
+The position of the first row of each key is found with a narrow aggregate
+(key and order columns only, combined map-side, so a key that holds a third
+of all rows leaves each map task as one row). The rows are then kept with
+a null-safe semi-join on (key, position). Because the row itself never goes
+through the aggregate, Catalyst still prunes the scan to the columns the
+caller uses, and a hot key on the probe side is split by adaptive skew-join
+handling or avoided entirely when the positions are broadcast.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,10 +22,13 @@ from cargoflow.sources.tables import ORDER_COLUMNS, drop_order, source_order
 
 def _pick(df: DataFrame, keys: Sequence[str], order: Column | None, last: bool, keep_order: bool) -> DataFrame:
     order = source_order() if order is None else order
-    rest = [c for c in df.columns if c not in keys]
-    pick = F.max_by if last else F.min_by
-    out = df.groupBy(*keys).agg(pick(F.struct(*rest), order).alias("_row")).select(*keys, "_row.*")
-    out = out.select(*df.columns)
+    extreme = F.max if last else F.min
+    marks = df.groupBy(*[F.col(k).alias(f"_mark_{k}") for k in keys]).agg(extreme(order).alias("_mark_pos"))
+    cond = reduce(
+        lambda a, b: a & b,
+        [F.col(k).eqNullSafe(F.col(f"_mark_{k}")) for k in keys] + [order == F.col("_mark_pos")],
+    )
+    out = df.join(marks, cond, "left_semi")
     return out if keep_order else drop_order(out)
 
 
@@ -29,7 +36,8 @@ def first_per_key(df: DataFrame, keys: Sequence[str] | str, order: Column | None
                   keep_order: bool = False) -> DataFrame:
     """The first row per key in ``order`` (table order by default).
 
-    NULL keys form one group, as in pandas ``drop_duplicates``.
+    NULL keys form one group, as in pandas ``drop_duplicates``. ``order``
+    must be unique per row.
     """
     keys = [keys] if isinstance(keys, str) else list(keys)
     return _pick(df, keys, order, last=False, keep_order=keep_order)

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from cargoflow.functions.dates import days_between, month_label, quarter_label
 from cargoflow.functions.numeric import clamp, round_half_even, round_like_pandas
 from cargoflow.operators.dedup import first_per_key
+from cargoflow.plans.loading import all_present
 from cargoflow.sources.tables import drop_order
 
 REQUIRED_SHIPMENT_FIELDS = ("shipment_id", "shipment_date", "origin_city", "destination_city")
@@ -38,7 +39,7 @@ def clean_shipments(shipments: DataFrame) -> DataFrame:
     repeat of the same id.
     """
     s = first_per_key(shipments, "shipment_id")
-    s = s.dropna(subset=list(REQUIRED_SHIPMENT_FIELDS))
+    s = s.where(all_present(REQUIRED_SHIPMENT_FIELDS))
     s = s.withColumns({
         "weight_kg": clamp(F.col("weight_kg"), "decimal(8,2)", lower="0.10"),
         "distance_km": clamp(F.col("distance_km"), "decimal(8,2)", lower="1"),

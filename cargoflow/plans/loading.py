@@ -26,8 +26,12 @@ TABLES = tuple(KEYS)
 
 def loaded(df: DataFrame, table: str) -> DataFrame:
     """Rows the database load keeps: key and required columns present, first row per key."""
-    required = [KEYS[table], *REQUIRED[table]]
-    return first_per_key(df.dropna(subset=required), KEYS[table])
+    return first_per_key(df.where(all_present([KEYS[table], *REQUIRED[table]])), KEYS[table])
+
+
+def all_present(columns) -> F.Column:
+    """All columns non-NULL, as plain predicates the Parquet reader can take."""
+    return reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in columns])
 
 
 def load_raw_tables(raw: dict[str, DataFrame], out_dir: str) -> DataFrame:

@@ -8,15 +8,15 @@ means the same thing on one core or a thousand executors.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cargoflow.sources.schemas import SCHEMAS
 
-SOURCE_FILE = "_src_file"
-SOURCE_ROW = "_src_row"
-ORDER_COLUMNS = (SOURCE_FILE, SOURCE_ROW)
+SOURCE_ORDER = "_src_seq"
+ORDER_COLUMNS = (SOURCE_ORDER,)
+_FILE_BITS = 40
 
 
 def table_path(data_dir: str, table: str) -> str:
@@ -24,20 +24,34 @@ def table_path(data_dir: str, table: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, table: str, with_order: bool = True) -> DataFrame:
-    """Read one table with its declared schema, optionally with its row order."""
+    """Read one table with its declared schema, optionally with its row order.
+
+    The order is one long: the file's rank among the table's files (by path)
+    in the high bits and the row's index within its file in the low bits.
+    A single long keeps every "first row" aggregate a hash aggregate.
+    """
     df = spark.read.schema(SCHEMAS[table]).parquet(table_path(data_dir, table))
-    if with_order:
-        df = df.select(
-            "*",
-            F.col("_metadata.file_path").alias(SOURCE_FILE),
-            F.col("_metadata.row_index").alias(SOURCE_ROW),
-        )
-    return df
+    if not with_order:
+        return df
+    row = F.col("_metadata.row_index")
+    if len(df.inputFiles()) <= 1:
+        return df.select("*", row.alias(SOURCE_ORDER))
+    path = F.col("_metadata.file_path")
+    ranks = (
+        df.select(path.alias("_file")).distinct()
+        .withColumn("_file_rank", F.row_number().over(Window.orderBy("_file")).cast("long"))
+    )
+    return (
+        df.select("*", path.alias("_file"), row.alias("_row"))
+        .join(ranks, "_file")
+        .withColumn(SOURCE_ORDER, F.shiftleft(F.col("_file_rank"), _FILE_BITS) + F.col("_row"))
+        .drop("_file", "_file_rank", "_row")
+    )
 
 
 def source_order() -> F.Column:
     """Sort key of a row in table order."""
-    return F.struct(F.col(SOURCE_FILE), F.col(SOURCE_ROW))
+    return F.col(SOURCE_ORDER)
 
 
 def drop_order(df: DataFrame) -> DataFrame:
@@ -63,13 +77,11 @@ def read_csv(spark: SparkSession, path: str, schema: StructType, with_order: boo
             c = c.cast(field.dataType)
         cols.append(c.alias(field.name))
     if with_order:
-        # CSV carries no row index: a split's start offset orders splits
-        # within a file and the row's position orders rows within a split.
-        cols += [
-            F.concat_ws(":", F.col("_metadata.file_path"),
-                        F.lpad(F.col("_metadata.file_block_start").cast("string"), 20, "0")).alias(SOURCE_FILE),
-            F.monotonically_increasing_id().alias(SOURCE_ROW),
-        ]
+        # CSV carries no row index: the file, then the split's start offset,
+        # then the row's position inside its split give the file order.
+        cols.append(F.struct(
+            F.col("_metadata.file_path"), F.col("_metadata.file_block_start"), F.monotonically_increasing_id()
+        ).alias(SOURCE_ORDER))
     return raw.select(*cols)
 
 
