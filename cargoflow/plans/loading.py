@@ -34,30 +34,42 @@ def all_present(columns) -> F.Column:
     return reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in columns])
 
 
-def load_raw_tables(raw: dict[str, DataFrame], out_dir: str) -> DataFrame:
-    """Store each loaded table as Parquet under ``out_dir``/<table>.
+def write_loaded_tables(raw: dict[str, DataFrame], out_dir: str) -> None:
+    """Store each loaded table as Parquet under ``out_dir``/<table>, overwriting.
 
-    Shipments are partitioned by shipment month. Each table is written with
-    overwrite, so a rerun after a stop replaces partial output. Returns one
-    row per table with rows read, loaded and rejected, counted from the
-    stored output.
+    Shipments are partitioned by shipment month. The seven writes run
+    concurrently.
     """
-    spark = next(iter(raw.values())).sparkSession
-    for table in TABLES:
+    from cargoflow.plans.runs import run_concurrently
+
+    def store(table: str) -> None:
         kept = loaded(raw[table], table)
-        writer = kept
         if table == "shipments":
-            writer = kept.withColumn("shipment_month", month_label(F.col("shipment_date")))
-            writer.write.mode("overwrite").partitionBy("shipment_month").parquet(f"{out_dir}/{table}")
+            kept = kept.withColumn("shipment_month", month_label(F.col("shipment_date")))
+            kept.write.mode("overwrite").partitionBy("shipment_month").parquet(f"{out_dir}/{table}")
         else:
-            writer.write.mode("overwrite").parquet(f"{out_dir}/{table}")
-    parts = []
-    for table in TABLES:
-        read = raw[table].agg(F.count(F.lit(1)).alias("rows_read"))
-        stored = spark.read.parquet(f"{out_dir}/{table}").agg(F.count(F.lit(1)).alias("rows_loaded"))
-        parts.append(read.crossJoin(stored).select(F.lit(table).alias("table_name"), "rows_read", "rows_loaded"))
-    counts = reduce(DataFrame.unionByName, parts)
-    return counts.withColumn("rows_rejected", F.col("rows_read") - F.col("rows_loaded"))
+            kept.write.mode("overwrite").parquet(f"{out_dir}/{table}")
+
+    run_concurrently({t: (lambda t=t: store(t)) for t in TABLES}, workers=len(TABLES))
+
+
+def load_raw_tables(raw: dict[str, DataFrame], out_dir: str) -> DataFrame:
+    """Store the loaded tables under ``out_dir`` and report rows read, loaded and rejected.
+
+    Each table is written with overwrite, so a rerun after a stop replaces
+    partial output. Loaded counts are read back from the stored output.
+    """
+    spark = next(iter(raw.values())).sparkSession
+    write_loaded_tables(raw, out_dir)
+    def counted(frames: dict[str, DataFrame], name: str) -> DataFrame:
+        return reduce(DataFrame.unionByName, [
+            df.agg(F.count(F.lit(1)).alias(name)).select(F.lit(t).alias("table_name"), name)
+            for t, df in frames.items()
+        ])
+
+    read = counted({t: raw[t] for t in TABLES}, "rows_read")
+    stored = counted({t: spark.read.parquet(f"{out_dir}/{t}") for t in TABLES}, "rows_loaded")
+    return read.join(stored, "table_name").withColumn("rows_rejected", F.col("rows_read") - F.col("rows_loaded"))
 
 
 def _violation_rows(table: str, df: DataFrame) -> DataFrame:
@@ -137,3 +149,19 @@ def number_exceptions(exceptions: DataFrame) -> DataFrame:
 def store_loaded_tables(spark: SparkSession, raw: dict[str, DataFrame], data_dir: str) -> DataFrame:
     """Load ``raw`` into this input's stable folder under the shared checkpoint root."""
     return load_raw_tables(raw, storage.job_folder(spark, "load_raw_tables", data_dir))
+
+
+def read_loaded_tables(spark: SparkSession, out_dir: str) -> dict[str, DataFrame]:
+    """The stored loaded tables, as ``load_raw_tables`` wrote them."""
+    tables = {t: spark.read.parquet(f"{out_dir}/{t}") for t in TABLES}
+    tables["shipments"] = tables["shipments"].drop("shipment_month")
+    return tables
+
+
+def ensure_loaded(raw: dict[str, DataFrame], out_dir: str) -> dict[str, DataFrame]:
+    """Load once: reuse stored loaded tables when a finished load is present."""
+    spark = next(iter(raw.values())).sparkSession
+    if not storage.path_exists(spark, f"{out_dir}/_LOADED"):
+        write_loaded_tables(raw, out_dir)
+        storage.write_marker(spark, f"{out_dir}/_LOADED")
+    return read_loaded_tables(spark, out_dir)

@@ -9,6 +9,7 @@ the stored results, so they describe what was actually written.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,6 +26,17 @@ CLEAN_TABLES = (
 )
 
 
+def run_concurrently(tasks: dict, workers: int = 8) -> dict:
+    """Run independent Spark actions from several threads so their jobs overlap.
+
+    Each task is a callable without arguments; results are returned by name.
+    Small jobs are latency-bound, so overlapping them keeps all cores busy.
+    """
+    with ThreadPoolExecutor(max_workers=workers) as pool:
+        futures = {name: pool.submit(task) for name, task in tasks.items()}
+        return {name: f.result() for name, f in futures.items()}
+
+
 def _count_rows(df: DataFrame, name_col: str, name: str) -> DataFrame:
     return df.agg(F.count(F.lit(1)).alias("_n")).select(F.lit(name).alias(name_col), F.col("_n"))
 
@@ -36,8 +48,7 @@ def clean_all_tables(raw: dict[str, DataFrame], out_dir: str) -> DataFrame:
     """
     spark = next(iter(raw.values())).sparkSession
     clean = clean_tables(raw)
-    for name in CLEAN_TABLES:
-        write_csv(clean[name], f"{out_dir}/{name}")
+    run_concurrently({name: (lambda n=name: write_csv(clean[n], f"{out_dir}/{n}")) for name in CLEAN_TABLES})
     stored = read_clean_tables(spark, out_dir, {n: df.schema for n, df in clean.items()})
     write_csv(cleaning_report(stored["shipments_clean"], stored["inventory_clean"]), f"{out_dir}/cleaning_report")
     counts = [_count_rows(stored[n], "table_name", n) for n in CLEAN_TABLES]
@@ -51,10 +62,12 @@ def read_clean_tables(spark: SparkSession, out_dir: str, schemas: dict) -> dict[
 
 def _store_resumable(results: dict[str, DataFrame], out_dir: str, name_col: str) -> DataFrame:
     spark = next(iter(results.values())).sparkSession
-    for name, df in results.items():
-        path = f"{out_dir}/{name}"
-        if not storage.path_exists(spark, f"{path}/_SUCCESS"):
-            df.write.mode("overwrite").parquet(path)
+    pending = {
+        name: (lambda df=df, path=f"{out_dir}/{name}": df.write.mode("overwrite").parquet(path))
+        for name, df in results.items()
+        if not storage.path_exists(spark, f"{out_dir}/{name}/_SUCCESS")
+    }
+    run_concurrently(pending)
     counts = [_count_rows(spark.read.parquet(f"{out_dir}/{n}"), name_col, n) for n in results]
     return reduce(DataFrame.unionByName, counts).withColumnRenamed("_n", "rows_written")
 

@@ -174,8 +174,10 @@ def shipment_current_state(spark: SparkSession, data_dir: str) -> DataFrame:
 # Jobs.
 
 def analysis_suite_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the raw tables once (as load_raw_tables stores them), then run the ten analyses."""
     out = storage.job_folder(spark, "analysis_suite_run", data_dir)
-    return runs.analysis_suite_run(loaded_tables(spark, data_dir), out)
+    tables = loading.ensure_loaded(raw_tables(spark, data_dir), f"{out}/loaded")
+    return runs.analysis_suite_run(tables, f"{out}/results")
 
 
 def dashboard_refresh_run(spark: SparkSession, data_dir: str) -> DataFrame:

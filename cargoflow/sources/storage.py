@@ -14,26 +14,36 @@ import tempfile
 from pyspark.sql import SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
+# Optional runtime tag that separates the stored state of independent runs
+# over the same input (for example repeated timing runs).
+RUN_TAG_CONF = "cargoflow.run_id"
+_LOCAL_ROOTS: dict[str, str] = {}
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """Return the shared checkpoint folder, creating one only in local mode."""
-    root = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getCheckpointDir()
+    """Return the shared checkpoint folder.
+
+    The folder comes from ``spark.checkpoint.dir``. A session without it gets
+    a fresh folder for its lifetime only when it runs in local mode.
+    """
+    sc = spark.sparkContext
+    root = spark.conf.get(CHECKPOINT_CONF, None)
     if not root:
-        if not spark.sparkContext.master.startswith("local"):
-            raise RuntimeError(
-                f"{CHECKPOINT_CONF} must name a shared folder when running on a cluster"
-            )
-        root = tempfile.mkdtemp(prefix="cargoflow-")
-        spark.conf.set(CHECKPOINT_CONF, root)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(root)
-    return root.rstrip("/")
+        if not sc.master.startswith("local"):
+            raise RuntimeError(f"{CHECKPOINT_CONF} must name a shared folder when running on a cluster")
+        if sc.applicationId not in _LOCAL_ROOTS:
+            _LOCAL_ROOTS[sc.applicationId] = tempfile.mkdtemp(prefix="cargoflow-")
+        root = _LOCAL_ROOTS[sc.applicationId]
+    root = root.rstrip("/")
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(f"{root}/rdd")
+    return root
 
 
 def job_folder(spark: SparkSession, job: str, *inputs: str) -> str:
     """A stable folder for one job over one input, so reruns resume in place."""
-    digest = hashlib.sha1("\x00".join(inputs).encode()).hexdigest()[:16]
+    tag = spark.conf.get(RUN_TAG_CONF, "")
+    digest = hashlib.sha1("\x00".join([*inputs, tag]).encode()).hexdigest()[:16]
     return f"{checkpoint_root(spark)}/cargoflow/{job}/{digest}"
 
 
