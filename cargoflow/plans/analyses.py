@@ -135,17 +135,35 @@ def vehicle_type_cost(shipments: DataFrame, vehicles: DataFrame) -> DataFrame:
     """Per vehicle type of matched vehicles: means of weight, cost, distance and of cost per kg.
 
     Cost per kg here is the mean of per-shipment ratios, skipping zero or
-    missing weights (negative weights count).
+    missing weights (negative weights count). Shipments are summed per
+    vehicle before the join, so the join sees one row per vehicle; every
+    sum is an exact integer (cents, or the ratio scaled to 11 decimals), so
+    the final means are exact.
     """
-    per_kg = F.try_divide(F.col("shipping_cost"), F.col("weight_kg"))
-    matched = shipments.join(vehicles.select("vehicle_id", "vehicle_type"), "vehicle_id", "inner")
+    ratio_scale = 11
+    per_kg = F.try_divide(F.col("shipping_cost"), F.col("weight_kg")).cast(f"decimal(38,{ratio_scale})")
+    per_vehicle = shipments.groupBy("vehicle_id").agg(
+        F.count(F.lit(1)).alias("_n"),
+        *[x for c in ("weight_kg", "shipping_cost", "distance_km")
+          for x in (F.sum(cents(F.col(c))).alias(f"_{c}"), F.count(c).alias(f"_{c}_n"))],
+        F.sum((per_kg * F.lit(10**ratio_scale)).cast("decimal(38,0)")).alias("_per_kg"),
+        F.count(per_kg).alias("_per_kg_n"),
+    )
+    per_type = per_vehicle.join(vehicles.select("vehicle_id", "vehicle_type"), "vehicle_id", "inner").groupBy(
+        "vehicle_type"
+    ).agg(*[F.sum(c).alias(c) for c in per_vehicle.columns if c != "vehicle_id"])
+
+    def mean2(c: str) -> F.Column:
+        return round_half_away(F.col(f"_{c}"), F.col(f"_{c}_n") * 100, 2)
+
     return (
-        matched.groupBy("vehicle_type").agg(
-            F.count(F.lit(1)).alias("shipments"),
-            _mean2("weight_kg").alias("avg_weight_kg"),
-            _mean2("shipping_cost").alias("avg_shipping_cost"),
-            F.round(F.avg(per_kg), 2).cast("double").alias("cost_per_kg"),
-            _mean2("distance_km").alias("avg_distance_km"),
+        per_type.select(
+            "vehicle_type",
+            F.col("_n").alias("shipments"),
+            mean2("weight_kg").alias("avg_weight_kg"),
+            mean2("shipping_cost").alias("avg_shipping_cost"),
+            round_half_away(F.col("_per_kg"), F.col("_per_kg_n") * F.lit(10**ratio_scale), 2).alias("cost_per_kg"),
+            mean2("distance_km").alias("avg_distance_km"),
         )
         .orderBy(F.col("cost_per_kg").asc_nulls_last(), F.col("vehicle_type").asc_nulls_last())
     )

@@ -109,17 +109,27 @@ def delay_factor_regression(shipments: DataFrame) -> DataFrame:
 
 
 def route_cost(shipments: DataFrame, vehicles: DataFrame) -> DataFrame:
-    """Per origin, destination and vehicle type: cost per delivered shipment and mean cost."""
-    s = shipments.join(vehicles.select("vehicle_id", "vehicle_type"), "vehicle_id", "left")
-    return s.groupBy("origin_city", "destination_city", "vehicle_type").agg(
+    """Per origin, destination and vehicle type: cost per delivered shipment and mean cost.
+
+    Shipments are summed per (origin, destination, vehicle) before the
+    vehicle lookup, so the join never sees one row per shipment.
+    """
+    per_vehicle = shipments.groupBy("origin_city", "destination_city", "vehicle_id").agg(
         F.count(F.lit(1)).alias("shipments"),
         F.count_if(F.col("status") == F.lit("Delivered")).alias("delivered"),
         F.sum("shipping_cost").cast("decimal(20,2)").alias("total_cost"),
-        M.avg_cost_per_shipment().alias("avg_cost_per_shipment"),
+        F.count("shipping_cost").alias("_cost_n"),
+    )
+    joined = per_vehicle.join(vehicles.select("vehicle_id", "vehicle_type"), "vehicle_id", "left")
+    return joined.groupBy("origin_city", "destination_city", "vehicle_type").agg(
+        F.sum("shipments").cast("long").alias("shipments"),
+        F.sum("delivered").cast("long").alias("delivered"),
+        F.sum("total_cost").cast("decimal(20,2)").alias("total_cost"),
+        F.sum("_cost_n").alias("_cost_n"),
     ).select(
         "origin_city", "destination_city", "vehicle_type", "shipments", "delivered", "total_cost",
         ratio(F.col("total_cost"), F.col("delivered")).alias("cost_per_delivery"),
-        "avg_cost_per_shipment",
+        ratio(F.col("total_cost"), F.col("_cost_n")).alias("avg_cost_per_shipment"),
     )
 
 
@@ -153,8 +163,11 @@ def first_attempt_pct_by_city(shipments: DataFrame) -> DataFrame:
 
 
 def cost_per_kg_by_vehicle_type(shipments: DataFrame, vehicles: DataFrame) -> DataFrame:
-    """Total cost over total weight per vehicle type (a ratio of sums)."""
-    s = shipments.join(vehicles.select("vehicle_id", "vehicle_type"), "vehicle_id", "left")
+    """Total cost over total weight per vehicle type (a ratio of sums), summed per vehicle first."""
+    per_vehicle = shipments.groupBy("vehicle_id").agg(
+        F.sum("shipping_cost").alias("shipping_cost"), F.sum("weight_kg").alias("weight_kg")
+    )
+    s = per_vehicle.join(vehicles.select("vehicle_id", "vehicle_type"), "vehicle_id", "left")
     return s.groupBy("vehicle_type").agg(
         F.sum("shipping_cost").cast("decimal(20,2)").alias("total_cost"),
         F.sum("weight_kg").cast("decimal(18,2)").alias("total_weight_kg"),

@@ -59,13 +59,23 @@ def late_scans(events: DataFrame) -> DataFrame:
     arriving event_time minus the scan's own, in seconds.
     """
     scans = unique_scans(events).select("event_id", "shipment_id", "event_time")
-    with_prior = running_max_before(scans, "shipment_id", "event_id", "event_time")
+    with_prior = running_max_before(scans, "shipment_id", "event_id", "event_time", chunk=chunk_size(scans))
     return with_prior.where(F.col("prior_max") > F.col("event_time")).select(
         "event_id", "shipment_id", "event_time",
         seconds_between(F.col("event_time"), F.col("prior_max")).cast("double").alias("lateness_seconds"),
     )
 
 
+def chunk_size(scans: DataFrame, max_chunks: int = 1 << 20, floor: int = 1 << 16) -> int:
+    """Arrival chunk width: at least ``floor`` ids, at most ``max_chunks`` chunks per shipment.
+
+    Reads two numbers (the id range) to the driver.
+    """
+    lo, hi = scans.agg(F.min("event_id"), F.max("event_id")).first()
+    span = 0 if lo is None else hi - lo + 1
+    return max(floor, -(-span // max_chunks))
+
+
 def event_status_mismatch(shipments: DataFrame, events: DataFrame) -> DataFrame:
     """Shipment records that disagree with their delivery scans.
 
