@@ -197,3 +197,25 @@ def approx_distinct_skus_by_warehouse(inventory: DataFrame, rsd: float = 0.01) -
         F.count(F.lit(1)).alias("stock_lines"),
         F.approx_count_distinct("sku_id", rsd).cast("long").alias("approx_distinct_skus"),
     )
+
+
+def cod_reconciliation(shipments: DataFrame) -> DataFrame:
+    """Cash-on-delivery records whose flag and amount disagree, per carrier.
+
+    A COD shipment must carry an amount to collect, and a prepaid one must
+    not; either disagreement is a remittance risk. Per carrier_id (NULL is a
+    group): shipments, cod_shipments, cod_without_amount (COD with a NULL or
+    non-positive amount), amount_without_cod (not COD, NULL included, with a
+    positive amount) and mismatch_pct of all its shipments, unrounded.
+    """
+    cod = F.coalesce(F.col("is_cod"), F.lit(False))
+    no_amount = F.col("cod_amount").isNull() | (F.col("cod_amount") <= 0)
+    per_carrier = shipments.groupBy("carrier_id").agg(
+        F.count(F.lit(1)).alias("shipments"),
+        F.count_if(cod).alias("cod_shipments"),
+        F.count_if(cod & no_amount).alias("cod_without_amount"),
+        F.count_if(~cod & F.coalesce(F.col("cod_amount") > 0, F.lit(False))).alias("amount_without_cod"),
+    )
+    return per_carrier.withColumn(
+        "mismatch_pct", pct(F.col("cod_without_amount") + F.col("amount_without_cod"), F.col("shipments"))
+    )

@@ -422,6 +422,23 @@ ORPHAN_REFERENCES = "\nUNION ALL\n".join(
     for c, col, p, pc, k in _FK
 )
 
+COD_RECONCILIATION = f"""
+WITH a AS (SELECT carrier_id, count(*) AS shipments, count(*) FILTER (WHERE coalesce(is_cod, false)) AS cod_shipments,
+  count(*) FILTER (WHERE coalesce(is_cod, false) AND (cod_amount IS NULL OR cod_amount <= 0)) AS cod_without_amount,
+  count(*) FILTER (WHERE NOT coalesce(is_cod, false) AND coalesce(cod_amount > 0, false)) AS amount_without_cod
+  FROM {CLEAN_SHIPMENTS} GROUP BY 1)
+SELECT *, {_pct("cod_without_amount + amount_without_cod", "shipments")} AS mismatch_pct FROM a"""
+
+JOURNEY_TIMES = f"""
+WITH f AS (SELECT shipment_id, min(event_time) FILTER (WHERE lower(trim(event_type)) = 'picked up') AS p,
+  min(event_time) FILTER (WHERE lower(trim(event_type)) = 'delivered') AS d
+  FROM shipment_events WHERE shipment_id IS NOT NULL GROUP BY 1)
+SELECT s.carrier_id, count(*) AS journeys,
+  avg(CAST(epoch_us(f.d) - epoch_us(f.p) AS DOUBLE) / 3600000000) AS avg_hours,
+  max(CAST(epoch_us(f.d) - epoch_us(f.p) AS DOUBLE) / 3600000000) AS max_hours
+FROM f JOIN {LOADED_SHIPMENTS} s ON f.shipment_id = s.shipment_id
+WHERE f.p IS NOT NULL AND f.d IS NOT NULL AND f.d >= f.p GROUP BY 1"""
+
 REFERENCE_SQL: dict[str, str] = {
     "monthly_on_time_delivery": MONTHLY_ON_TIME_DELIVERY,
     "carrier_performance": CARRIER_PERFORMANCE,
@@ -476,4 +493,6 @@ REFERENCE_SQL: dict[str, str] = {
     "route_cost": ROUTE_COST,
     "damage_rate": DAMAGE_RATE,
     "delay_correlation": DELAY_CORRELATION,
+    "cod_reconciliation": COD_RECONCILIATION,
+    "journey_times": JOURNEY_TIMES,
 }

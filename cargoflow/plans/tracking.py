@@ -103,3 +103,28 @@ def event_status_mismatch(shipments: DataFrame, events: DataFrame) -> DataFrame:
         s.select("*", F.explode(F.filter(issues, lambda x: x.isNotNull())).alias("issue"))
         .select("shipment_id", "issue", "status", "actual_delivery", "first_delivery_scan")
     )
+
+
+def journey_times(shipments: DataFrame, events: DataFrame) -> DataFrame:
+    """Hours from the first pickup scan to the first delivery scan, per carrier.
+
+    Scan types are compared trimmed and case-insensitively. The first scans
+    are aggregated per shipment (combined map-side, so a shipment with a
+    huge share of scans costs one row per task) and joined to the loaded
+    shipments for their carrier. Per carrier_id (NULL a group): journeys
+    (shipments with both scans, the delivery not before the pickup),
+    avg_hours and max_hours.
+    """
+    kind = F.lower(F.trim(F.col("event_type")))
+    firsts = events.where(F.col("shipment_id").isNotNull()).groupBy("shipment_id").agg(
+        F.min(F.when(kind == "picked up", F.col("event_time"))).alias("_picked"),
+        F.min(F.when(kind == "delivered", F.col("event_time"))).alias("_delivered"),
+    ).where(F.col("_picked").isNotNull() & F.col("_delivered").isNotNull()
+            & (F.col("_delivered") >= F.col("_picked")))
+    hours = (seconds_between(F.col("_picked"), F.col("_delivered")) / F.lit(3600)).cast("double")
+    joined = firsts.join(shipments.select("shipment_id", "carrier_id"), "shipment_id")
+    return joined.groupBy("carrier_id").agg(
+        F.count(F.lit(1)).alias("journeys"),
+        F.avg(hours).alias("avg_hours"),
+        F.max(hours).alias("max_hours"),
+    )

@@ -392,3 +392,12 @@ def synth_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def synth_exceptions(spark: SparkSession, data_dir: str) -> DataFrame:
     return synth.gen_exceptions(_loaded(spark, data_dir, "shipments"))
+
+
+def cod_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    return insights.cod_reconciliation(_clean(spark, data_dir, "shipments"))
+
+
+def journey_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    return tracking.journey_times(_loaded(spark, data_dir, "shipments"),
+                                  read_table(spark, data_dir, "shipment_events"))
