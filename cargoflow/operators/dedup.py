@@ -50,9 +50,16 @@ def last_per_key(df: DataFrame, keys: Sequence[str] | str, order: Column | None
     return _pick(df, keys, order, last=True, keep_order=keep_order)
 
 
-def distinct_copies(df: DataFrame, key: str) -> DataFrame:
-    """One row per key when rows that share a key are identical copies."""
-    return drop_order(df).dropDuplicates([key])
+def distinct_copies(df: DataFrame, key: str | None = None) -> DataFrame:
+    """One row per key when rows that share a key are identical copies.
+
+    Identical copies collapse under ``distinct``, which groups on the row
+    itself and so stays a hash aggregate (keeping the first value of string
+    columns per key would need a sort). Project to the needed columns first
+    to keep the shuffle narrow. ``key`` documents which column identifies a
+    copy.
+    """
+    return drop_order(df).distinct()
 
 
 __all__ = ["first_per_key", "last_per_key", "distinct_copies", "ORDER_COLUMNS"]

@@ -165,3 +165,41 @@ def ensure_loaded(raw: dict[str, DataFrame], out_dir: str) -> dict[str, DataFram
         write_loaded_tables(raw, out_dir)
         storage.write_marker(spark, f"{out_dir}/_LOADED")
     return read_loaded_tables(spark, out_dir)
+
+
+def apply_defaults(df: DataFrame, table: str) -> DataFrame:
+    """Add the columns a load may omit, with the database defaults.
+
+    Only missing columns are added (flags default to active, available, not
+    cash on delivery and not fragile; one delivery attempt). A column that is
+    present keeps its NULLs.
+    """
+    from cargoflow.sources.schemas import DEFAULTS, SCHEMAS
+
+    types = {f.name: f.dataType for f in SCHEMAS[table].fields}
+    missing = {c: F.lit(v).cast(types[c]) for c, v in DEFAULTS.get(table, {}).items() if c not in df.columns}
+    return df.withColumns(missing) if missing else df
+
+
+def assign_ids(df: DataFrame, column: str, order_by: list) -> DataFrame:
+    """Number rows 1..N in ``order_by`` (a total order) into ``column``, without gaps."""
+    return global_index(df, order_by, name=column)
+
+
+def register_views(spark: SparkSession, tables: dict[str, DataFrame], as_of=None) -> None:
+    """Make the loaded tables and the three reporting views queryable by name in SQL.
+
+    Views: shipment_summary, carrier_scorecard, warehouse_health (as of
+    ``as_of``, by default the views' own as-of date).
+    """
+    from cargoflow.plans import views
+
+    for name, df in tables.items():
+        drop_order(df).createOrReplaceTempView(name)
+    t = {n: drop_order(df) for n, df in tables.items()}
+    views.shipment_summary(t["shipments"], t["carriers"], t["vehicles"], t["warehouses"]) \
+        .createOrReplaceTempView("shipment_summary")
+    views.carrier_scorecard(t["carriers"], t["shipments"]).createOrReplaceTempView("carrier_scorecard")
+    health = views.warehouse_health(t["warehouses"], t["inventory"], t["shipments"],
+                                    **({"as_of": as_of} if as_of else {}))
+    health.createOrReplaceTempView("warehouse_health")

@@ -18,9 +18,14 @@ from cargoflow.operators.sequences import consecutive_pairs, running_max_before
 GAP_HOURS = 48
 
 
-def unique_scans(events: DataFrame) -> DataFrame:
-    """One row per event_id; rows without a shipment are left out."""
-    return distinct_copies(events, "event_id").where(F.col("shipment_id").isNotNull())
+def unique_scans(events: DataFrame, columns: tuple[str, ...] = ("shipment_id", "event_time", "event_type")) -> DataFrame:
+    """One row per event_id with ``columns``; rows without a shipment are left out.
+
+    Copies of a scan are identical, so ``distinct`` over the projected columns
+    keeps exactly one row per event_id.
+    """
+    scans = events.where(F.col("shipment_id").isNotNull()).select("event_id", *columns)
+    return distinct_copies(scans, "event_id")
 
 
 def scan_transitions(events: DataFrame) -> DataFrame:
@@ -58,7 +63,7 @@ def late_scans(events: DataFrame) -> DataFrame:
     Arrival order is ascending event_id. Lateness is the greatest earlier-
     arriving event_time minus the scan's own, in seconds.
     """
-    scans = unique_scans(events).select("event_id", "shipment_id", "event_time")
+    scans = unique_scans(events, ("shipment_id", "event_time"))
     with_prior = running_max_before(scans, "shipment_id", "event_id", "event_time", chunk=chunk_size(scans))
     return with_prior.where(F.col("prior_max") > F.col("event_time")).select(
         "event_id", "shipment_id", "event_time",

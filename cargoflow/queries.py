@@ -322,15 +322,13 @@ def stage_bottlenecks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scan_gap_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    from cargoflow.streaming.tracking_streams import run_dedup
-
-    return tracking.scan_gap_alerts(run_dedup(spark, data_dir))
+    """Gaps over everything that has arrived (the same answer a stream reaches at the end)."""
+    return tracking.scan_gap_alerts(read_table(spark, data_dir, "shipment_events", with_order=False))
 
 
 def late_scans(spark: SparkSession, data_dir: str) -> DataFrame:
-    from cargoflow.streaming.tracking_streams import run_dedup
-
-    return tracking.late_scans(run_dedup(spark, data_dir))
+    """Late scans over everything that has arrived; arrival order is the event id."""
+    return tracking.late_scans(read_table(spark, data_dir, "shipment_events", with_order=False))
 
 
 def event_status_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:

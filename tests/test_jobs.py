@@ -66,3 +66,22 @@ def test_current_state_merge_is_idempotent(spark, sf0001):
     merged = merge_into_state(newer, state, "shipment_id", "export-2")
     assert merged.where(F.col("shipment_id") == "SHP000000000000").first()["status"] == "Lost"
     assert merged.count() == first.count()
+
+
+def test_defaults_fill_only_missing_columns(spark):
+    df = spark.createDataFrame([("S1", None)], "shipment_id string, is_cod boolean")
+    out = loading.apply_defaults(df, "shipments").first()
+    assert out["is_cod"] is None and out["is_fragile"] is False and out["attempt_count"] == 1
+
+
+def test_registered_views_answer_sql(spark, sf0001):
+    loading.register_views(spark, q.loaded_tables(spark, sf0001))
+    n = spark.sql("SELECT count(*) FROM carrier_scorecard").first()[0]
+    assert n == q.carrier_scorecard(spark, sf0001).count()
+    assert spark.sql("SELECT count(*) FROM shipment_summary").first()[0] == q.shipment_summary(spark, sf0001).count()
+
+
+def test_assign_ids_numbers_in_order(spark):
+    df = spark.createDataFrame([("b",), ("a",), ("c",)], "k string")
+    got = [(r["k"], r["id"]) for r in loading.assign_ids(df, "id", [F.col("k")]).orderBy("id").collect()]
+    assert got == [("a", 1), ("b", 2), ("c", 3)]
