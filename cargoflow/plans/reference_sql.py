@@ -439,6 +439,54 @@ SELECT s.carrier_id, count(*) AS journeys,
 FROM f JOIN {LOADED_SHIPMENTS} s ON f.shipment_id = s.shipment_id
 WHERE f.p IS NOT NULL AND f.d IS NOT NULL AND f.d >= f.p GROUP BY 1"""
 
+_KEYS = {
+    "warehouses": "warehouse_id", "carriers": "carrier_id", "vehicles": "vehicle_id", "shipments": "shipment_id",
+    "shipment_events": "event_id", "inventory": "inventory_id", "delivery_exceptions": "exception_id",
+}
+_REQUIRED = {"warehouses": ["warehouse_name"], "carriers": ["carrier_name"], "shipments": ["shipment_date"],
+             "shipment_events": ["event_time"]}
+# Declared string lengths of the operational schema, per table.
+_LENGTHS = {
+    "warehouses": {"warehouse_id": 10, "warehouse_name": 100, "city": 50, "state": 50, "pincode": 6,
+                   "manager_name": 100},
+    "carriers": {"carrier_id": 10, "carrier_name": 100, "carrier_type": 30, "vehicle_types": 100},
+    "vehicles": {"vehicle_id": 10, "carrier_id": 10, "vehicle_type": 30, "fuel_type": 20, "city": 50},
+    "shipments": {"shipment_id": 15, "warehouse_id": 10, "carrier_id": 10, "vehicle_id": 10, "origin_city": 50,
+                  "destination_city": 50, "destination_pincode": 6, "status": 20},
+    "shipment_events": {"shipment_id": 15, "event_type": 50, "location": 100},
+    "inventory": {"warehouse_id": 10, "sku_id": 15, "sku_name": 200, "category": 50},
+    "delivery_exceptions": {"shipment_id": 15, "exception_type": 50, "resolution": 50},
+}
+
+
+def _violations(table: str) -> str:
+    key = _KEYS[table]
+    checks = [("null_key", key, f"count(*) FILTER (WHERE {key} IS NULL)"),
+              ("repeated_key", key, f"count({key}) - count(DISTINCT {key})")]
+    checks += [("not_null", c, f"count(*) FILTER (WHERE {c} IS NULL)") for c in _REQUIRED.get(table, [])]
+    checks += [("too_long", c, f"count(*) FILTER (WHERE length({c}) > {n})") for c, n in _LENGTHS[table].items()]
+    rows = ", ".join(f"('{r}', '{c}', {e})" for r, c, e in checks)
+    return (f"SELECT '{table}' AS table_name, v.rule, v.column_name, CAST(v.violations AS BIGINT) AS violations "
+            f"FROM (SELECT unnest([{', '.join(f'{{rule: {chr(39)}{r}{chr(39)}, column_name: {chr(39)}{c}{chr(39)}, violations: {e}}}' for r, c, e in checks)}], recursive := true) FROM {table}) v "
+            f"WHERE v.violations > 0")
+
+
+CONSTRAINT_VIOLATIONS = "\nUNION ALL\n".join(_violations(t) for t in _KEYS)
+
+LOAD_RAW_TABLES = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, (SELECT count(*) FROM {t}) AS rows_read, "
+    f"(SELECT count(*) FROM {_first(t, k, ' AND '.join(f'{c} IS NOT NULL' for c in [k, *_REQUIRED.get(t, [])]))}) AS rows_loaded, "
+    f"(SELECT count(*) FROM {t}) - (SELECT count(*) FROM {_first(t, k, ' AND '.join(f'{c} IS NOT NULL' for c in [k, *_REQUIRED.get(t, [])]))}) AS rows_rejected"
+    for t, k in _KEYS.items()
+)
+
+
+def _counts(label: str, count_label: str, parts: dict[str, str]) -> str:
+    return "\nUNION ALL\n".join(
+        f"SELECT '{name}' AS {label}, (SELECT count(*) FROM ({sql})) AS {count_label}" for name, sql in parts.items()
+    )
+
+
 REFERENCE_SQL: dict[str, str] = {
     "monthly_on_time_delivery": MONTHLY_ON_TIME_DELIVERY,
     "carrier_performance": CARRIER_PERFORMANCE,
@@ -496,3 +544,23 @@ REFERENCE_SQL: dict[str, str] = {
     "cod_reconciliation": COD_RECONCILIATION,
     "journey_times": JOURNEY_TIMES,
 }
+
+REFERENCE_SQL["constraint_violations"] = CONSTRAINT_VIOLATIONS
+REFERENCE_SQL["load_raw_tables"] = LOAD_RAW_TABLES
+REFERENCE_SQL["clean_all_tables"] = _counts("table_name", "rows", {
+    "warehouses_clean": CLEAN_WAREHOUSES_SQL, "shipments_clean": CLEAN_SHIPMENTS_SQL,
+    "inventory_clean": CLEAN_INVENTORY_SQL, "carriers_clean": CLEAN_CARRIERS_SQL,
+    "vehicles_clean": CLEAN_VEHICLES_SQL, "exceptions_clean": "SELECT * FROM delivery_exceptions",
+})
+REFERENCE_SQL["analysis_suite_run"] = _counts("analysis", "rows_written", {
+    name: REFERENCE_SQL[name] for name in (
+        "monthly_on_time_delivery", "carrier_performance", "warehouse_utilisation", "city_performance",
+        "vehicle_type_cost", "exception_analysis", "delay_quartiles", "monthly_volume", "first_attempt_rate",
+        "payment_performance")
+})
+REFERENCE_SQL["dashboard_refresh_run"] = _counts("dataset", "rows_written", {
+    name: REFERENCE_SQL[name] for name in (
+        "operations_kpis", "monthly_trend", "city_delivery_rate", "status_breakdown", "carrier_dashboard",
+        "warehouse_kpis", "utilisation_bars", "inventory_by_category", "top_slow_movers", "fleet_utilisation",
+        "exception_kpis", "exceptions_by_type", "monthly_exceptions", "unresolved_exceptions")
+})

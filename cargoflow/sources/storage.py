@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import hashlib
 import tempfile
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -40,10 +41,26 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root
 
 
+def code_fingerprint() -> str:
+    """A digest of this library's source, so stored results never outlive the code that made them."""
+    global _FINGERPRINT
+    if _FINGERPRINT is None:
+        package = Path(__file__).resolve().parent.parent
+        h = hashlib.sha1()
+        for path in sorted(package.rglob("*.py")):
+            h.update(str(path.relative_to(package)).encode())
+            h.update(path.read_bytes())
+        _FINGERPRINT = h.hexdigest()[:12]
+    return _FINGERPRINT
+
+
+_FINGERPRINT: str | None = None
+
+
 def job_folder(spark: SparkSession, job: str, *inputs: str) -> str:
-    """A stable folder for one job over one input, so reruns resume in place."""
+    """A stable folder for one job over one input and code version, so reruns resume in place."""
     tag = spark.conf.get(RUN_TAG_CONF, "")
-    digest = hashlib.sha1("\x00".join([*inputs, tag]).encode()).hexdigest()[:16]
+    digest = hashlib.sha1("\x00".join([*inputs, tag, code_fingerprint()]).encode()).hexdigest()[:16]
     return f"{checkpoint_root(spark)}/cargoflow/{job}/{digest}"
 
 

@@ -58,6 +58,18 @@ def drop_order(df: DataFrame) -> DataFrame:
     return df.drop(*[c for c in ORDER_COLUMNS if c in df.columns])
 
 
+# CSV dialect shared by the writer and the reader so text round-trips exactly.
+CSV_OPTIONS = {
+    "quote": '"',
+    "escape": '"',
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+    "nullValue": "",
+}
+# Placeholder the reader returns for a quoted empty field (a private-use code point).
+_EMPTY_MARK = "\ue000"
+
+
 def read_csv(spark: SparkSession, path: str, schema: StructType, with_order: bool = True) -> DataFrame:
     """Read a headed CSV table against a declared schema.
 
@@ -66,10 +78,14 @@ def read_csv(spark: SparkSession, path: str, schema: StructType, with_order: boo
     Integers go through decimal so a value written as ``3.0`` still loads.
     """
     text_schema = StructType([f.__class__(f.name, F.StringType(), True) for f in schema.fields])
-    raw = spark.read.csv(path, header=True, schema=text_schema, enforceSchema=False, mode="FAILFAST")
+    raw = spark.read.options(**CSV_OPTIONS).csv(
+        path, header=True, schema=text_schema, enforceSchema=False, mode="FAILFAST", multiLine=True,
+        emptyValue=_EMPTY_MARK,
+    )
     cols = []
     for field in schema.fields:
-        c = F.col(field.name)
+        # An unquoted empty field is NULL; a quoted empty field is empty text.
+        c = F.when(F.col(field.name) == F.lit(_EMPTY_MARK), F.lit("")).otherwise(F.col(field.name))
         type_name = field.dataType.simpleString()
         if type_name in ("int", "bigint"):
             c = c.cast("decimal(38,6)").cast(field.dataType)
@@ -86,5 +102,9 @@ def read_csv(spark: SparkSession, path: str, schema: StructType, with_order: boo
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """Write a headed CSV folder (no index column); a rerun overwrites it."""
-    df.write.mode("overwrite").option("header", True).csv(path)
+    """Write a headed CSV folder (no index column); a rerun overwrites it.
+
+    Text is written exactly: surrounding spaces are kept (Spark trims them by
+    default), quotes are doubled, and NULL and empty text stay distinct.
+    """
+    df.write.mode("overwrite").options(**CSV_OPTIONS).option("header", True).csv(path)

@@ -85,3 +85,15 @@ def test_assign_ids_numbers_in_order(spark):
     df = spark.createDataFrame([("b",), ("a",), ("c",)], "k string")
     got = [(r["k"], r["id"]) for r in loading.assign_ids(df, "id", [F.col("k")]).orderBy("id").collect()]
     assert got == [("a", 1), ("b", 2), ("c", 3)]
+
+
+def test_csv_round_trip_keeps_text_exactly(spark):
+    from cargoflow.sources.tables import read_csv, write_csv
+
+    # Awkward text made up for the test: spaces, separators, quotes, a newline, escapes, emoji.
+    texts = [" lead", "trail ", "a,b", 'say "hi"', "two\nlines", "back\\slash", "", None, "Zürich 🚚", "\\\""]
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "id int, t string")
+    path = tempfile.mkdtemp(prefix="csv-") + "/out"
+    write_csv(df, path)
+    back = read_csv(spark, path, df.schema, with_order=False)
+    assert sorted(map(tuple, back.collect()), key=lambda r: r[0]) == [(i, t) for i, t in enumerate(texts)]
