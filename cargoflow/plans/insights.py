@@ -78,7 +78,8 @@ def delay_factor_regression(shipments: DataFrame) -> DataFrame:
     Trained on Delivered and Delayed rows with all three values. Solved from
     the centred second moments in one aggregate, so the data is read once
     and nothing but the fitted numbers reaches the driver. Coefficients are
-    NULL when the fit is not unique or there are fewer than three rows.
+    NULL when the fit is not unique or there are fewer than three rows;
+    r_squared is NULL only when delay does not vary.
     """
     rows = shipments.where(
         F.col("status").isin("Delivered", "Delayed")
@@ -98,8 +99,16 @@ def delay_factor_regression(shipments: DataFrame) -> DataFrame:
     unique = (F.col("n") >= 3) & (det > F.lit(1e-12) * F.col("s11") * F.col("s22")) & (det > 0)
     b1 = F.when(unique, (F.col("s1y") * F.col("s22") - F.col("s2y") * F.col("s12")) / det)
     b2 = F.when(unique, (F.col("s2y") * F.col("s11") - F.col("s1y") * F.col("s12")) / det)
-    fitted = m.select("*", b1.alias("coef_distance"), b2.alias("coef_weight"))
-    explained = F.col("coef_distance") * F.col("s1y") + F.col("coef_weight") * F.col("s2y")
+    fitted = m.select("*", b1.alias("coef_distance"), b2.alias("coef_weight"), unique.alias("_unique"))
+    # The minimum residual sum is unique even when the coefficients are not:
+    # with collinear or constant inputs the fit projects on the one input
+    # that varies (or on none).
+    explained = (
+        F.when(F.col("_unique"), F.col("coef_distance") * F.col("s1y") + F.col("coef_weight") * F.col("s2y"))
+        .when(F.col("s11") > 0, F.col("s1y") * F.col("s1y") / F.col("s11"))
+        .when(F.col("s22") > 0, F.col("s2y") * F.col("s2y") / F.col("s22"))
+        .otherwise(F.lit(0.0))
+    )
     return fitted.select(
         (F.col("my") - F.col("coef_distance") * F.col("m1") - F.col("coef_weight") * F.col("m2")).alias("intercept"),
         "coef_distance", "coef_weight",

@@ -87,9 +87,11 @@ def warehouse_health(warehouses: DataFrame, inventory: DataFrame, shipments: Dat
         F.count_distinct("sku_id").alias("_skus"),
     )
     since = F.date_sub(F.lit(as_of), 30)
+    # Loaded shipments hold one row per shipment_id, so a plain count is the
+    # distinct count without a second shuffle.
     recent = (
         shipments.where(F.col("shipment_date") >= since)
-        .groupBy("warehouse_id").agg(F.count_distinct("shipment_id").alias("_recent"))
+        .groupBy("warehouse_id").agg(F.count("shipment_id").alias("_recent"))
     )
     recent_n = F.coalesce(F.col("_recent"), F.lit(0)).cast("long")
     units = F.coalesce(F.col("_units"), F.lit(0)).cast("long")

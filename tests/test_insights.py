@@ -57,3 +57,4 @@ def test_regression_is_null_when_not_unique(spark):
     df = spark.createDataFrame(rows, "status string, delay_days int, distance_km double, weight_kg double")
     r = delay_factor_regression(df).collect()[0]
     assert r["coef_distance"] is None and r["coef_weight"] is None and r["intercept"] is None and r["rows"] == 3
+    assert math.isclose(r["r_squared"], 1.0)
