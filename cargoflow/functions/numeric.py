@@ -53,11 +53,6 @@ def cents(amount: Column) -> Column:
     return (amount * 100).cast(_WIDE)
 
 
-def mean_rounded(total: Column, count: Column, places: int, total_scale: int = 0) -> Column:
-    """Rounded mean from an exact integer ``total`` scaled by ``10**total_scale``."""
-    return round_half_away(total, count.cast(_WIDE) * F.lit(10**total_scale), places)
-
-
 def pct(part: Column, whole: Column) -> Column:
     """Unrounded ``part * 100 / whole`` as double; NULL when ``whole`` is 0."""
     return F.try_divide(part.cast("double") * F.lit(100.0), whole.cast("double"))

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what each exactly-defined job returns.
+"""Expected-result SQL (DuckDB dialect) stating what each exactly-defined job returns.
 
 Each constant computes one job directly over the raw tables, registered as
 views under their table names. The test suite runs them with DuckDB and
@@ -487,7 +487,7 @@ def _counts(label: str, count_label: str, parts: dict[str, str]) -> str:
     )
 
 
-REFERENCE_SQL: dict[str, str] = {
+EXPECTED_SQL: dict[str, str] = {
     "monthly_on_time_delivery": MONTHLY_ON_TIME_DELIVERY,
     "carrier_performance": CARRIER_PERFORMANCE,
     "warehouse_utilisation": WAREHOUSE_UTILISATION,
@@ -545,21 +545,21 @@ REFERENCE_SQL: dict[str, str] = {
     "journey_times": JOURNEY_TIMES,
 }
 
-REFERENCE_SQL["constraint_violations"] = CONSTRAINT_VIOLATIONS
-REFERENCE_SQL["load_raw_tables"] = LOAD_RAW_TABLES
-REFERENCE_SQL["clean_all_tables"] = _counts("table_name", "rows", {
+EXPECTED_SQL["constraint_violations"] = CONSTRAINT_VIOLATIONS
+EXPECTED_SQL["load_raw_tables"] = LOAD_RAW_TABLES
+EXPECTED_SQL["clean_all_tables"] = _counts("table_name", "rows", {
     "warehouses_clean": CLEAN_WAREHOUSES_SQL, "shipments_clean": CLEAN_SHIPMENTS_SQL,
     "inventory_clean": CLEAN_INVENTORY_SQL, "carriers_clean": CLEAN_CARRIERS_SQL,
     "vehicles_clean": CLEAN_VEHICLES_SQL, "exceptions_clean": "SELECT * FROM delivery_exceptions",
 })
-REFERENCE_SQL["analysis_suite_run"] = _counts("analysis", "rows_written", {
-    name: REFERENCE_SQL[name] for name in (
+EXPECTED_SQL["analysis_suite_run"] = _counts("analysis", "rows_written", {
+    name: EXPECTED_SQL[name] for name in (
         "monthly_on_time_delivery", "carrier_performance", "warehouse_utilisation", "city_performance",
         "vehicle_type_cost", "exception_analysis", "delay_quartiles", "monthly_volume", "first_attempt_rate",
         "payment_performance")
 })
-REFERENCE_SQL["dashboard_refresh_run"] = _counts("dataset", "rows_written", {
-    name: REFERENCE_SQL[name] for name in (
+EXPECTED_SQL["dashboard_refresh_run"] = _counts("dataset", "rows_written", {
+    name: EXPECTED_SQL[name] for name in (
         "operations_kpis", "monthly_trend", "city_delivery_rate", "status_breakdown", "carrier_dashboard",
         "warehouse_kpis", "utilisation_bars", "inventory_by_category", "top_slow_movers", "fleet_utilisation",
         "exception_kpis", "exceptions_by_type", "monthly_exceptions", "unresolved_exceptions")

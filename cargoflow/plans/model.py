@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -49,7 +49,6 @@ class StarModel:
     warehouses: DataFrame
     inventory: DataFrame
     exceptions: DataFrame
-    extra: dict = field(default_factory=dict)
 
 
 def star_model(clean: dict[str, DataFrame]) -> StarModel:

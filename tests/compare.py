@@ -1,4 +1,4 @@
-"""Run reference SQL with DuckDB over the raw tables and compare with a Spark result."""
+"""Run expected-result SQL with DuckDB over the raw tables and compare with a Spark result."""
 
 from __future__ import annotations
 
@@ -48,7 +48,7 @@ def _close(a, b, rel):
 
 
 def compare(spark_df, data_dir: str, sql: str, rel: float = 1e-9, ordered: bool = False) -> list[str]:
-    """Differences between a Spark result and the reference SQL (empty when they agree)."""
+    """Differences between a Spark result and the expected-result SQL (empty when they agree)."""
     cols, expected = duckdb_rows(data_dir, sql)
     problems = []
     if list(spark_df.columns) != cols:

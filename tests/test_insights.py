@@ -1,4 +1,4 @@
-"""Jobs without an exact reference SQL, checked against brute force or their error bounds."""
+"""Jobs without exact expected-result SQL, checked against brute force or their error bounds."""
 
 import math
 
