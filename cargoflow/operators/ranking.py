@@ -22,11 +22,12 @@ _PID, _POS = "__gi_part", "__gi_pos"
 
 
 def global_index(df: DataFrame, order: Sequence[Column], name: str = "_idx",
-                 partitions: int | None = None) -> DataFrame:
+                 partitions: int | None = None, total: str | None = None) -> DataFrame:
     """Add a 1-based, gap-free position of each row in ``order``.
 
     ``order`` must be a total order (end it with a unique key) so the result
-    is deterministic.
+    is deterministic. With ``total``, the number of rows is added as a column
+    of that name, taken from the same per-partition counts.
     """
     spark = df.sparkSession
     checkpoint_root(spark)
@@ -41,13 +42,20 @@ def global_index(df: DataFrame, order: Sequence[Column], name: str = "_idx",
     )
     counts = staged.groupBy(_PID).agg(F.count(F.lit(1)).alias("__gi_n"))
     before = Window.orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(_PID, F.coalesce(F.sum("__gi_n").over(before), F.lit(0)).alias("__gi_off"))
+    everything = Window.partitionBy()
+    offsets = counts.select(
+        _PID,
+        F.coalesce(F.sum("__gi_n").over(before), F.lit(0)).alias("__gi_off"),
+        F.sum("__gi_n").over(everything).alias("__gi_total"),
+    )
     local = F.col(_POS) - F.shiftleft(F.col(_PID).cast("long"), 33)
-    return (
+    out = (
         staged.join(F.broadcast(offsets), _PID)
         .withColumn(name, F.col("__gi_off") + local + F.lit(1))
-        .drop(_PID, _POS, "__gi_off")
     )
+    if total:
+        out = out.withColumn(total, F.col("__gi_total"))
+    return out.drop(_PID, _POS, "__gi_off", "__gi_total")
 
 
 def tile_of(position: Column, total: Column, tiles: int) -> Column:

@@ -201,9 +201,8 @@ def delay_quartiles(shipments: DataFrame, buckets: int = 4) -> DataFrame:
         "shipment_id", "weight_kg", "distance_km",
         days_between(F.col("actual_delivery"), F.col("expected_delivery")).alias("delay"),
     )
-    ranked = global_index(late, [F.col("delay"), F.col("shipment_id")], name="_pos")
-    total = late.agg(F.count(F.lit(1)).alias("_total"))
-    tiled = ranked.crossJoin(total).withColumn("delay_quartile", tile_of(F.col("_pos"), F.col("_total"), buckets))
+    ranked = global_index(late, [F.col("delay"), F.col("shipment_id")], name="_pos", total="_total")
+    tiled = ranked.withColumn("delay_quartile", tile_of(F.col("_pos"), F.col("_total"), buckets))
     return (
         tiled.groupBy("delay_quartile").agg(
             F.min("delay").alias("min_delay"),

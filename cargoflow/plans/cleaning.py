@@ -94,15 +94,16 @@ def clean_exceptions(exceptions: DataFrame) -> DataFrame:
 
 def cleaning_report(shipments_clean: DataFrame, inventory_clean: DataFrame) -> DataFrame:
     """One row: cleaned row counts, on-time % over all rows (1 decimal), slow-moving lines."""
-    s = shipments_clean.agg(
-        F.count(F.lit(1)).alias("shipment_rows"),
-        F.count_if(F.col("is_on_time")).alias("_on_time"),
+    # One scan of each table, unioned and aggregated once: no join needed.
+    s = shipments_clean.select(F.lit(True).alias("_ship"), "is_on_time", F.lit(False).alias("is_slow_moving"))
+    i = inventory_clean.select(F.lit(False).alias("_ship"), F.lit(False).alias("is_on_time"), "is_slow_moving")
+    counts = s.unionByName(i).agg(
+        F.count_if(F.col("_ship")).alias("shipment_rows"),
+        F.count_if(F.col("_ship") & F.col("is_on_time")).alias("_on_time"),
+        F.count_if(~F.col("_ship")).alias("inventory_rows"),
+        F.count_if(~F.col("_ship") & F.col("is_slow_moving")).alias("slow_moving_rows"),
     )
-    i = inventory_clean.agg(
-        F.count(F.lit(1)).alias("inventory_rows"),
-        F.count_if(F.col("is_slow_moving")).alias("slow_moving_rows"),
-    )
-    return s.crossJoin(i).select(
+    return counts.select(
         "shipment_rows",
         round_half_even(F.col("_on_time") * 100, F.col("shipment_rows"), 1).alias("on_time_pct"),
         "inventory_rows",

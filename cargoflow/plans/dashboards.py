@@ -45,12 +45,14 @@ def city_delivery_rate(shipments: DataFrame) -> DataFrame:
 
 
 def status_breakdown(shipments: DataFrame) -> DataFrame:
-    """Count and share per status; the shares add up to 100."""
+    """Count and share per status; the shares add up to 100.
+
+    The total is a window over the per-status rows (one per status value),
+    never over shipments.
+    """
     per_status = shipments.groupBy("status").agg(F.count(F.lit(1)).alias("shipments"))
-    total = shipments.agg(F.count(F.lit(1)).alias("_all"))
-    return per_status.crossJoin(total).select(
-        "status", "shipments", pct(F.col("shipments"), F.col("_all")).alias("share_pct")
-    )
+    total = F.sum("shipments").over(Window.partitionBy())
+    return per_status.select("status", "shipments", pct(F.col("shipments"), total).alias("share_pct"))
 
 
 def carrier_dashboard(shipments: DataFrame, carriers: DataFrame) -> DataFrame:
@@ -71,12 +73,17 @@ def carrier_dashboard(shipments: DataFrame, carriers: DataFrame) -> DataFrame:
 
 def warehouse_kpis(warehouses: DataFrame, inventory: DataFrame) -> DataFrame:
     """One row: mean cleaned utilisation, overcrowded hubs, slow-moving stock lines."""
-    w = warehouses.agg(
-        M.avg_utilisation_pct().alias("avg_utilisation_pct"),
-        M.overcrowded_warehouses().alias("overcrowded_warehouses"),
+    # One scan of each table, unioned and aggregated once: no join needed.
+    w = warehouses.select("utilisation_pct", F.lit(False).alias("is_slow_moving"), F.lit(True).alias("_wh"))
+    i = inventory.select(F.lit(None).cast("double").alias("utilisation_pct"), "is_slow_moving",
+                         F.lit(False).alias("_wh"))
+    both = w.unionByName(i)
+    return both.agg(
+        F.avg(F.when(F.col("_wh"), F.col("utilisation_pct"))).alias("avg_utilisation_pct"),
+        F.count_if(F.col("_wh") & F.coalesce(F.col("utilisation_pct") > 90, F.lit(False)))
+        .alias("overcrowded_warehouses"),
+        F.count_if(~F.col("_wh") & F.col("is_slow_moving")).alias("slow_moving_lines"),
     )
-    i = inventory.agg(F.count_if(F.col("is_slow_moving")).alias("slow_moving_lines"))
-    return w.crossJoin(i)
 
 
 def utilisation_bars(warehouses: DataFrame) -> DataFrame:
@@ -92,10 +99,8 @@ def inventory_by_category(inventory: DataFrame) -> DataFrame:
     per_cat = inventory.groupBy("category").agg(
         F.count(F.lit(1)).alias("stock_lines"), F.sum("quantity").cast("long").alias("units")
     )
-    total = inventory.agg(F.sum("quantity").cast("long").alias("_all"))
-    return per_cat.crossJoin(total).select(
-        "category", "stock_lines", "units", pct(F.col("units"), F.col("_all")).alias("unit_share_pct")
-    )
+    total = F.sum("units").over(Window.partitionBy())
+    return per_cat.select("category", "stock_lines", "units", pct(F.col("units"), total).alias("unit_share_pct"))
 
 
 def top_slow_movers(inventory: DataFrame, k: int = 20) -> DataFrame:

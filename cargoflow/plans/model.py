@@ -104,9 +104,7 @@ def _with_dimensions(s: DataFrame, model: StarModel, by: Sequence[str]) -> DataF
 
 
 def _null_safe_join(a: DataFrame, b: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Left join on ``by`` where NULL matches NULL; ``b`` adds its other columns."""
-    if not by:
-        return a.crossJoin(b)
+    """Left join on ``by`` (not empty) where NULL matches NULL; ``b`` adds its other columns."""
     renamed = b.select(*[F.col(c).alias(f"_key_{c}") for c in by], *[c for c in b.columns if c not in by])
     cond = reduce(lambda x, y: x & y, [F.col(c).eqNullSafe(F.col(f"_key_{c}")) for c in by])
     return a.join(renamed, cond, "left").drop(*[f"_key_{c}" for c in by])
@@ -192,18 +190,25 @@ def evaluate(model: StarModel, measures: Sequence[str], by: Sequence[str] = (),
     unknown = set(measures) - set(M.ALL_MEASURES)
     if unknown:
         raise ValueError(f"unknown measures: {sorted(unknown)}")
+    # Without a grouping, a constant key keeps every per-grain result joinable.
+    keys = by or ["_all"]
     shipments = _with_dimensions(sliced_shipments(model, slicers), model, by)
+    if not by:
+        shipments = shipments.withColumn("_all", F.lit(0))
     ship_cols = [M.SHIPMENT_MEASURES[m]().alias(m) for m in measures if m in M.SHIPMENT_MEASURES]
-    result = shipments.groupBy(*by).agg(M.total_shipments().alias("_rows"), *ship_cols)
+    result = shipments.groupBy(*keys).agg(M.total_shipments().alias("_rows"), *ship_cols)
     if any(m in M.EXCEPTION_MEASURES for m in measures):
-        exc = model.exceptions.join(shipments.select("shipment_id", *by), "shipment_id", "inner")
-        exc_agg = exc.groupBy(*by).agg(*[M.EXCEPTION_MEASURES[m]().alias(m) for m in measures
-                                         if m in M.EXCEPTION_MEASURES])
-        result = _null_safe_join(result, exc_agg, by)
-    if any(m in M.WAREHOUSE_MEASURES for m in measures):
-        wh = model.warehouses.agg(*[M.WAREHOUSE_MEASURES[m]().alias(m) for m in measures
-                                    if m in M.WAREHOUSE_MEASURES])
-        result = result.crossJoin(wh)
+        exc = model.exceptions.join(shipments.select("shipment_id", *keys), "shipment_id", "inner")
+        exc_agg = exc.groupBy(*keys).agg(*[M.EXCEPTION_MEASURES[m]().alias(m) for m in measures
+                                           if m in M.EXCEPTION_MEASURES])
+        result = _null_safe_join(result, exc_agg, keys)
+    wanted = [m for m in measures if m in M.WAREHOUSE_MEASURES]
+    if wanted:
+        # Warehouse figures do not depend on the shipment grouping: one
+        # aggregate row, repeated on every group as literals.
+        figures = model.warehouses.agg(*[M.WAREHOUSE_MEASURES[m]().alias(m) for m in wanted]).first()
+        types = {"avg_utilisation_pct": "double", "overcrowded_warehouses": "bigint"}
+        result = result.withColumns({m: F.lit(figures[m]).cast(types[m]) for m in wanted})
     if "mom_growth_pct" in measures or "rolling_otd_pct" in measures:
         if "month" not in by:
             raise ValueError("time measures need 'month' in by")

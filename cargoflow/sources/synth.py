@@ -2,8 +2,8 @@
 
 Every random value is a hash of (seed, row id, column name), so the output
 depends only on the parameters, never on partitioning or executor count.
-Parents are generated or read first; children draw a parent by index from a
-small, size-checked lookup table. The distributions follow the operating
+Parents are generated or read first; children draw a parent by index and
+join to the numbered parents, whatever their size. The distributions follow the operating
 model: weighted statuses, status-dependent delivery dates, a cost that
 grows with weight and distance, and a destination that differs from the
 origin.
@@ -35,7 +35,6 @@ ATTEMPT_WEIGHTS = (0.75, 0.18, 0.07)
 EXCEPTION_TYPES = ("Damaged", "Lost", "Wrong Address", "Customer Absent", "Refused Delivery")
 RESOLUTIONS = ("Refund Issued", "Redelivered", "Closed - No Action")
 CATEGORIES = ("Electronics", "Fashion", "Home & Kitchen", "Books", "Sports", "Beauty", "Groceries")
-MAX_LOOKUP_ROWS = 5_000_000
 
 
 def _u(seed: int, rid: Column, name: str) -> Column:
@@ -60,27 +59,44 @@ def _choice(seed: int, rid: Column, name: str, values, weights=None) -> Column:
     return out.otherwise(F.lit(values[-1]))
 
 
-def _indexed(df: DataFrame, key: str, name: str) -> DataFrame:
-    """A parent table numbered 0..n-1 by key, checked small enough to broadcast."""
-    from pyspark.sql import Window
+def _indexed(df: DataFrame, key: str) -> tuple[DataFrame, int]:
+    """Distinct parent keys numbered 0..n-1 in key order, and n.
 
-    n = df.count()
-    if n > MAX_LOOKUP_ROWS:
-        raise ValueError(f"{name} has {n} rows, above the broadcast lookup limit")
-    return df.select(key).distinct().withColumn("_ix", F.row_number().over(Window.orderBy(key)) - 1)
+    Numbered with the distributed global index, so parents of any size work;
+    the join from drawn index to parent is left to adaptive execution.
+    """
+    from cargoflow.operators.ranking import global_index
+
+    keys = df.select(key).where(F.col(key).isNotNull()).distinct()
+    numbered = global_index(keys, [F.col(key)], name="_ix", total="_n")
+    n = numbered.agg(F.max("_n")).first()[0] or 0
+    return numbered.select(key, (F.col("_ix") - 1).alias("_ix")), int(n)
+
+
+MAX_CITIES = 100_000
+
+
+def _city_array(cities: DataFrame) -> Column:
+    """The distinct cities as a sorted literal array (checked to stay small)."""
+    names = sorted(r[0] for r in cities.select("city").where(F.col("city").isNotNull()).distinct()
+                   .limit(MAX_CITIES + 1).collect())
+    if len(names) > MAX_CITIES:
+        raise ValueError(f"more than {MAX_CITIES} distinct cities")
+    return F.array(*[F.lit(c) for c in names])
 
 
 def gen_warehouses(spark: SparkSession, cities: DataFrame, n: int, seed: int = 42) -> DataFrame:
     """``n`` hubs: one per city of ``cities`` (columns city, state) first, then cycling through them."""
-    from pyspark.sql import Window
+    from cargoflow.operators.ranking import global_index
 
-    c = cities.select("city", "state").distinct()
-    c = c.withColumn("_ci", F.row_number().over(Window.orderBy("city", "state")) - 1)
-    n_cities = c.count()
+    pairs = cities.select("city", "state").distinct()
+    c = global_index(pairs, [F.col("city"), F.col("state")], name="_ci", total="_n")
+    n_cities = int(c.agg(F.max("_n")).first()[0] or 0)
+    c = c.select("city", "state", (F.col("_ci") - 1).alias("_ci"))
     rid = F.col("id")
     base = spark.range(1, n + 1).withColumn("_ci", F.pmod(rid - 1, F.lit(max(n_cities, 1))))
     cap = _int_between(seed, rid, "capacity", 5000, 20000)
-    return base.join(F.broadcast(c), "_ci").select(
+    return base.join(c, "_ci").select(
         F.format_string("WH%03d", rid).alias("warehouse_id"),
         F.concat(F.lit("Hub "), F.col("city"), F.when(rid > n_cities, F.concat(F.lit(" "), rid.cast("string")))
                  .otherwise(F.lit(""))).alias("warehouse_name"),
@@ -95,7 +111,7 @@ def gen_warehouses(spark: SparkSession, cities: DataFrame, n: int, seed: int = 4
 
 def gen_carriers(spark: SparkSession, cities: DataFrame, n: int, seed: int = 42) -> DataFrame:
     """``n`` carriers with random subsets of vehicle types (2-4) and covered cities (4-8)."""
-    city_list = cities.select("city").distinct().agg(F.sort_array(F.collect_list("city")).alias("cities"))
+    city_list = _city_array(cities)
     rid = F.col("id")
     types = F.array(*[F.lit(t) for t in VEHICLE_CAPACITIES])
 
@@ -108,12 +124,12 @@ def gen_carriers(spark: SparkSession, cities: DataFrame, n: int, seed: int = 42)
         k = F.least(_int_between(seed, rid, name + "_k", lo, hi), F.size(arr))
         return F.array_join(F.slice(shuffled, 1, k), ", ")
 
-    return spark.range(1, n + 1).crossJoin(city_list).select(
+    return spark.range(1, n + 1).select(
         F.format_string("CAR%03d", rid).alias("carrier_id"),
         F.format_string("Carrier %d", rid).alias("carrier_name"),
         _choice(seed, rid, "type", CARRIER_TYPES).alias("carrier_type"),
         subset(types, "vehicle_types", 2, 4).alias("vehicle_types"),
-        subset(F.col("cities"), "zones", 4, 8).alias("coverage_zones"),
+        subset(city_list, "zones", 4, 8).alias("coverage_zones"),
         F.round(_uniform(seed, rid, "rating", 3.5, 4.9), 1).cast("decimal(3,1)").alias("rating"),
         F.lit(True).alias("is_active"),
     )
@@ -121,14 +137,13 @@ def gen_carriers(spark: SparkSession, cities: DataFrame, n: int, seed: int = 42)
 
 def gen_vehicles(spark: SparkSession, carriers: DataFrame, cities: DataFrame, n: int, seed: int = 42) -> DataFrame:
     """``n`` vehicles, each owned by an existing carrier, capacity by type, 85% available."""
-    car = _indexed(carriers, "carrier_id", "carriers")
-    n_car = car.count()
-    city_arr = cities.select("city").distinct().agg(F.sort_array(F.collect_list("city")).alias("_cities"))
+    car, n_car = _indexed(carriers, "carrier_id")
+    city_arr = _city_array(cities)
     rid = F.col("id")
     vtype = _choice(seed, rid, "vehicle_type", list(VEHICLE_CAPACITIES))
     cap_map = F.create_map(*[x for k, v in VEHICLE_CAPACITIES.items() for x in (F.lit(k), F.lit(v))])
     base = spark.range(1, n + 1).withColumn("_ix", F.floor(_u(seed, rid, "carrier") * F.lit(n_car)).cast("long"))
-    return base.join(F.broadcast(car), "_ix").crossJoin(city_arr).select(
+    return base.join(car, "_ix").withColumn("_cities", city_arr).select(
         F.format_string("VEH%07d", rid).alias("vehicle_id"),
         "carrier_id",
         vtype.alias("vehicle_type"),
@@ -143,23 +158,22 @@ def gen_vehicles(spark: SparkSession, carriers: DataFrame, cities: DataFrame, n:
 def gen_shipments(spark: SparkSession, warehouses: DataFrame, carriers: DataFrame, vehicles: DataFrame,
                   n: int, as_of: dt.date, seed: int = 42, partitions: int | None = None) -> DataFrame:
     """``n`` shipments over the two years before ``as_of``."""
-    wh = _indexed(warehouses, "warehouse_id", "warehouses")
-    car = _indexed(carriers, "carrier_id", "carriers")
-    veh = _indexed(vehicles, "vehicle_id", "vehicles")
-    n_wh, n_car, n_veh = wh.count(), car.count(), veh.count()
-    cities = warehouses.select("city").distinct().agg(F.sort_array(F.collect_list("city")).alias("_cities"))
+    wh, n_wh = _indexed(warehouses, "warehouse_id")
+    car, n_car = _indexed(carriers, "carrier_id")
+    veh, n_veh = _indexed(vehicles, "vehicle_id")
+    cities = _city_array(warehouses)
     rid = F.col("id")
     start = as_of - dt.timedelta(days=730)
-    base = spark.range(1, n + 1, numPartitions=partitions).crossJoin(cities).select(
-        "id", "_cities",
+    base = spark.range(1, n + 1, numPartitions=partitions).select(
+        "id", cities.alias("_cities"),
         F.floor(_u(seed, rid, "wh") * F.lit(n_wh)).cast("long").alias("_w"),
         F.floor(_u(seed, rid, "car") * F.lit(n_car)).cast("long").alias("_c"),
         F.floor(_u(seed, rid, "veh") * F.lit(n_veh)).cast("long").alias("_v"),
     )
     base = (
-        base.join(F.broadcast(wh.withColumnRenamed("_ix", "_w")), "_w")
-        .join(F.broadcast(car.withColumnRenamed("_ix", "_c")), "_c")
-        .join(F.broadcast(veh.withColumnRenamed("_ix", "_v")), "_v")
+        base.join(wh.withColumnRenamed("_ix", "_w"), "_w")
+        .join(car.withColumnRenamed("_ix", "_c"), "_c")
+        .join(veh.withColumnRenamed("_ix", "_v"), "_v")
     )
     n_cities = F.size("_cities")
     o_ix = F.floor(_u(seed, rid, "origin") * n_cities).cast("int")
