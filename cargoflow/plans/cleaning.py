@@ -22,56 +22,90 @@ REQUIRED_SHIPMENT_FIELDS = ("shipment_id", "shipment_date", "origin_city", "dest
 SLOW_MOVING_DAYS = 90
 
 
-def clean_warehouses(warehouses: DataFrame) -> DataFrame:
-    """First row per warehouse; stock >= 0, capacity >= 1; utilisation_pct, not capped."""
-    w = first_per_key(warehouses, "warehouse_id")
-    stock = clamp(F.col("current_stock"), "int", lower=0)
-    cap = clamp(F.col("total_capacity"), "int", lower=1)
-    w = w.withColumns({"current_stock": stock, "total_capacity": cap})
-    util = F.col("current_stock").cast("double") / F.col("total_capacity").cast("double") * F.lit(100.0)
-    return w.withColumn("utilisation_pct", round_like_pandas(util, 2))
+def require(df: DataFrame, columns) -> DataFrame:
+    """Drop rows missing any of ``columns`` (plain predicates, pushed to the scan)."""
+    return df.where(all_present(columns))
 
 
-def clean_shipments(shipments: DataFrame) -> DataFrame:
-    """First row per shipment_id, then drop incomplete rows, clamp and enrich.
+def parse_dates(df: DataFrame, columns) -> DataFrame:
+    """Turn text columns into dates; missing stays NULL and malformed text fails the job.
 
-    A first row that is dropped as incomplete is not replaced by a later
-    repeat of the same id.
+    Columns that are already dates are left as they are.
     """
-    s = first_per_key(shipments, "shipment_id")
-    s = s.where(all_present(REQUIRED_SHIPMENT_FIELDS))
-    s = s.withColumns({
-        "weight_kg": clamp(F.col("weight_kg"), "decimal(8,2)", lower="0.10"),
-        "distance_km": clamp(F.col("distance_km"), "decimal(8,2)", lower="1"),
-        "shipping_cost": clamp(F.col("shipping_cost"), "decimal(10,2)", lower="0"),
-        "attempt_count": clamp(F.col("attempt_count"), "int", lower=1, upper=5),
-    })
-    return s.withColumns(shipment_timing_columns())
+    types = dict(df.dtypes)
+    return df.withColumns({c: F.to_date(F.col(c)) for c in columns if types.get(c) != "date"})
+
+
+def clamp_columns(df: DataFrame, bounds: dict) -> DataFrame:
+    """Clamp each column to its (lower, upper) bounds, keeping NULLs and the column type."""
+    types = dict(df.dtypes)
+    return df.withColumns({c: clamp(F.col(c), types[c], lower=lo, upper=hi) for c, (lo, hi) in bounds.items()})
 
 
-def shipment_timing_columns() -> dict:
-    """Transit, delay, on-time, cost-per-kg and period columns of a cleaned shipment."""
+def add_ratio(df: DataFrame, name: str, num: str, den: str, scale: float = 1.0) -> DataFrame:
+    """``num / den * scale`` as double, rounded to 2 decimals the way the cleaned files are."""
+    value = F.col(num).cast("double") / F.col(den).cast("double")
+    if scale != 1.0:
+        value = value * F.lit(float(scale))
+    return df.withColumn(name, round_like_pandas(value, 2))
+
+
+def add_delivery_timing(df: DataFrame) -> DataFrame:
+    """Transit days (actual and planned), delay floored at 0, and an on-time flag (false when unknown)."""
     delay = days_between(F.col("actual_delivery"), F.col("expected_delivery"))
-    per_kg = F.col("shipping_cost").cast("double") / F.col("weight_kg").cast("double")
-    return {
+    return df.withColumns({
         "actual_transit_days": days_between(F.col("actual_delivery"), F.col("shipment_date")),
         "planned_transit_days": days_between(F.col("expected_delivery"), F.col("shipment_date")),
         "delay_days": clamp(delay, "int", lower=0),
         "is_on_time": F.coalesce(F.col("actual_delivery") <= F.col("expected_delivery"), F.lit(False)),
-        "cost_per_kg": round_like_pandas(per_kg, 2),
+    })
+
+
+def add_periods(df: DataFrame) -> DataFrame:
+    """Shipment month ('yyyy-MM') and calendar quarter ('yyyyQn') labels."""
+    return df.withColumns({
         "shipment_month": month_label(F.col("shipment_date")),
         "shipment_quarter": quarter_label(F.col("shipment_date")),
-    }
+    })
+
+
+def clean_warehouses(warehouses: DataFrame) -> DataFrame:
+    """First row per warehouse; stock >= 0, capacity >= 1; utilisation_pct, not capped."""
+    return (
+        first_per_key(warehouses, "warehouse_id")
+        .transform(clamp_columns, {"current_stock": (0, None), "total_capacity": (1, None)})
+        .transform(add_ratio, "utilisation_pct", "current_stock", "total_capacity", 100.0)
+    )
+
+
+def clean_shipments(shipments: DataFrame) -> DataFrame:
+    """First row per shipment_id, then drop incomplete rows, clamp and enrich.
+
+    A first row that is dropped as incomplete is not replaced by a later
+    repeat of the same id.
+    """
+    return (
+        first_per_key(shipments, "shipment_id")
+        .transform(require, REQUIRED_SHIPMENT_FIELDS)
+        .transform(parse_dates, ("shipment_date", "expected_delivery", "actual_delivery"))
+        .transform(clamp_columns, {
+            "weight_kg": ("0.10", None), "distance_km": ("1", None), "shipping_cost": ("0", None),
+            "attempt_count": (1, 5),
+        })
+        .transform(add_delivery_timing)
+        .transform(add_ratio, "cost_per_kg", "shipping_cost", "weight_kg")
+        .transform(add_periods)
+    )
 
 
 def clean_inventory(inventory: DataFrame) -> DataFrame:
     """First row per inventory_id; clamp quantity, unit weight and age; flag slow movers."""
-    i = first_per_key(inventory, "inventory_id")
-    i = i.withColumns({
-        "quantity": clamp(F.col("quantity"), "int", lower=0),
-        "unit_weight_kg": clamp(F.col("unit_weight_kg"), "decimal(6,2)", lower="0.01"),
-        "days_in_stock": clamp(F.col("days_in_stock"), "int", lower=0),
-    })
+    i = (
+        first_per_key(inventory, "inventory_id")
+        .transform(clamp_columns, {"quantity": (0, None), "unit_weight_kg": ("0.01", None),
+                                   "days_in_stock": (0, None)})
+        .transform(parse_dates, ("last_updated",))
+    )
     return i.withColumn(
         "is_slow_moving", F.coalesce(F.col("days_in_stock") > F.lit(SLOW_MOVING_DAYS), F.lit(False))
     )

@@ -80,3 +80,15 @@ def test_inventory_flags_and_report(spark):
                                              _ship("S3", D(2024, 1, 1), actual=D(2024, 1, 1))], SHIPMENTS))
     rep = cleaning_report(ships, inv).collect()[0]
     assert (rep["shipment_rows"], rep["on_time_pct"], rep["inventory_rows"], rep["slow_moving_rows"]) == (3, 33.3, 3, 1)
+
+
+def test_parse_dates_keeps_missing_and_rejects_malformed(spark):
+    import pytest
+
+    from cargoflow.plans.cleaning import parse_dates
+
+    ok = parse_dates(spark.createDataFrame([("2024-02-29",), (None,)], "d string"), ["d"]).collect()
+    assert [r[0] for r in ok] == [D(2024, 2, 29), None]
+    bad = parse_dates(spark.createDataFrame([("2024-13-45",)], "d string"), ["d"])
+    with pytest.raises(Exception):
+        bad.collect()
