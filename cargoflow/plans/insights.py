@@ -142,11 +142,15 @@ def route_cost(shipments: DataFrame, vehicles: DataFrame) -> DataFrame:
     )
 
 
-def damage_rate(shipments: DataFrame, exceptions: DataFrame) -> DataFrame:
-    """% of each carrier's shipments with at least one Damaged incident."""
+def damage_rate(shipments: DataFrame, exceptions: DataFrame, by: tuple[str, ...] = ("carrier_id",)) -> DataFrame:
+    """% of shipments with at least one Damaged incident, per ``by`` group (carrier by default).
+
+    Damaged shipment ids are made distinct first, so several incidents on
+    one shipment count once and the join cannot multiply shipments.
+    """
     damaged = exceptions.where(F.col("exception_type") == F.lit("Damaged")).select("shipment_id").distinct()
     flagged = shipments.join(damaged.withColumn("_damaged", F.lit(True)), "shipment_id", "left")
-    return flagged.groupBy("carrier_id").agg(
+    return flagged.groupBy(*by).agg(
         F.count(F.lit(1)).alias("shipments"),
         F.count_if(F.coalesce(F.col("_damaged"), F.lit(False))).alias("damaged_shipments"),
     ).withColumn("damage_rate_pct", round_half_away(F.col("damaged_shipments") * 100, F.col("shipments"), 2))

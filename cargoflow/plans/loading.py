@@ -34,23 +34,37 @@ def all_present(columns) -> F.Column:
     return reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in columns])
 
 
-def write_loaded_tables(raw: dict[str, DataFrame], out_dir: str) -> None:
-    """Store each loaded table as Parquet under ``out_dir``/<table>, overwriting.
+def load_table(df: DataFrame, table: str, path: str) -> None:
+    """Coerce ``df`` to the table's declared types, apply the load rule and store it at ``path``.
 
-    Shipments are partitioned by shipment month. The seven writes run
-    concurrently.
+    Columns the input omits get their declared defaults, or NULL; rows with a NULL
+    key or required column are rejected and one row per key is kept, the
+    first in table order. Shipments are partitioned by shipment month. The
+    output is overwritten, so a rerun replaces partial output.
     """
-    from cargoflow.plans.runs import run_concurrently
+    from cargoflow.sources.schemas import SCHEMAS
+    from cargoflow.sources.tables import ORDER_COLUMNS
+
+    typed = apply_defaults(df, table)
+    typed = typed.select(
+        *[(F.col(f.name) if f.name in typed.columns else F.lit(None)).cast(f.dataType).alias(f.name)
+          for f in SCHEMAS[table].fields],
+        *[c for c in ORDER_COLUMNS if c in typed.columns],
+    )
+    kept = loaded(typed, table)
+    if table == "shipments":
+        kept = kept.withColumn("shipment_month", month_label(F.col("shipment_date")))
+        kept.write.mode("overwrite").partitionBy("shipment_month").parquet(path)
+    else:
+        kept.write.mode("overwrite").parquet(path)
 
-    def store(table: str) -> None:
-        kept = loaded(raw[table], table)
-        if table == "shipments":
-            kept = kept.withColumn("shipment_month", month_label(F.col("shipment_date")))
-            kept.write.mode("overwrite").partitionBy("shipment_month").parquet(f"{out_dir}/{table}")
-        else:
-            kept.write.mode("overwrite").parquet(f"{out_dir}/{table}")
 
-    run_concurrently({t: (lambda t=t: store(t)) for t in TABLES}, workers=len(TABLES))
+def write_loaded_tables(raw: dict[str, DataFrame], out_dir: str) -> None:
+    """Store each loaded table under ``out_dir``/<table>; the seven writes run concurrently."""
+    from cargoflow.plans.runs import run_concurrently
+
+    run_concurrently({t: (lambda t=t: load_table(raw[t], t, f"{out_dir}/{t}")) for t in TABLES},
+                     workers=len(TABLES))
 
 
 def load_raw_tables(raw: dict[str, DataFrame], out_dir: str) -> DataFrame:
@@ -72,8 +86,8 @@ def load_raw_tables(raw: dict[str, DataFrame], out_dir: str) -> DataFrame:
     return read.join(stored, "table_name").withColumn("rows_rejected", F.col("rows_read") - F.col("rows_loaded"))
 
 
-def _violation_rows(table: str, df: DataFrame) -> DataFrame:
-    """Counts per (rule, column) for one table, as rows, only non-zero counts."""
+def check_constraints(df: DataFrame, table: str) -> DataFrame:
+    """Violations of one table's key, NOT NULL and length rules, one row per (rule, column) found."""
     key = KEYS[table]
     df = drop_order(df)
     checks: list[tuple[str, str, F.Column]] = [("null_key", key, F.count_if(F.col(key).isNull()))]
@@ -105,7 +119,7 @@ def constraint_violations(raw: dict[str, DataFrame]) -> DataFrame:
     A key seen k times adds k-1 repeated_key violations; lengths count
     Unicode characters.
     """
-    return reduce(DataFrame.unionByName, [_violation_rows(t, raw[t]) for t in TABLES])
+    return reduce(DataFrame.unionByName, [check_constraints(raw[t], t) for t in TABLES])
 
 
 def orphan_references(raw: dict[str, DataFrame]) -> DataFrame:

@@ -97,3 +97,15 @@ def test_csv_round_trip_keeps_text_exactly(spark):
     write_csv(df, path)
     back = read_csv(spark, path, df.schema, with_order=False)
     assert sorted(map(tuple, back.collect()), key=lambda r: r[0]) == [(i, t) for i, t in enumerate(texts)]
+
+
+def test_load_table_coerces_types_and_applies_the_load_rule(spark):
+    out = tempfile.mkdtemp(prefix="load-one-") + "/carriers"
+    # Text-typed carrier rows made up for the test, one repeated key and one without a name.
+    rows = [("C1", "First", "4.5", "0"), ("C1", "Second", "4.0", "1"), ("C2", None, "3.9", "2")]
+    df = spark.createDataFrame(rows, "carrier_id string, carrier_name string, rating string, _src_seq string")
+    df = df.withColumn("_src_seq", F.col("_src_seq").cast("long"))
+    loading.load_table(df, "carriers", out)
+    stored = spark.read.parquet(out).collect()
+    assert len(stored) == 1 and stored[0]["carrier_name"] == "First" and stored[0]["is_active"] is True
+    assert str(spark.read.parquet(out).schema["rating"].dataType) == "DecimalType(3,1)"
