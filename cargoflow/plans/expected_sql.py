@@ -307,10 +307,15 @@ SELECT warehouse_id, total_units, idle_units, {_pct("idle_units", "total_units")
   CAST(rank() OVER (ORDER BY idle_units DESC) AS INTEGER) AS idle_rank FROM a"""
 
 _SCANS = f"(SELECT * FROM {DISTINCT_EVENTS} WHERE shipment_id IS NOT NULL)"
-_TRANSITIONS = f"""(SELECT shipment_id, event_type AS from_stage, event_time AS t0,
+_TRANSITIONS = f"""(SELECT shipment_id, event_type AS from_stage, event_time AS t0, location,
   lead(event_type) OVER w AS to_stage, lead(event_time) OVER w AS t1, lead(event_id) OVER w AS nid
   FROM {_SCANS} WINDOW w AS (PARTITION BY shipment_id ORDER BY event_time, event_id))"""
 
+HUB_DWELL_TIMES = f"""SELECT location, count(*) AS dwells,
+  avg(CAST(epoch_us(t1) - epoch_us(t0) AS DOUBLE) / 3600000000) AS avg_hours,
+  max(CAST(epoch_us(t1) - epoch_us(t0) AS DOUBLE) / 3600000000) AS max_hours
+FROM {_TRANSITIONS} WHERE nid IS NOT NULL GROUP BY 1"""
+
 STAGE_BOTTLENECKS = f"""SELECT from_stage, to_stage, count(*) AS transitions,
   CAST(avg(CAST(epoch_us(t1) - epoch_us(t0) AS DECIMAL(38,0))) / 1000000 AS DOUBLE) AS avg_seconds,
   CAST(max(epoch_us(t1) - epoch_us(t0)) AS DOUBLE) / 1000000 AS max_seconds
@@ -543,6 +548,7 @@ EXPECTED_SQL: dict[str, str] = {
     "delay_correlation": DELAY_CORRELATION,
     "cod_reconciliation": COD_RECONCILIATION,
     "journey_times": JOURNEY_TIMES,
+    "hub_dwell_times": HUB_DWELL_TIMES,
 }
 
 EXPECTED_SQL["constraint_violations"] = CONSTRAINT_VIOLATIONS

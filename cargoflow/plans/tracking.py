@@ -28,10 +28,14 @@ def unique_scans(events: DataFrame, columns: tuple[str, ...] = ("shipment_id", "
     return distinct_copies(scans, "event_id")
 
 
-def scan_transitions(events: DataFrame) -> DataFrame:
-    """Each scan with the next scan of its shipment, in (event_time, event_id) order."""
+def scan_transitions(events: DataFrame, carry: tuple[str, ...] = ("event_type",)) -> DataFrame:
+    """Each scan with the next scan of its shipment, in (event_time, event_id) order.
+
+    ``carry`` names scan columns to keep for both scans of the pair.
+    """
     return consecutive_pairs(
-        unique_scans(events), "shipment_id", ["event_time", "event_id"], ["event_time", "event_type"]
+        unique_scans(events, ("shipment_id", "event_time", *carry)), "shipment_id",
+        ["event_time", "event_id"], ["event_time", *carry],
     ).withColumn("seconds", seconds_between(F.col("event_time"), F.col("next_event_time")))
 
 
@@ -57,6 +61,18 @@ def scan_gap_alerts(events: DataFrame, hours: int = GAP_HOURS) -> DataFrame:
     )
 
 
+def hub_dwell_times(events: DataFrame) -> DataFrame:
+    """How long shipments wait at each place: hours from a scan there to the shipment's next scan.
+
+    Per location (exact text, NULL a value): dwells (scans followed by
+    another scan of the same shipment), avg_hours and max_hours.
+    """
+    hours = (F.col("seconds") / F.lit(3600)).cast("double")
+    return scan_transitions(events, ("location",)).groupBy("location").agg(
+        F.count(F.lit(1)).alias("dwells"), F.avg(hours).alias("avg_hours"), F.max(hours).alias("max_hours"),
+    )
+
+
 def late_scans(events: DataFrame) -> DataFrame:
     """Scans that arrived after a later-timed scan of the same shipment.
 

@@ -399,3 +399,7 @@ def cod_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 def journey_times(spark: SparkSession, data_dir: str) -> DataFrame:
     return tracking.journey_times(_loaded(spark, data_dir, "shipments"),
                                   read_table(spark, data_dir, "shipment_events"))
+
+
+def hub_dwell_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    return tracking.hub_dwell_times(read_table(spark, data_dir, "shipment_events", with_order=False))
