@@ -16,6 +16,7 @@ own folder. A stored update log is read back as its latest row per key.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql import functions as F
 
 from cargoflow.sources import storage
@@ -37,14 +38,20 @@ def scan_stream(spark: SparkSession, data_dir: str, table: str = "shipment_event
     return reader.option("pathGlobFilter", f"{table}.parquet").parquet(data_dir)
 
 
-def _run(writer, checkpoint: str, available_now: bool) -> None:
+def _run(writer, checkpoint: str, available_now: bool, interval: str = "1 minute") -> StreamingQuery:
+    """Start the query; with ``available_now`` process what has arrived and wait for the end.
+
+    Otherwise the query keeps running with a ``interval`` trigger and is
+    returned for the caller to monitor or stop.
+    """
     writer = writer.option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
     query = writer.start()
     if available_now:
         query.awaitTermination()
         if query.exception() is not None:
             raise query.exception()
+    return query
 
 
 def _batch_writer(out_dir: str):
@@ -53,14 +60,14 @@ def _batch_writer(out_dir: str):
     return write
 
 
-def dedup_scans(scans: DataFrame, out_dir: str, checkpoint: str, available_now: bool = True) -> None:
+def dedup_scans(scans: DataFrame, out_dir: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Append every new scan to ``out_dir`` once, dropping re-delivered copies."""
     unique = scans.dropDuplicates(["event_id"])
-    _run(unique.writeStream.format("parquet").option("path", out_dir).outputMode("append"),
-         checkpoint, available_now)
+    return _run(unique.writeStream.format("parquet").option("path", out_dir).outputMode("append"),
+                checkpoint, available_now)
 
 
-def latest_status(scans: DataFrame, out_dir: str, checkpoint: str, available_now: bool = True) -> None:
+def latest_status(scans: DataFrame, out_dir: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Maintain the latest scan (greatest event_time, then event_id) and scan count per shipment."""
     state = (
         scans.dropDuplicates(["event_id"])
@@ -78,10 +85,11 @@ def latest_status(scans: DataFrame, out_dir: str, checkpoint: str, available_now
             "scans",
         )
     )
-    _run(state.writeStream.outputMode("update").foreachBatch(_batch_writer(out_dir)), checkpoint, available_now)
+    return _run(state.writeStream.outputMode("update").foreachBatch(_batch_writer(out_dir)), checkpoint,
+                available_now)
 
 
-def hourly_scan_counts(scans: DataFrame, out_dir: str, checkpoint: str, available_now: bool = True) -> None:
+def hourly_scan_counts(scans: DataFrame, out_dir: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Maintain scan counts per clock hour, location and scan type; late scans update old hours."""
     counts = (
         scans.dropDuplicates(["event_id"])
@@ -89,7 +97,8 @@ def hourly_scan_counts(scans: DataFrame, out_dir: str, checkpoint: str, availabl
         .agg(F.count(F.lit(1)).alias("scans"))
         .select(F.col("w.start").alias("window_start"), "location", "event_type", "scans")
     )
-    _run(counts.writeStream.outputMode("update").foreachBatch(_batch_writer(out_dir)), checkpoint, available_now)
+    return _run(counts.writeStream.outputMode("update").foreachBatch(_batch_writer(out_dir)), checkpoint,
+                available_now)
 
 
 def read_update_log(spark: SparkSession, out_dir: str, keys: list[str]) -> DataFrame:
