@@ -38,15 +38,27 @@ def scan_stream(spark: SparkSession, data_dir: str, table: str = "shipment_event
     return reader.option("pathGlobFilter", f"{table}.parquet").parquet(data_dir)
 
 
-def _run(writer, checkpoint: str, available_now: bool, interval: str = "1 minute") -> StreamingQuery:
+def _run(writer, checkpoint: str, available_now: bool, interval: str = "1 minute",
+         state_partitions: int | None = None) -> StreamingQuery:
     """Start the query; with ``available_now`` process what has arrived and wait for the end.
 
     Otherwise the query keeps running with a ``interval`` trigger and is
-    returned for the caller to monitor or stop.
+    returned for the caller to monitor or stop. ``state_partitions`` (by
+    default the cluster's parallelism) fixes the number of state-store
+    partitions at the first start; a restart keeps the number recorded in
+    the checkpoint. The setting applies to the stream's own session copy only.
     """
+    spark = SparkSession.getActiveSession()
+    n = state_partitions or spark.sparkContext.defaultParallelism
+    key = "spark.sql.shuffle.partitions"
+    previous = spark.conf.get(key)
     writer = writer.option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
-    query = writer.start()
+    spark.conf.set(key, str(n))
+    try:
+        query = writer.start()
+    finally:
+        spark.conf.set(key, previous)
     if available_now:
         query.awaitTermination()
         if query.exception() is not None:
