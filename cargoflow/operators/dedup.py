@@ -5,8 +5,8 @@ The position of the first row of each key is found with a narrow aggregate
 of all rows leaves each map task as one row). The rows are then kept with
 a null-safe semi-join on (key, position). Because the row itself never goes
 through the aggregate, Catalyst still prunes the scan to the columns the
-caller uses, and a hot key on the probe side is split by adaptive skew-join
-handling or avoided entirely when the positions are broadcast.
+caller uses. The join key includes the unique position, so the rows of a
+hot key hash to many partitions instead of one.
 """
 
 from __future__ import annotations
