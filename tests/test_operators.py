@@ -82,3 +82,26 @@ def test_stratified_sample_is_exact_and_split_invariant(spark):
     n_a, n_b = sum(1 for r in rows if r[1] == "a"), sum(1 for r in rows if r[1] == "b")
     assert sizes == {"a": round(n_a * 0.13), "b": round(n_b * 0.024)}
     assert sorted(r["k"] for r in one.collect()) == sorted(r["k"] for r in many.collect())
+
+
+def test_table_order_spans_several_files(spark, tmp_path):
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+
+    from cargoflow.operators.dedup import first_per_key as first
+    from cargoflow.sources.tables import read_table
+
+    # A carriers table split into three files; the same id appears in several of them.
+    folder = tmp_path / "carriers.parquet"
+    folder.mkdir()
+    schema = pa.schema([("carrier_id", pa.string()), ("carrier_name", pa.string())])
+    parts = [[("C1", "from file 0"), ("C2", "from file 0")], [("C1", "from file 1")], [("C3", "from file 2"),
+                                                                                      ("C2", "from file 2")]]
+    for i, rows in enumerate(parts):
+        table = pa.table({"carrier_id": [r[0] for r in rows], "carrier_name": [r[1] for r in rows]}, schema=schema)
+        pq.write_table(table, str(folder / f"part-{i:05d}.parquet"))
+    df = read_table(spark, str(tmp_path), "carriers")
+    got = {r["carrier_id"]: r["carrier_name"] for r in first(df, "carrier_id").collect()}
+    assert got == {"C1": "from file 0", "C2": "from file 0", "C3": "from file 2"}
+    last = {r["carrier_id"]: r["carrier_name"] for r in last_per_key(df, "carrier_id").collect()}
+    assert last == {"C1": "from file 1", "C2": "from file 2", "C3": "from file 2"}
