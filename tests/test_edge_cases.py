@@ -196,3 +196,11 @@ def test_calendar_month_measures(spark):
     rows += [ship(20, ship_day=D(2024, 3, 10))] + [ship(21 + i, ship_day=D(2024, 3, 10), late=1) for i in range(3)]
     model2 = StarModel(cleaning.clean_shipments(shipments(spark, rows)), None, None, None, None, None)
     assert [r["rolling_otd_pct"] for r in rolling_otd(model2).orderBy("month").collect()][-1] == 25.0
+
+
+def test_fewer_late_shipments_than_quartiles(spark):
+    rows = [ship(1, late=3), ship(2, late=1), ship(3)]
+    got = [(r["delay_quartile"], r["min_delay"], r["shipments"])
+           for r in analyses.delay_quartiles(shipments(spark, rows)).collect()]
+    assert got == [(1, 1, 1), (2, 3, 1)]
+    assert analyses.delay_quartiles(shipments(spark, [ship(1)])).count() == 0
