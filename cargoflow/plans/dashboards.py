@@ -168,9 +168,20 @@ DATASETS = (
 )
 
 
-def build_datasets(clean: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    """All fourteen dashboard datasets from the cleaned tables."""
+def build_datasets(clean: dict[str, DataFrame], slicers=None) -> dict[str, DataFrame]:
+    """All fourteen dashboard datasets from the cleaned tables.
+
+    With ``slicers`` (a ``plans.model.Slicers``), shipment datasets use the
+    sliced shipments and exception datasets keep the exceptions of those
+    shipments (a semi-join, so the filter flows from shipments to
+    exceptions); warehouse and fleet datasets are not sliced.
+    """
     s, e = clean["shipments_clean"], clean["exceptions_clean"]
+    if slicers is not None:
+        from cargoflow.plans.model import sliced_shipments, star_model
+
+        s = sliced_shipments(star_model(clean), slicers).drop("month")
+        e = e.join(s.select("shipment_id"), "shipment_id", "left_semi")
     w, i = clean["warehouses_clean"], clean["inventory_clean"]
     return {
         "operations_kpis": operations_kpis(s),

@@ -76,3 +76,20 @@ def test_date_dimension_has_one_row_per_day(spark):
     d = date_dimension(spark, D(2024, 2, 27), D(2024, 3, 1)).collect()
     assert [r["date"] for r in d] == [D(2024, 2, 27), D(2024, 2, 28), D(2024, 2, 29), D(2024, 3, 1)]
     assert d[0]["day_name"] == "Tuesday" and d[0]["quarter"] == 1
+
+
+def test_dashboard_datasets_follow_slicers(spark, sf0001):
+    from cargoflow import queries as q
+    from cargoflow.plans.dashboards import build_datasets
+
+    clean = {
+        "shipments_clean": q.clean_shipments(spark, sf0001), "carriers_clean": q.clean_carriers(spark, sf0001),
+        "vehicles_clean": q.clean_vehicles(spark, sf0001), "warehouses_clean": q.clean_warehouses(spark, sf0001),
+        "inventory_clean": q.clean_inventory(spark, sf0001),
+        "exceptions_clean": spark.read.parquet(f"{sf0001}/delivery_exceptions.parquet"),
+    }
+    sliced = build_datasets(clean, Slicers(carriers=("CAR007",), date_from=D(2025, 1, 1)))
+    expected = clean["shipments_clean"].where((F.col("carrier_id") == "CAR007") & (F.col("shipment_date") >= D(2025, 1, 1)))
+    assert sliced["operations_kpis"].first()["total_shipments"] == expected.count()
+    exc = clean["exceptions_clean"].join(expected.select("shipment_id"), "shipment_id", "left_semi").count()
+    assert sliced["exception_kpis"].first()["total_exceptions"] == exc
