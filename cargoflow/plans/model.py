@@ -14,6 +14,7 @@ slicer, which only selects the months reported.
 
 from __future__ import annotations
 
+import calendar
 import datetime as dt
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -161,6 +162,43 @@ def rolling_otd(model: StarModel, by: Sequence[str] = (), slicers: Slicers = Sli
     return _months_in_slicer(out, slicers)
 
 
+def rolling_window(anchor: dt.date, months: int = 3) -> tuple[dt.date, dt.date]:
+    """First and last day of the ``months`` ending at ``anchor``.
+
+    A month-end anchor covers whole calendar months (April 30 gives February
+    1 to April 30, not January 31 onwards); any other anchor starts the day
+    after the same date ``months`` earlier.
+    """
+    next_day = anchor + dt.timedelta(days=1)
+    if next_day.day == 1:
+        y, m = anchor.year, anchor.month - (months - 1)
+        while m < 1:
+            y, m = y - 1, m + 12
+        return dt.date(y, m, 1), anchor
+    y, m = anchor.year, anchor.month - months
+    while m < 1:
+        y, m = y - 1, m + 12
+    day = min(anchor.day, calendar.monthrange(y, m)[1])
+    return dt.date(y, m, day) + dt.timedelta(days=1), anchor
+
+
+def rolling_otd_at(model: StarModel, anchor: dt.date, by: Sequence[str] = (), slicers: Slicers = Slicers(),
+                   months: int = 3) -> DataFrame:
+    """On-time % of Delivered shipments over the ``months`` ending at ``anchor``, per group.
+
+    The window ignores the date slicer (it reaches back from the anchor);
+    other slicers apply. One filter and one aggregate.
+    """
+    start, end = rolling_window(anchor, months)
+    base = _with_dimensions(sliced_shipments(model, slicers, dates=False), model, by)
+    inside = base.where(F.col("shipment_date").between(F.lit(start), F.lit(end)))
+    delivered = F.col("status") == F.lit("Delivered")
+    return inside.groupBy(*by).agg(
+        F.count_if(F.coalesce(delivered, F.lit(False))).alias("delivered"),
+        F.count_if(F.coalesce(delivered & F.col("is_on_time"), F.lit(False))).alias("on_time"),
+    ).withColumn("rolling_otd_pct", div0(F.col("on_time"), F.col("delivered")))
+
+
 def _month_spine(monthly: DataFrame, by: Sequence[str]) -> DataFrame:
     """Every month from the first to the last month present, per group."""
     bounds = monthly.groupBy(*by).agg(F.min("month").alias("_lo"), F.max("month").alias("_hi"))

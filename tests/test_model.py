@@ -93,3 +93,21 @@ def test_dashboard_datasets_follow_slicers(spark, sf0001):
     assert sliced["operations_kpis"].first()["total_shipments"] == expected.count()
     exc = clean["exceptions_clean"].join(expected.select("shipment_id"), "shipment_id", "left_semi").count()
     assert sliced["exception_kpis"].first()["total_exceptions"] == exc
+
+
+def test_rolling_window_anchors():
+    from cargoflow.plans.model import rolling_window
+
+    assert rolling_window(D(2024, 4, 30)) == (D(2024, 2, 1), D(2024, 4, 30))
+    assert rolling_window(D(2024, 4, 15)) == (D(2024, 1, 16), D(2024, 4, 15))
+    assert rolling_window(D(2024, 5, 31)) == (D(2024, 3, 1), D(2024, 5, 31))
+    assert rolling_window(D(2024, 5, 30)) == (D(2024, 2, 29) + dt.timedelta(days=1), D(2024, 5, 30))
+    assert rolling_window(D(2025, 2, 10)) == (D(2024, 11, 11), D(2025, 2, 10))
+
+
+def test_rolling_otd_at_month_end_excludes_the_day_before_the_window(spark):
+    from cargoflow.plans.model import rolling_otd_at
+
+    rows = [_row(1, D(2024, 1, 31), on_time=False), _row(2, D(2024, 2, 1)), _row(3, D(2024, 4, 30))]
+    got = rolling_otd_at(_model(spark, rows), D(2024, 4, 30)).first()
+    assert (got["delivered"], got["on_time"], got["rolling_otd_pct"]) == (2, 2, 100.0)
