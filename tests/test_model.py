@@ -1,4 +1,4 @@
-"""Time measures and slicers of the dashboard model on rows built here."""
+"""Time measures and slicers of the dashboard model on rows built here (made up for the tests)."""
 
 import datetime as dt
 from decimal import Decimal

@@ -1,4 +1,4 @@
-"""Distributed operators against brute-force versions on small, deliberately skewed rows."""
+"""Distributed operators against brute-force versions on small, deliberately skewed rows made up for the tests."""
 
 import datetime as dt
 import random
