@@ -53,7 +53,11 @@ def load_table(df: DataFrame, table: str, path: str) -> None:
     )
     kept = loaded(typed, table)
     if table == "shipments":
+        # Range-partition on (month, id) first: each task then writes a
+        # contiguous slice, so files number about tasks + months instead of
+        # tasks x months, and a busy month still spreads over many tasks.
         kept = kept.withColumn("shipment_month", month_label(F.col("shipment_date")))
+        kept = kept.repartitionByRange("shipment_month", "shipment_id")
         kept.write.mode("overwrite").partitionBy("shipment_month").parquet(path)
     else:
         kept.write.mode("overwrite").parquet(path)
