@@ -73,12 +73,13 @@ def warehouse_health(warehouses: DataFrame, inventory: DataFrame, shipments: Dat
                      as_of: dt.date = AS_OF, fan_out: bool = True) -> DataFrame:
     """Per warehouse: utilisation, stock age, units, distinct SKUs, shipments of the last 30 days.
 
-    The long-standing view joined inventory and recent shipments to the same
-    warehouse, which multiplies total units by the number of recent
-    shipments. ``fan_out=True`` (the default) keeps that figure for
-    continuity, computed as units * max(1, recent) from separate aggregates
-    instead of an exploding join; ``fan_out=False`` gives the true units.
-    "Last 30 days" includes day -30 and has no upper bound.
+    By default (``fan_out=True``) total_sku_units is the hub's units times
+    max(1, shipments of the last 30 days): the figure the health report
+    publishes, equal to joining stock lines and recent shipments on the
+    warehouse before summing. It is computed from two separate aggregates,
+    so no stock-line-by-shipment rows are ever produced. ``fan_out=False``
+    gives the plain units. "Last 30 days" includes day -30 and has no upper
+    bound.
     """
     stock = inventory.groupBy("warehouse_id").agg(
         F.sum("days_in_stock").alias("_days"),
