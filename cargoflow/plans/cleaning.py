@@ -3,8 +3,8 @@
 Each cleaner keeps the first row per key in table order, then applies the
 filters, clamps and derived columns the dashboards rely on. Flags compare
 to false when a value is missing, and clamps keep NULLs. Derived ratios are
-rounded as the cleaned files are: scale the double, round
-half to even on the double, unscale.
+doubles rounded to 2 decimals by scaling by 100, rounding half to even and
+scaling back.
 """
 
 from __future__ import annotations
