@@ -58,3 +58,32 @@ def test_regression_is_null_when_not_unique(spark):
     r = delay_factor_regression(df).collect()[0]
     assert r["coef_distance"] is None and r["coef_weight"] is None and r["intercept"] is None and r["rows"] == 3
     assert math.isclose(r["r_squared"], 1.0)
+
+
+def test_output_schemas_of_jobs_without_expected_sql(spark, sf0001):
+    expected = {
+        "approx_transit_percentiles":
+            "struct<carrier_id:string,delivered:bigint,p50_transit_days:int,p90_transit_days:int>",
+        "approx_distinct_skus_by_warehouse":
+            "struct<warehouse_id:string,stock_lines:bigint,approx_distinct_skus:bigint>",
+        "delay_factor_regression":
+            "struct<intercept:double,coef_distance:double,coef_weight:double,r_squared:double,rows:bigint>",
+        "stratified_exception_sample": "struct<shipment_id:string,stratum:string>",
+    }
+    for name, schema in expected.items():
+        assert getattr(q, name)(spark, sf0001).schema.simpleString() == schema, name
+
+
+def test_stratified_sample_sizes_on_the_tables(spark, sf001):
+    sample = q.stratified_exception_sample(spark, sf001)
+    loaded = q.loaded_tables(spark, sf001)["shipments"]
+    troubled = loaded.where(F.col("status").isin("Delayed", "Lost", "RTO")).count()
+    delivered = loaded.where(F.col("status") == "Delivered").count()
+    from decimal import ROUND_HALF_EVEN, Decimal
+
+    def size(n, f):
+        return int((Decimal(n) * Decimal(f)).quantize(Decimal(1), rounding=ROUND_HALF_EVEN))
+
+    got = {r["stratum"]: r["count"] for r in sample.groupBy("stratum").count().collect()}
+    assert got == {"troubled": size(troubled, "0.13"), "delivered": size(delivered, "0.024")}
+    assert sample.select("shipment_id").distinct().count() == sample.count()
