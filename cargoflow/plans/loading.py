@@ -153,14 +153,15 @@ def number_exceptions(exceptions: DataFrame) -> DataFrame:
     Order: reported_date (NULL last), shipment_id (binary order, NULL last),
     exception_id. Repeated rows share an exception_id and count once.
     """
-    distinct = drop_order(exceptions).dropDuplicates(["exception_id"])
+    # Copies of an incident are identical, so distinct over the ordering
+    # columns keeps one row per exception_id (a hash aggregate).
+    distinct = drop_order(exceptions).select("reported_date", "shipment_id", "exception_id").distinct()
     order = [
         F.col("reported_date").asc_nulls_last(),
         F.col("shipment_id").asc_nulls_last(),
         F.col("exception_id").asc(),
     ]
-    numbered = global_index(distinct.select("reported_date", "shipment_id", "exception_id"), order,
-                            name="exception_seq")
+    numbered = global_index(distinct, order, name="exception_seq")
     return numbered.select("exception_seq", "exception_id")
 
 
