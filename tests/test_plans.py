@@ -11,6 +11,7 @@ BATCH_JOBS = [
     "carrier_dashboard", "otd_by_city_carrier", "route_cost", "damage_rate", "event_status_mismatch",
     "rolling_otd_three_months", "shipments_mom_growth", "measure_evaluation", "constraint_violations",
     "orphan_references", "approx_transit_percentiles", "delay_correlation", "delay_factor_regression",
+    "cod_reconciliation", "journey_times", "late_scans", "exception_analysis", "warehouse_kpis",
 ]
 
 
@@ -35,3 +36,11 @@ def test_scan_reads_only_needed_columns_and_pushes_null_filters(spark, sf0001):
 def test_dedup_aggregates_partially_before_the_shuffle(spark, sf0001):
     plan = _plan(q.clean_shipments(spark, sf0001))
     assert "partial_min" in plan and "LeftSemi" in plan
+
+
+def test_scan_reports_never_read_the_notes_text(spark, sf0001):
+    for name in ("late_scans", "event_status_mismatch", "journey_times"):
+        plan = _plan(getattr(q, name)(spark, sf0001))
+        scans = [line for line in plan.splitlines() if "FileScan parquet" in line and "shipment_events" in line]
+        assert scans and all("notes" not in line for line in scans), name
+
