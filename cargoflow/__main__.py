@@ -1,6 +1,6 @@
 """Run one job from the command line.
 
-    python -m cargoflow <job> <data_dir> [--output PATH] [--format parquet|csv] [--show N]
+    python -m cargoflow <job> <data_dir> [--output PATH] [--format parquet|csv] [--show N] [--run-id ID]
 
 Without ``--output`` the first rows are printed. ``python -m cargoflow --list``
 lists the jobs.
@@ -32,6 +32,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--format", default="parquet", choices=["parquet", "csv"])
     parser.add_argument("--show", type=int, default=20)
     parser.add_argument("--list", action="store_true")
+    parser.add_argument("--run-id", help="keep this run's stored state apart from earlier runs over the same input")
     args = parser.parse_args(argv)
     jobs = available_jobs()
     if args.list or not args.job:
@@ -44,6 +45,10 @@ def main(argv: list[str] | None = None) -> int:
     from cargoflow.sources.tables import write_csv
 
     spark = SparkSession.builder.appName(f"cargoflow-{args.job}").getOrCreate()
+    if args.run_id:
+        from cargoflow.sources.storage import RUN_TAG_CONF
+
+        spark.conf.set(RUN_TAG_CONF, args.run_id)
     result = jobs[args.job](spark, args.data_dir)
     if args.output and args.format == "csv":
         write_csv(result, args.output)
