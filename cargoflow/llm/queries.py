@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cargoflow.llm import bpe, url_filters
+from cargoflow.llm import bpe, credentials, licenses, spans, toxicity, url_filters
 
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -34,3 +34,33 @@ def token_digests(spark: SparkSession, data_dir: str, vocabulary: str | None = N
         F.sha2("token_ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document with a model trained outside the held-out quarter."""
+    documents = read(spark, data_dir, "documents").select("doc_id", "text")
+    model = toxicity.fit_from_labels(documents, read(spark, data_dir, "labels"))
+    return toxicity.score_toxicity(documents, model, keep_text=False).select(
+        "doc_id", toxicity.is_held_out().alias("held_out"), "score",
+        (F.col("score") >= toxicity.THRESHOLD).cast("int").alias("predicted"),
+    )
+
+
+def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The license notices of every document."""
+    found = licenses.find_licenses(read(spark, data_dir, "documents").select("doc_id", "text"), keep_text=False)
+    return found.select("doc_id", F.size("licenses").cast("long").alias("n_licenses"),
+                        F.array_join(F.array_sort(F.array_distinct("licenses.license")), ",").alias("license_ids"),
+                        "licenses")
+
+
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The secrets of every document; sources are taken as owners."""
+    found = credentials.find_secrets(read(spark, data_dir, "documents").select("doc_id", "source", "text"), owner="source")
+    all_spans = F.col("secrets")
+    return found.select(
+        "doc_id", *(spans.count_of(all_spans, k).alias(f"n_{k}") for k in credentials.KNOWN),
+        F.sha2(spans.listed(spans.of_kinds(all_spans, *credentials.KNOWN)), 256).alias("base_sha256"),
+        spans.listed(all_spans).alias("spans"),
+        F.size(F.filter(all_spans, lambda s: ~s.example)).cast("long").alias("n_live"),
+    )
