@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cargoflow.llm import bpe, credentials, licenses, spans, toxicity, url_filters
+from cargoflow.llm import bpe, credentials, decontamination, licenses, pii, spans, toxicity, url_filters
 
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -64,3 +64,25 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         spans.listed(all_spans).alias("spans"),
         F.size(F.filter(all_spans, lambda s: ~s.example)).cast("long").alias("n_live"),
     )
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The personal data of every document."""
+    documents = read(spark, data_dir, "documents").select("doc_id", "text")
+    found = pii.find_personal_data(documents, pii.train(documents), keep_text=False)
+    all_spans = F.col("personal_data")
+    return found.select(
+        "doc_id", *(spans.count_of(all_spans, k).alias(f"n_{k}") for k in pii.KINDS),
+        F.sha2(spans.listed(spans.of_kinds(all_spans, *pii.KINDS)), 256).alias("base_sha256"),
+        spans.listed(all_spans).alias("spans"),
+    )
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of every document comes from benchmark items, and from which."""
+    found = decontamination.find_benchmark_text(read(spark, data_dir, "documents"), read(spark, data_dir, "benchmark"))
+    items = F.array_sort(F.transform("item_ids", lambda i: i.cast("string")))
+    return found.select(
+        "doc_id", "n_words", "n_hit", F.size("item_ids").cast("long").alias("n_items"),
+        F.sha2(F.array_join(items, ","), 256).alias("items_sha256"), decontamination.is_contaminated().alias("contaminated"),
+    )
