@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cargoflow.llm import bpe, credentials, decontamination, licenses, pii, spans, toxicity, url_filters
+from cargoflow.llm import bpe, credentials, decontamination, jaccard_join, licenses, pii, spans, toxicity, url_filters
 
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -86,3 +86,9 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", "n_words", "n_hit", F.size("item_ids").cast("long").alias("n_items"),
         F.sha2(F.array_join(items, ","), 256).alias("items_sha256"), decontamination.is_contaminated().alias("contaminated"),
     )
+
+
+def near_equal_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents whose sets of three-word shingles are at least 90 percent alike."""
+    documents = read(spark, data_dir, "documents").select("doc_id", "text")
+    return jaccard_join.link_texts(documents, size=3, percent=90).select("doc_id", "n_shingles", "component_id", "n_links")
