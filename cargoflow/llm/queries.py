@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cargoflow.llm import bpe, credentials, decontamination, jaccard_join, licenses, pii, spans, toxicity, url_filters
+from cargoflow.llm import bpe, credentials, decontamination, jaccard_join, licenses, nearest, pii, spans, toxicity, url_filters
 
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -92,3 +92,8 @@ def near_equal_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents whose sets of three-word shingles are at least 90 percent alike."""
     documents = read(spark, data_dir, "documents").select("doc_id", "text")
     return jaccard_join.link_texts(documents, size=3, percent=90).select("doc_id", "n_shingles", "component_id", "n_links")
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every fiftieth vector the five others with the highest inner products."""
+    return nearest.top_inner_products(read(spark, data_dir, "embeddings"), F.col("vec_id") % 50 == 0)
