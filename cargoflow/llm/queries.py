@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cargoflow.llm import bpe, credentials, decontamination, jaccard_join, licenses, nearest, pii, spans, toxicity, url_filters
+from cargoflow.llm import bpe, credentials, decontamination, jaccard_join, licenses, nearest, pii, repeats, spans, toxicity, url_filters
 
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -97,3 +97,10 @@ def near_equal_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every fiftieth vector the five others with the highest inner products."""
     return nearest.top_inner_products(read(spark, data_dir, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What remains of every document without passages of 400 bytes that occur elsewhere too."""
+    found = repeats.find_repeats(read(spark, data_dir, "documents").select("doc_id", "text"))
+    removed = F.aggregate("removed", F.lit(0).cast("long"), lambda n, s: n + s.end - s.start)
+    return found.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"), "kept_sha256")
