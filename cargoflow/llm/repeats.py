@@ -29,7 +29,7 @@ LENGTH = 400
 #: Places among which an anchor is chosen; a power of two.
 REACH = 256
 #: Different pieces of one anchor that a single shard takes, and bytes whose suffixes are sorted at a time.
-SHARD_PIECES, SHARD_BYTES = 64, 4 << 20
+SHARD_PIECES, SHARD_BYTES = 64, 1 << 20
 #: Ranges of string hashes in which shards are merged.
 MERGE_RANGES = 64
 
