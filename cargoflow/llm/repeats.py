@@ -257,8 +257,9 @@ def find_repeats(df: DataFrame, key: str = "doc_id", text: str = "text", length:
                     ["anchor", "content_id", "text_id", "start", "stop"])
 
     pieces = texts.select("text_id", "_text").mapInArrow(scan, f"anchor long, content_id long, {_SPAN}").checkpoint()
+    # Stored before the joins, so that a very common anchor's rows can be split there.
     anchors = pieces.groupBy("anchor").agg(
-        F.count("*").alias("n"), F.min("content_id").alias("low"), F.max("content_id").alias("high")).where("n > 1")
+        F.count("*").alias("n"), F.min("content_id").alias("low"), F.max("content_id").alias("high")).where("n > 1").checkpoint()
     repeated = pieces.join(anchors.select("anchor", (F.col("low") == F.col("high")).alias("all_equal")), "anchor").checkpoint()
 
     # Pieces that agree as a whole: each is repeated if it has more than one place.
@@ -270,7 +271,7 @@ def find_repeats(df: DataFrame, key: str = "doc_id", text: str = "text", length:
 
     # The texts in question, once each, for the suffix arrays and for cutting.
     stored = texts.select("text_id", "_text").join(repeated.select("text_id").distinct(), "text_id", "left_semi").dropDuplicates(["text_id"]).checkpoint()
-    shards = kinds.groupBy("anchor").agg(F.ceil(F.count("*") / SHARD_PIECES).cast("int").alias("shards"))
+    shards = kinds.groupBy("anchor").agg(F.ceil(F.count("*") / SHARD_PIECES).cast("int").alias("shards")).checkpoint()
     contents = (
         kinds.join(shards, "anchor").select("anchor", "shards", F.pmod("content_id", "shards").cast("int").alias("shard"), "place.*")
         .join(stored, "text_id")
