@@ -44,7 +44,10 @@ def main(argv: list[str] | None = None) -> int:
 
     from cargoflow.sources.tables import write_csv
 
-    spark = SparkSession.builder.appName(f"cargoflow-{args.job}").getOrCreate()
+    spark = (
+        SparkSession.builder.appName(f"cargoflow-{args.job}")
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true").getOrCreate()
+    )
     if args.run_id:
         from cargoflow.sources.storage import RUN_TAG_CONF
 

@@ -1,20 +1,16 @@
 """Keep the first (or last) row per key in a given order.
 
-The position of the first row of each key is found with a narrow aggregate
-(key and order columns only, combined map-side, so a key that holds a third
-of all rows leaves each map task as one row). The rows are then kept with
-a null-safe semi-join on (key, position). Because the row itself never goes
-through the aggregate, Catalyst still prunes the scan to the columns the
-caller uses. The join key includes the unique position, so the rows of a
-hot key hash to many partitions instead of one.
+Rows are numbered per key and the first one is kept. Spark applies that limit
+within each map task before the shuffle, so a key that holds a third of all
+rows leaves each task as one row. One scan and one shuffle of the columns that
+the caller uses are enough.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cargoflow.sources.tables import ORDER_COLUMNS, drop_order, source_order
@@ -22,13 +18,8 @@ from cargoflow.sources.tables import ORDER_COLUMNS, drop_order, source_order
 
 def _pick(df: DataFrame, keys: Sequence[str], order: Column | None, last: bool, keep_order: bool) -> DataFrame:
     order = source_order() if order is None else order
-    extreme = F.max if last else F.min
-    marks = df.groupBy(*[F.col(k).alias(f"_mark_{k}") for k in keys]).agg(extreme(order).alias("_mark_pos"))
-    cond = reduce(
-        lambda a, b: a & b,
-        [F.col(k).eqNullSafe(F.col(f"_mark_{k}")) for k in keys] + [order == F.col("_mark_pos")],
-    )
-    out = df.join(marks, cond, "left_semi")
+    rows = Window.partitionBy(*keys).orderBy(order.desc() if last else order.asc())
+    out = df.withColumn("_place", F.row_number().over(rows)).where(F.col("_place") == 1).drop("_place")
     return out if keep_order else drop_order(out)
 
 

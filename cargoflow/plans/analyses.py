@@ -11,7 +11,7 @@ one row per group rather than one per shipment.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cargoflow.functions.dates import days_between, month_start
@@ -100,7 +100,7 @@ def warehouse_utilisation(warehouses: DataFrame, inventory: DataFrame) -> DataFr
         warehouses.join(stock_age, "warehouse_id", "left")
         .select(
             "warehouse_id", "warehouse_name", "city", "total_capacity", "current_stock",
-            round_half_away(F.col("current_stock") * 100, F.col("total_capacity"), 2).alias("utilisation_pct"),
+            round_half_away(F.col("current_stock").cast("long") * 100, F.col("total_capacity"), 2).alias("utilisation_pct"),
             band_from_ratio(F.col("current_stock"), F.col("total_capacity")).alias("utilisation_band"),
             F.try_divide(F.col("_days").cast("double"), F.col("_days_n").cast("double")).alias("avg_days_in_stock"),
         )
@@ -131,14 +131,18 @@ def city_performance(shipments: DataFrame) -> DataFrame:
     )
 
 
+def mean_of_scaled(total: Column, count: Column, scale: int) -> Column:
+    """Mean to 2 decimals of ``count`` values whose sum, times 10 to the ``scale``, is ``total``."""
+    return round_half_away(total, count.cast("decimal(20,0)") * F.lit(10**scale), 2)
+
+
 def vehicle_type_cost(shipments: DataFrame, vehicles: DataFrame) -> DataFrame:
     """Per vehicle type of matched vehicles: means of weight, cost, distance and of cost per kg.
 
     Cost per kg here is the mean of per-shipment ratios, skipping zero or
     missing weights (negative weights count). Shipments are summed per
-    vehicle before the join, so the join sees one row per vehicle; every
-    sum is an exact integer (cents, or the ratio scaled to 11 decimals), so
-    the final means are exact.
+    vehicle before the join, so the join sees one row per vehicle. Sums are
+    integers: cents, and each ratio cut to 11 decimals.
     """
     ratio_scale = 11
     per_kg = F.try_divide(F.col("shipping_cost"), F.col("weight_kg")).cast(f"decimal(38,{ratio_scale})")
@@ -162,7 +166,7 @@ def vehicle_type_cost(shipments: DataFrame, vehicles: DataFrame) -> DataFrame:
             F.col("_n").alias("shipments"),
             mean2("weight_kg").alias("avg_weight_kg"),
             mean2("shipping_cost").alias("avg_shipping_cost"),
-            round_half_away(F.col("_per_kg"), F.col("_per_kg_n") * F.lit(10**ratio_scale), 2).alias("cost_per_kg"),
+            mean_of_scaled(F.col("_per_kg"), F.col("_per_kg_n"), ratio_scale).alias("cost_per_kg"),
             mean2("distance_km").alias("avg_distance_km"),
         )
         .orderBy(F.col("cost_per_kg").asc_nulls_last(), F.col("vehicle_type").asc_nulls_last())

@@ -129,13 +129,12 @@ def constraint_violations(raw: dict[str, DataFrame]) -> DataFrame:
 def orphan_references(raw: dict[str, DataFrame]) -> DataFrame:
     """Child rows whose non-NULL reference matches no parent row exactly.
 
-    One output row per failing child row, repeats included. Anti-joins run
-    against the distinct parent keys; a hot child key is split by adaptive
-    skew-join handling rather than landing in one task.
+    One output row per failing child row, repeats included. The parents stay
+    undeduplicated, so that adaptive execution can split a hot child key.
     """
     parts = []
     for child, column, parent, parent_column in FOREIGN_KEYS:
-        parents = raw[parent].select(F.col(parent_column).alias("_ref")).where(F.col("_ref").isNotNull()).distinct()
+        parents = raw[parent].select(F.col(parent_column).alias("_ref")).where(F.col("_ref").isNotNull())
         rows = raw[child].where(F.col(column).isNotNull())
         orphans = rows.join(parents, rows[column] == parents["_ref"], "left_anti")
         parts.append(orphans.select(

@@ -59,8 +59,9 @@ def avg_cost_per_shipment() -> Column:
 
 
 def avg_cost_per_kg() -> Column:
-    """Total cost over total weight (a ratio of sums); 0 without weight."""
-    return F.coalesce(ratio(F.sum("shipping_cost"), F.sum("weight_kg")), F.lit(0.0))
+    """Total cost over total weight (a ratio of sums); 0 without weight, NULL without any cost."""
+    weight = F.coalesce(F.sum("weight_kg"), F.lit(0))
+    return F.when(weight == 0, F.lit(0.0)).otherwise(ratio(F.sum("shipping_cost"), weight))
 
 
 def total_exception_loss() -> Column:

@@ -7,9 +7,9 @@ always flows from dimension to fact. Each measure is aggregated at its own
 grain and the per-grain results are joined on the grouping columns, which
 never multiplies a fact row.
 
-Time measures compare calendar months: the previous month and the trailing
-three months are read from a dense month spine and may lie outside the date
-slicer, which only selects the months reported.
+Time measures compare calendar months. A date slicer selects the months
+reported and cuts their own figures; what they are compared with, the previous
+month and the trailing window's beginning, may lie before it.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from __future__ import annotations
 import calendar
 import datetime as dt
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -95,13 +95,25 @@ def sliced_shipments(model: StarModel, slicers: Slicers, dates: bool = True) ->
     return s
 
 
+#: Attributes of the shipment date that figures can be grouped by.
+CALENDAR = {
+    "year": F.year, "calendar_quarter": F.quarter, "iso_week": F.weekofyear,
+    "day_name": lambda day: F.date_format(day, "EEEE"),
+}
+#: Attributes of the dispatching warehouse, and the warehouse columns that hold them.
+WAREHOUSE = {"warehouse_name": "warehouse_name", "warehouse_city": "city", "warehouse_state": "state"}
+
+
 def _with_dimensions(s: DataFrame, model: StarModel, by: Sequence[str]) -> DataFrame:
     """Attach dimension attributes used for grouping (left joins, one row per shipment)."""
     if "carrier_type" in by or "carrier_name" in by:
         s = s.join(model.carriers.select("carrier_id", "carrier_type", "carrier_name"), "carrier_id", "left")
     if "vehicle_type" in by:
         s = s.join(model.vehicles.select("vehicle_id", "vehicle_type"), "vehicle_id", "left")
-    return s
+    if any(c in WAREHOUSE for c in by):
+        hubs = model.warehouses.select("warehouse_id", *(F.col(c).alias(name) for name, c in WAREHOUSE.items() if name in by))
+        s = s.join(hubs, "warehouse_id", "left")
+    return s.withColumns({c: part(F.col("shipment_date")) for c, part in CALENDAR.items() if c in by})
 
 
 def _null_safe_join(a: DataFrame, b: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -115,13 +127,19 @@ def mom_growth(model: StarModel, by: Sequence[str] = (), slicers: Slicers = Slic
     """Shipments per month, the previous calendar month's count and the % change (0 without one).
 
     Months run without gaps from the first to the last month with shipments
-    (per group); empty months count 0.
+    (per group); empty months count 0. Of a month that the date slicer cuts, only
+    the days inside count, against the whole month before.
     """
     base = _with_dimensions(sliced_shipments(model, slicers, dates=False), model, by)
-    counts = base.groupBy(*by, "month").agg(F.count(F.lit(1)).alias("total_shipments"))
+    inside = F.lit(True)
+    if slicers.date_from is not None:
+        inside = inside & (F.col("shipment_date") >= F.lit(slicers.date_from))
+    if slicers.date_to is not None:
+        inside = inside & (F.col("shipment_date") <= F.lit(slicers.date_to))
+    counts = base.groupBy(*by, "month").agg(F.count_if(inside).alias("total_shipments"), F.count(F.lit(1)).alias("_whole"))
     spine = _month_spine(counts, by)
     cur = _null_safe_join(spine, counts, [*by, "month"])
-    prev = counts.select(*by, F.add_months("month", 1).alias("month"), F.col("total_shipments").alias("_prev"))
+    prev = counts.select(*by, F.add_months("month", 1).alias("month"), F.col("_whole").alias("_prev"))
     out = _null_safe_join(cur, prev, [*by, "month"]).select(
         *by, "month",
         F.coalesce(F.col("total_shipments"), F.lit(0)).cast("long").alias("total_shipments"),
@@ -139,10 +157,10 @@ def rolling_otd(model: StarModel, by: Sequence[str] = (), slicers: Slicers = Sli
     """On-time % of Delivered shipments over each month and the ``months - 1`` before it.
 
     Counts are pooled over the window, which may reach before the first
-    month. Each monthly total is sent to the months whose window holds it,
+    month and ends with the date slicer. Each monthly total is sent to the months whose window holds it,
     then summed: an equi-aggregation rather than a range join.
     """
-    base = _with_dimensions(sliced_shipments(model, slicers, dates=False), model, by)
+    base = _with_dimensions(sliced_shipments(model, replace(slicers, date_from=None)), model, by)
     delivered = F.col("status") == F.lit("Delivered")
     monthly = base.groupBy(*by, "month").agg(
         F.count_if(F.coalesce(delivered, F.lit(False))).alias("_d"),
@@ -220,8 +238,8 @@ def evaluate(model: StarModel, measures: Sequence[str], by: Sequence[str] = (),
     """Evaluate ``measures`` per ``by`` group under ``slicers``.
 
     ``by`` may name shipment columns, ``month`` (of shipment date),
-    ``carrier_type``, ``carrier_name`` or ``vehicle_type``. Warehouse
-    measures are not related to shipments and repeat on every group. Time
+    ``carrier_type``, ``carrier_name``, ``vehicle_type``, or an attribute in
+    ``CALENDAR`` or ``WAREHOUSE``. Warehouse measures are not related to shipments and repeat on every group. Time
     measures need ``month`` in ``by``.
     """
     by = list(by)

@@ -83,6 +83,11 @@ def dashboard_refresh_run(raw: dict[str, DataFrame], out_dir: str) -> DataFrame:
     clean_dir = f"{out_dir}/clean"
     if not storage.path_exists(spark, f"{clean_dir}/cleaning_report/_SUCCESS"):
         clean_all_tables(raw, clean_dir)
-    schemas = {n: df.schema for n, df in clean_tables(raw).items()}
-    clean = read_clean_tables(spark, clean_dir, schemas)
+    # The datasets read a typed copy, so the text is not parsed for each of them.
+    typed = {
+        n: (lambda df=df, path=f"{out_dir}/typed/{n}": df.write.mode("overwrite").parquet(path))
+        for n, df in clean_tables(raw).items() if not storage.path_exists(spark, f"{out_dir}/typed/{n}/_SUCCESS")
+    }
+    run_concurrently(typed)
+    clean = {n: spark.read.parquet(f"{out_dir}/typed/{n}") for n in CLEAN_TABLES}
     return _store_resumable(dashboards.build_datasets(clean), f"{out_dir}/datasets", "dataset")

@@ -59,13 +59,10 @@ def merge_into_state(batch: DataFrame, state_dir: str, key: str, batch_name: str
     previous = current_state(spark, state_dir)
     if previous is not None:
         old = previous.select(*columns).withColumns({
-            "_version": F.lit(version - 1), SOURCE_ORDER: F.lit(0).cast("long"),
+            "_version": F.lit(version - 1), SOURCE_ORDER: F.lit(None).cast(batch.schema[SOURCE_ORDER].dataType),
         })
         incoming = old.unionByName(incoming.select(*columns, "_version", *ORDER_COLUMNS))
-    # Versions are small integers and the source order fits in 63 bits, so
-    # (version, order) is packed into one decimal to keep a hash aggregate.
-    order = F.col("_version").cast("decimal(38,0)") * F.lit(str(1 << 63)).cast("decimal(38,0)") \
-        + F.col(SOURCE_ORDER).cast("decimal(38,0)")
+    order = F.struct("_version", SOURCE_ORDER)
     merged = drop_order(last_per_key(incoming, key, order=order)).drop("_version")
     merged.select(*columns).write.mode("overwrite").parquet(f"{state_dir}/versions/v={version:06d}")
     storage.write_marker(spark, f"{state_dir}/_commits/{version}", batch_name)

@@ -102,7 +102,7 @@ def warehouse_health(warehouses: DataFrame, inventory: DataFrame, shipments: Dat
         warehouses.join(stock, "warehouse_id", "left").join(recent, "warehouse_id", "left")
         .select(
             "warehouse_id", "warehouse_name", "city", "state", "total_capacity", "current_stock",
-            round_half_away(F.col("current_stock") * 100, F.col("total_capacity"), 2).alias("utilisation_pct"),
+            round_half_away(F.col("current_stock").cast("long") * 100, F.col("total_capacity"), 2).alias("utilisation_pct"),
             F.coalesce(F.try_divide(F.col("_days").cast("double"), F.col("_days_n").cast("double")),
                        F.lit(0.0)).alias("avg_days_in_stock"),
             units.alias("total_sku_units"),

@@ -167,24 +167,34 @@ def shipment_current_state(spark: SparkSession, data_dir: str) -> DataFrame:
     from cargoflow.plans.upsert import merge_into_state
 
     batch = read_table(spark, data_dir, "shipments").where(F.col("shipment_id").isNotNull())
-    state_dir = storage.job_folder(spark, "shipment_current_state", data_dir)
-    return merge_into_state(batch, state_dir, key="shipment_id", batch_name="full-export")
+    state_dir = storage.job_folder(spark, "shipment_current_state", data_dir, keeps_state=True)
+    return merge_into_state(batch, state_dir, key="shipment_id",
+                            batch_name=storage.input_version(spark, data_dir, "shipments"))
 
 
 # Jobs.
 
 def analysis_suite_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the raw tables once (as load_raw_tables stores them), then run the ten analyses."""
-    out = storage.job_folder(spark, "analysis_suite_run", data_dir)
+    out = storage.job_folder(spark, "analysis_suite_run", data_dir, storage.input_version(spark, data_dir, *KEYS))
     tables = loading.ensure_loaded(raw_tables(spark, data_dir), f"{out}/loaded")
     return runs.analysis_suite_run(tables, f"{out}/results")
 
 
 def dashboard_refresh_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    out = storage.job_folder(spark, "dashboard_refresh_run", data_dir)
+    out = storage.job_folder(spark, "dashboard_refresh_run", data_dir, storage.input_version(spark, data_dir, *KEYS))
     return runs.dashboard_refresh_run(raw_tables(spark, data_dir), out)
 
 
+def kpis_by_weekday_and_hub_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delivery, revenue and loss figures by calendar attributes and by the state of the dispatching warehouse."""
+    star = model.star_model(cleaning.clean_tables(raw_tables(spark, data_dir)))
+    measures = ("total_shipments", "delivered_shipments", "otd_pct", "rto_rate_pct", "avg_transit_days",
+                "total_revenue", "total_exception_loss")
+    by = ("year", "calendar_quarter", "day_name", "warehouse_state")
+    return model.evaluate(star, measures, by).withColumnRenamed("calendar_quarter", "quarter")
+
+
 # Dashboard datasets over cleaned tables.
 
 def operations_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -362,7 +372,7 @@ def stratified_exception_sample(spark: SparkSession, data_dir: str) -> DataFrame
 
 def synth_warehouses(spark: SparkSession, data_dir: str) -> DataFrame:
     w = _clean(spark, data_dir, "warehouses").where(F.col("city").isNotNull())
-    return synth.gen_warehouses(spark, w.select("city", F.coalesce("state", F.lit("")).alias("state")), w.count())
+    return synth.gen_warehouses(spark, w.select("city", "state"), w.count())
 
 
 def synth_carriers(spark: SparkSession, data_dir: str) -> DataFrame:

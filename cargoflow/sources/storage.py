@@ -10,9 +10,11 @@ from __future__ import annotations
 
 import hashlib
 import tempfile
+from functools import reduce
 from pathlib import Path
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 # Optional runtime tag that separates the stored state of independent runs
@@ -28,7 +30,7 @@ def checkpoint_root(spark: SparkSession) -> str:
     a fresh folder for its lifetime only when it runs in local mode.
     """
     sc = spark.sparkContext
-    root = spark.conf.get(CHECKPOINT_CONF, None)
+    root = spark.conf.get(CHECKPOINT_CONF, None) or sc.getCheckpointDir()
     if not root:
         if not sc.master.startswith("local"):
             raise RuntimeError(f"{CHECKPOINT_CONF} must name a shared folder when running on a cluster")
@@ -57,10 +59,23 @@ def code_fingerprint() -> str:
 _FINGERPRINT: str | None = None
 
 
-def job_folder(spark: SparkSession, job: str, *inputs: str) -> str:
-    """A stable folder for one job over one input and code version, so reruns resume in place."""
+def input_version(spark: SparkSession, data_dir: str, *tables: str) -> str:
+    """A digest of the paths, sizes and times of the tables' files: it changes when data are added or replaced."""
+    files = reduce(DataFrame.union, (
+        spark.read.format("binaryFile").option("recursiveFileLookup", True).load(f"{data_dir.rstrip('/')}/{t}.parquet")
+        .select("path", "length", "modificationTime") for t in tables))
+    return str(files.agg(F.count("*"), F.sum(F.xxhash64(*files.columns).cast("decimal(38,0)"))).first()[:])
+
+
+def job_folder(spark: SparkSession, job: str, *inputs: str, keeps_state: bool = False) -> str:
+    """A stable folder for one job over one input, so reruns resume in place.
+
+    Results are kept apart per version of the code that makes them. State
+    (``keeps_state``) outlives changes of the code.
+    """
     tag = spark.conf.get(RUN_TAG_CONF, "")
-    digest = hashlib.sha1("\x00".join([*inputs, tag, code_fingerprint()]).encode()).hexdigest()[:16]
+    version = "" if keeps_state else code_fingerprint()
+    digest = hashlib.sha1("\x00".join([*inputs, tag, version]).encode()).hexdigest()[:16]
     return f"{checkpoint_root(spark)}/cargoflow/{job}/{digest}"
 
 

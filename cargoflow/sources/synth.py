@@ -73,24 +73,15 @@ def _indexed(df: DataFrame, key: str) -> tuple[DataFrame, int]:
     return numbered.select(key, (F.col("_ix") - 1).alias("_ix")), int(n)
 
 
-MAX_CITIES = 100_000
-
-
-def _city_array(cities: DataFrame) -> Column:
-    """The distinct cities as a sorted literal array (checked to stay small)."""
-    names = sorted(r[0] for r in cities.select("city").where(F.col("city").isNotNull()).distinct()
-                   .limit(MAX_CITIES + 1).collect())
-    if len(names) > MAX_CITIES:
-        raise ValueError(f"more than {MAX_CITIES} distinct cities")
-    return F.array(*[F.lit(c) for c in names])
-
-
 def gen_warehouses(spark: SparkSession, cities: DataFrame, n: int, seed: int = 42) -> DataFrame:
-    """``n`` hubs: one per city of ``cities`` (columns city, state) first, then cycling through them."""
+    """``n`` hubs: one per city of ``cities`` (columns city, state) first, then cycling through them.
+
+    A city takes the smallest of its states, NULL if it has none.
+    """
     from cargoflow.operators.ranking import global_index
 
-    pairs = cities.select("city", "state").distinct()
-    c = global_index(pairs, [F.col("city"), F.col("state")], name="_ci", total="_n")
+    pairs = cities.groupBy("city").agg(F.min("state").alias("state"))
+    c = global_index(pairs, [F.col("city")], name="_ci", total="_n")
     n_cities = int(c.agg(F.max("_n")).first()[0] or 0)
     c = c.select("city", "state", (F.col("_ci") - 1).alias("_ci"))
     rid = F.col("id")
@@ -111,7 +102,7 @@ def gen_warehouses(spark: SparkSession, cities: DataFrame, n: int, seed: int = 4
 
 def gen_carriers(spark: SparkSession, cities: DataFrame, n: int, seed: int = 42) -> DataFrame:
     """``n`` carriers with random subsets of vehicle types (2-4) and covered cities (4-8)."""
-    city_list = _city_array(cities)
+    city, n_city = _indexed(cities, "city")
     rid = F.col("id")
     types = F.array(*[F.lit(t) for t in VEHICLE_CAPACITIES])
 
@@ -124,12 +115,22 @@ def gen_carriers(spark: SparkSession, cities: DataFrame, n: int, seed: int = 42)
         k = F.least(_int_between(seed, rid, name + "_k", lo, hi), F.size(arr))
         return F.array_join(F.slice(shuffled, 1, k), ", ")
 
-    return spark.range(1, n + 1).select(
+    # Numbers of the covered cities: all of a few in random order, or distinct draws from many.
+    few = n_city <= 64
+    draws = F.transform(F.sequence(F.lit(0), F.lit((n_city if few else 64) - 1)), lambda i: F.struct(
+        _u(seed, F.xxhash64(rid, i), "zone").alias("u"), (i if few else F.floor(_u(seed, F.xxhash64(rid, i), "city") * n_city)).cast("long").alias("ix")))
+    chosen = F.slice(F.array_distinct(F.transform(F.array_sort(draws), lambda d: d.ix)), 1, _int_between(seed, rid, "zones_k", 4, 8))
+    zones = (
+        spark.range(1, n + 1).select("id", F.posexplode(chosen).alias("_at", "_ix")).join(city, "_ix")
+        .groupBy("id").agg(F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("_at", "city"))), lambda z: z.city), ", ").alias("_zones"))
+        if n_city else spark.range(0).select("id", F.lit("").alias("_zones"))
+    )
+    return spark.range(1, n + 1).join(zones, "id", "left").select(
         F.format_string("CAR%03d", rid).alias("carrier_id"),
         F.format_string("Carrier %d", rid).alias("carrier_name"),
         _choice(seed, rid, "type", CARRIER_TYPES).alias("carrier_type"),
         subset(types, "vehicle_types", 2, 4).alias("vehicle_types"),
-        subset(city_list, "zones", 4, 8).alias("coverage_zones"),
+        F.coalesce("_zones", F.lit("")).alias("coverage_zones"),
         F.round(_uniform(seed, rid, "rating", 3.5, 4.9), 1).cast("decimal(3,1)").alias("rating"),
         F.lit(True).alias("is_active"),
     )
@@ -138,19 +139,20 @@ def gen_carriers(spark: SparkSession, cities: DataFrame, n: int, seed: int = 42)
 def gen_vehicles(spark: SparkSession, carriers: DataFrame, cities: DataFrame, n: int, seed: int = 42) -> DataFrame:
     """``n`` vehicles, each owned by an existing carrier, capacity by type, 85% available."""
     car, n_car = _indexed(carriers, "carrier_id")
-    city_arr = _city_array(cities)
+    city, n_city = _indexed(cities, "city")
     rid = F.col("id")
     vtype = _choice(seed, rid, "vehicle_type", list(VEHICLE_CAPACITIES))
     cap_map = F.create_map(*[x for k, v in VEHICLE_CAPACITIES.items() for x in (F.lit(k), F.lit(v))])
     base = spark.range(1, n + 1).withColumn("_ix", F.floor(_u(seed, rid, "carrier") * F.lit(n_car)).cast("long"))
-    return base.join(car, "_ix").withColumn("_cities", city_arr).select(
+    base = base.withColumn("_city", F.floor(_u(seed, rid, "city") * F.lit(n_city)).cast("long"))
+    return base.join(car, "_ix").join(city.withColumnRenamed("_ix", "_city"), "_city", "left").select(
         F.format_string("VEH%07d", rid).alias("vehicle_id"),
         "carrier_id",
         vtype.alias("vehicle_type"),
         F.round(F.element_at(cap_map, vtype) * _uniform(seed, rid, "capacity", 0.8, 1.2), 2)
         .cast("decimal(8,2)").alias("capacity_kg"),
         _choice(seed, rid, "fuel", FUEL_TYPES).alias("fuel_type"),
-        F.element_at(F.col("_cities"), (F.floor(_u(seed, rid, "city") * F.size("_cities")) + 1).cast("int")).alias("city"),
+        "city",
         (_u(seed, rid, "available") < F.lit(0.85)).alias("is_available"),
     )
 
@@ -161,25 +163,26 @@ def gen_shipments(spark: SparkSession, warehouses: DataFrame, carriers: DataFram
     wh, n_wh = _indexed(warehouses, "warehouse_id")
     car, n_car = _indexed(carriers, "carrier_id")
     veh, n_veh = _indexed(vehicles, "vehicle_id")
-    cities = _city_array(warehouses)
+    city, n_city = _indexed(warehouses, "city")
     rid = F.col("id")
     start = as_of - dt.timedelta(days=730)
     base = spark.range(1, n + 1, numPartitions=partitions).select(
-        "id", cities.alias("_cities"),
+        "id",
+        F.floor(_u(seed, rid, "origin") * F.lit(n_city)).cast("long").alias("_o"),
         F.floor(_u(seed, rid, "wh") * F.lit(n_wh)).cast("long").alias("_w"),
         F.floor(_u(seed, rid, "car") * F.lit(n_car)).cast("long").alias("_c"),
         F.floor(_u(seed, rid, "veh") * F.lit(n_veh)).cast("long").alias("_v"),
     )
+    # The destination is another city than the origin, if there is one.
+    away = F.floor(_u(seed, rid, "dest") * F.lit(n_city - 1)).cast("long") + 1 if n_city > 1 else F.lit(0)
+    base = base.withColumn("_d", F.pmod(F.col("_o") + away, F.lit(max(n_city, 1))))
     base = (
         base.join(wh.withColumnRenamed("_ix", "_w"), "_w")
         .join(car.withColumnRenamed("_ix", "_c"), "_c")
         .join(veh.withColumnRenamed("_ix", "_v"), "_v")
+        .join(city.select(F.col("city").alias("origin_city"), F.col("_ix").alias("_o")), "_o", "left")
+        .join(city.select(F.col("city").alias("destination_city"), F.col("_ix").alias("_d")), "_d", "left")
     )
-    n_cities = F.size("_cities")
-    o_ix = F.floor(_u(seed, rid, "origin") * n_cities).cast("int")
-    d_off = (F.floor(_u(seed, rid, "dest") * (n_cities - 1)) + 1).cast("int")
-    origin = F.element_at("_cities", o_ix + 1)
-    dest = F.when(n_cities > 1, F.element_at("_cities", F.pmod(o_ix + d_off, n_cities) + 1)).otherwise(origin)
     ship_date = F.date_add(F.lit(start), _int_between(seed, rid, "date", 0, 730))
     expected = F.date_add(ship_date, _int_between(seed, rid, "transit", 1, 7))
     status = _choice(seed, rid, "status", STATUSES, STATUS_WEIGHTS)
@@ -195,7 +198,7 @@ def gen_shipments(spark: SparkSession, warehouses: DataFrame, carriers: DataFram
     return base.select(
         F.format_string("SHP%012d", rid).alias("shipment_id"),
         "warehouse_id", "carrier_id", "vehicle_id",
-        origin.alias("origin_city"), dest.alias("destination_city"),
+        "origin_city", "destination_city",
         F.lpad(_int_between(seed, rid, "pincode", 110001, 855999).cast("string"), 6, "0").alias("destination_pincode"),
         ship_date.alias("shipment_date"), expected.alias("expected_delivery"), actual.alias("actual_delivery"),
         status.alias("status"),

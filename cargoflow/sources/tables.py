@@ -8,7 +8,7 @@ means the same thing on one core or a thousand executors.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -16,7 +16,6 @@ from cargoflow.sources.schemas import SCHEMAS
 
 SOURCE_ORDER = "_src_seq"
 ORDER_COLUMNS = (SOURCE_ORDER,)
-_FILE_BITS = 40
 
 
 def table_path(data_dir: str, table: str) -> str:
@@ -26,27 +25,14 @@ def table_path(data_dir: str, table: str) -> str:
 def read_table(spark: SparkSession, data_dir: str, table: str, with_order: bool = True) -> DataFrame:
     """Read one table with its declared schema, optionally with its row order.
 
-    The order is one long: the file's rank among the table's files (by path)
-    in the high bits and the row's index within its file in the low bits.
-    A single long keeps every "first row" aggregate a hash aggregate.
+    The order is the path of the row's file and its index within that file, so
+    it comes with the scan itself, however many files there are.
     """
     df = spark.read.schema(SCHEMAS[table]).parquet(table_path(data_dir, table))
     if not with_order:
         return df
-    row = F.col("_metadata.row_index")
-    if len(df.inputFiles()) <= 1:
-        return df.select("*", row.alias(SOURCE_ORDER))
-    path = F.col("_metadata.file_path")
-    ranks = (
-        df.select(path.alias("_file")).distinct()
-        .withColumn("_file_rank", F.row_number().over(Window.orderBy("_file")).cast("long"))
-    )
-    return (
-        df.select("*", path.alias("_file"), row.alias("_row"))
-        .join(ranks, "_file")
-        .withColumn(SOURCE_ORDER, F.shiftleft(F.col("_file_rank"), _FILE_BITS) + F.col("_row"))
-        .drop("_file", "_file_rank", "_row")
-    )
+    order = F.struct(F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row"))
+    return df.select("*", order.alias(SOURCE_ORDER))
 
 
 def source_order() -> F.Column:

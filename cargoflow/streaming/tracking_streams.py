@@ -27,7 +27,7 @@ BATCH = "batch_id"
 
 
 def scan_stream(spark: SparkSession, data_dir: str, table: str = "shipment_events",
-                max_files_per_trigger: int | None = None) -> DataFrame:
+                max_files_per_trigger: int | None = 200) -> DataFrame:
     """Stream the scan files of ``table`` in arrival (file) order."""
     reader = spark.readStream.schema(SHIPMENT_EVENTS)
     if max_files_per_trigger:
@@ -38,27 +38,36 @@ def scan_stream(spark: SparkSession, data_dir: str, table: str = "shipment_event
     return reader.option("pathGlobFilter", f"{table}.parquet").parquet(data_dir)
 
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 def _run(writer, checkpoint: str, available_now: bool, interval: str = "1 minute",
          state_partitions: int | None = None) -> StreamingQuery:
     """Start the query; with ``available_now`` process what has arrived and wait for the end.
 
     Otherwise the query keeps running with a ``interval`` trigger and is
     returned for the caller to monitor or stop. ``state_partitions`` (by
-    default the cluster's parallelism) fixes the number of state-store
+    default the session's shuffle partitions) fixes the number of state-store
     partitions at the first start; a restart keeps the number recorded in
-    the checkpoint. The setting applies to the stream's own session copy only.
+    the checkpoint. State is kept in RocksDB unless the session names another
+    store. The settings apply to the stream's own session copy only.
     """
     spark = SparkSession.getActiveSession()
-    n = state_partitions or spark.sparkContext.defaultParallelism
-    key = "spark.sql.shuffle.partitions"
-    previous = spark.conf.get(key)
+    wanted = {}
+    if state_partitions:
+        wanted["spark.sql.shuffle.partitions"] = str(state_partitions)
+    if "HDFSBackedStateStoreProvider" in spark.conf.get(STATE_STORE):
+        wanted[STATE_STORE] = ROCKSDB
+    previous = {k: spark.conf.get(k) for k in wanted}
     writer = writer.option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
-    spark.conf.set(key, str(n))
+    for k, v in wanted.items():
+        spark.conf.set(k, v)
     try:
         query = writer.start()
     finally:
-        spark.conf.set(key, previous)
+        for k, v in previous.items():
+            spark.conf.set(k, v)
     if available_now:
         query.awaitTermination()
         if query.exception() is not None:
@@ -126,18 +135,18 @@ def read_update_log(spark: SparkSession, out_dir: str, keys: list[str]) -> DataF
 
 def run_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the dedup job over everything that has arrived; return the stored scans."""
-    root = storage.job_folder(spark, "dedup_tracking_events_stream", data_dir)
+    root = storage.job_folder(spark, "dedup_tracking_events_stream", data_dir, keeps_state=True)
     dedup_scans(scan_stream(spark, data_dir), f"{root}/table", f"{root}/checkpoint")
     return spark.read.schema(SHIPMENT_EVENTS).parquet(f"{root}/table")
 
 
 def run_latest_status(spark: SparkSession, data_dir: str) -> DataFrame:
-    root = storage.job_folder(spark, "tracking_latest_status_stream", data_dir)
+    root = storage.job_folder(spark, "tracking_latest_status_stream", data_dir, keeps_state=True)
     latest_status(scan_stream(spark, data_dir), f"{root}/table", f"{root}/checkpoint")
     return read_update_log(spark, f"{root}/table", ["shipment_id"])
 
 
 def run_hourly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    root = storage.job_folder(spark, "scan_counts_hourly_stream", data_dir)
+    root = storage.job_folder(spark, "scan_counts_hourly_stream", data_dir, keeps_state=True)
     hourly_scan_counts(scan_stream(spark, data_dir), f"{root}/table", f"{root}/checkpoint")
     return read_update_log(spark, f"{root}/table", ["window_start", "location", "event_type"])

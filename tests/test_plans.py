@@ -33,9 +33,12 @@ def test_scan_reads_only_needed_columns_and_pushes_null_filters(spark, sf0001):
     assert "IsNotNull(shipment_id)" in scan and "IsNotNull(shipment_date)" in scan
 
 
-def test_dedup_aggregates_partially_before_the_shuffle(spark, sf0001):
-    plan = _plan(q.clean_shipments(spark, sf0001))
-    assert "partial_min" in plan and "LeftSemi" in plan
+def test_first_rows_take_one_scan_and_are_picked_before_the_shuffle(spark, sf0001, tmp_path):
+    spark.read.parquet(f"{sf0001}/shipments.parquet").repartition(3).write.parquet(f"{tmp_path}/shipments.parquet")
+    plan = _plan(q.clean_shipments(spark, str(tmp_path)))
+    assert plan.count("FileScan parquet") == 1 and "Join" not in plan
+    # The plan is printed from the last step to the first.
+    assert plan.index("Exchange") < plan.rindex("WindowGroupLimit")
 
 
 def test_scan_reports_never_read_the_notes_text(spark, sf0001):
