@@ -9,6 +9,8 @@ integers, as the jobs do.
 
 from __future__ import annotations
 
+from cargoflow.sources.schemas import SCHEMAS
+
 
 def _round(n: str, d: str, places: int) -> str:
     """Exact ``n / d`` rounded half away from zero, for integer-valued n and d."""
@@ -492,6 +494,108 @@ def _counts(label: str, count_label: str, parts: dict[str, str]) -> str:
     )
 
 
+OPEN_SHIPMENTS_DAILY = f"""
+WITH s AS MATERIALIZED (SELECT * FROM {CLEAN_SHIPMENTS} WHERE status = 'In Transit' OR actual_delivery IS NOT NULL),
+spine AS (SELECT CAST(d AS DATE) AS day, warehouse_id FROM (SELECT DISTINCT warehouse_id FROM s),
+  generate_series(TIMESTAMP '2024-01-01', TIMESTAMP '2025-12-31', INTERVAL 1 DAY) t(d)),
+open AS (SELECT *, actual_delivery IS NULL OR actual_delivery > day AS is_open FROM spine JOIN s
+  ON s.warehouse_id IS NOT DISTINCT FROM spine.warehouse_id AND (shipment_date <= day OR actual_delivery = day)),
+counts AS (SELECT day, open.warehouse_id, count(*) FILTER (WHERE shipment_date = day) AS dispatched,
+  count(*) FILTER (WHERE actual_delivery = day) AS closed,
+  count(*) FILTER (WHERE is_open AND shipment_date <= day) AS open_shipments,
+  count(*) FILTER (WHERE is_open AND shipment_date <= day AND expected_delivery < day) AS overdue_shipments
+  FROM open GROUP BY 1, 2)
+SELECT spine.day, spine.warehouse_id, coalesce(dispatched, 0) AS dispatched, coalesce(closed, 0) AS closed,
+  coalesce(open_shipments, 0) AS open_shipments, coalesce(overdue_shipments, 0) AS overdue_shipments
+FROM spine LEFT JOIN counts ON counts.day = spine.day AND counts.warehouse_id IS NOT DISTINCT FROM spine.warehouse_id"""
+
+VEHICLE_OVERLOADS = f"""
+WITH l AS (SELECT vehicle_id, shipment_date, count(*) AS shipments, sum(weight_kg) AS load_kg FROM {CLEAN_SHIPMENTS} GROUP BY 1, 2)
+SELECT l.vehicle_id, shipment_date, vehicle_type, capacity_kg, shipments, load_kg, load_kg - capacity_kg AS excess_kg
+FROM l JOIN {CLEAN_VEHICLES} v ON l.vehicle_id = v.vehicle_id WHERE load_kg > capacity_kg"""
+
+SHIPMENTS_OUTSIDE_COVERAGE = f"""
+WITH s AS MATERIALIZED (SELECT carrier_id, lower(trim(destination_city)) AS city FROM {CLEAN_SHIPMENTS}),
+zones AS (SELECT carrier_id, lower(trim(unnest(string_split(coverage_zones, ',')))) AS city FROM {CLEAN_CARRIERS})
+SELECT s.carrier_id, s.city AS destination_city, count(*) AS shipments,
+  count(*) * 100.0 / (SELECT count(*) FROM s a WHERE a.carrier_id = s.carrier_id)::DOUBLE AS share_pct
+FROM s JOIN {CLEAN_CARRIERS} c ON c.carrier_id = s.carrier_id
+WHERE coverage_zones IS NOT NULL AND NOT EXISTS (SELECT 1 FROM zones z WHERE z.carrier_id = s.carrier_id AND z.city = s.city)
+GROUP BY 1, 2"""
+
+KPIS_BY_WEEKDAY_AND_HUB_STATE = f"""
+WITH s AS MATERIALIZED (SELECT s.*, state FROM {CLEAN_SHIPMENTS} s LEFT JOIN {CLEAN_WAREHOUSES} w ON s.warehouse_id = w.warehouse_id),
+loss AS (SELECT shipment_id, sum(loss_amount) AS loss FROM delivery_exceptions GROUP BY 1)
+SELECT year(shipment_date) AS year, quarter(shipment_date) AS quarter, dayname(shipment_date) AS day_name, state AS warehouse_state,
+  count(*) AS total_shipments, count(*) FILTER (WHERE status = 'Delivered') AS delivered_shipments,
+  coalesce(count(*) FILTER (WHERE status = 'Delivered' AND is_on_time) * 100.0
+    / nullif(count(*) FILTER (WHERE status = 'Delivered'), 0), 0)::DOUBLE AS otd_pct,
+  count(*) FILTER (WHERE status = 'RTO') * 100.0 / count(*) AS rto_rate_pct,
+  avg(actual_transit_days) FILTER (WHERE status = 'Delivered') AS avg_transit_days,
+  sum(shipping_cost) AS total_revenue, sum(loss) AS total_exception_loss
+FROM s LEFT JOIN loss ON loss.shipment_id = s.shipment_id GROUP BY ALL"""
+
+
+def _link(fact: str, column: str, target: str, key: str) -> str:
+    hit = f"{column} IN (SELECT {key} FROM {target} WHERE {key} IS NOT NULL)"
+    return (f"SELECT '{fact}' AS from_table, '{target}' AS to_table, count(*) AS from_rows, (SELECT count(*) FROM {target}) AS to_rows, "
+            f"count(*) FILTER (WHERE {hit}) AS linked_rows, count(*) FILTER (WHERE {column} IS NULL) AS null_rows, "
+            f"count(*) FILTER (WHERE NOT {hit}) AS unmatched_rows FROM {fact}")
+
+
+STAR_SCHEMA_BUILD = f"""
+WITH dim_warehouses AS {CLEAN_WAREHOUSES}, dim_carriers AS {CLEAN_CARRIERS}, dim_vehicles AS {CLEAN_VEHICLES},
+fact_shipments AS {CLEAN_SHIPMENTS}, fact_exceptions AS (SELECT * FROM delivery_exceptions),
+dim_date AS (SELECT CAST(d AS DATE) AS date FROM generate_series(TIMESTAMP '2022-01-01', TIMESTAMP '2025-12-31', INTERVAL 1 DAY) t(d))
+""" + " UNION ALL ".join((
+    _link("fact_shipments", "warehouse_id", "dim_warehouses", "warehouse_id"),
+    _link("fact_shipments", "carrier_id", "dim_carriers", "carrier_id"),
+    _link("fact_shipments", "vehicle_id", "dim_vehicles", "vehicle_id"),
+    _link("fact_shipments", "shipment_date", "dim_date", "date"),
+    _link("fact_exceptions", "shipment_id", "fact_shipments", "shipment_id"),
+    _link("fact_exceptions", "reported_date", "dim_date", "date"),
+))
+
+
+def _column_statistics(table: str, column: str, kind: str) -> str:
+    def only(wanted: str, sql: str, dtype: str) -> str:
+        return sql if kind == wanted else f"CAST(NULL AS {dtype})"
+
+    x = f"CAST({column} AS DOUBLE)"
+    top = f"(SELECT {{}} FROM {table} WHERE {column} IS NOT NULL GROUP BY {column} ORDER BY count(*) DESC, {column} LIMIT 1)"
+    figures = {
+        "mean": f"avg({x})", "stddev": f"stddev_samp({x})", "min_number": f"min({x})", "q25": f"quantile_cont({x}, 0.25)",
+        "median": f"quantile_cont({x}, 0.5)", "q75": f"quantile_cont({x}, 0.75)", "max_number": f"max({x})",
+    }
+    return (
+        f"SELECT '{table}' AS table_name, '{column}' AS column_name, count(*) AS rows, count(*) - count({column}) AS nulls, "
+        f"count(DISTINCT {column}) AS distinct_values, "
+        + ", ".join(f"{only('number', sql, 'DOUBLE')} AS {name}" for name, sql in figures.items())
+        + f", {only('date', f'min({column})', 'DATE')} AS first_date, {only('date', f'max({column})', 'DATE')} AS last_date"
+        + f", {only('text', top.format(column), 'VARCHAR')} AS top_value, {only('text', top.format('count(*)'), 'BIGINT')} AS top_count FROM {table}"
+    )
+
+
+def _summary_statistics() -> str:
+    sources = {"warehouses": CLEAN_WAREHOUSES, "shipments": CLEAN_SHIPMENTS, "inventory": CLEAN_INVENTORY,
+               "carriers": CLEAN_CARRIERS, "vehicles": CLEAN_VEHICLES, "delivery_exceptions": "(SELECT * FROM delivery_exceptions)"}
+    derived = {
+        "warehouses": {"utilisation_pct": "number"}, "inventory": {"is_slow_moving": "other"},
+        "shipments": {"actual_transit_days": "number", "planned_transit_days": "number", "delay_days": "number", "is_on_time": "other",
+                      "cost_per_kg": "number", "shipment_month": "text", "shipment_quarter": "text"},
+    }
+    kinds = {"string": "text", "date": "date", "boolean": "other"}
+    names = {t: "exceptions_clean" if t == "delivery_exceptions" else f"{t}_clean" for t in sources}
+    parts = [
+        _column_statistics(names[t], column, kind) for t in sources
+        for column, kind in ({f.name: kinds.get(f.dataType.simpleString(), "number") for f in SCHEMAS[t]} | derived.get(t, {})).items()
+    ]
+    return "WITH " + ", ".join(f"{names[t]} AS MATERIALIZED {sql}" for t, sql in sources.items()) + " " + " UNION ALL ".join(parts)
+
+
+SUMMARY_STATISTICS = _summary_statistics()
+
+
 EXPECTED_SQL: dict[str, str] = {
     "monthly_on_time_delivery": MONTHLY_ON_TIME_DELIVERY,
     "carrier_performance": CARRIER_PERFORMANCE,
@@ -549,6 +653,12 @@ EXPECTED_SQL: dict[str, str] = {
     "cod_reconciliation": COD_RECONCILIATION,
     "journey_times": JOURNEY_TIMES,
     "hub_dwell_times": HUB_DWELL_TIMES,
+    "open_shipments_daily": OPEN_SHIPMENTS_DAILY,
+    "vehicle_overloads": VEHICLE_OVERLOADS,
+    "shipments_outside_coverage": SHIPMENTS_OUTSIDE_COVERAGE,
+    "kpis_by_weekday_and_hub_state": KPIS_BY_WEEKDAY_AND_HUB_STATE,
+    "star_schema_build": STAR_SCHEMA_BUILD,
+    "summary_statistics": SUMMARY_STATISTICS,
 }
 
 EXPECTED_SQL["constraint_violations"] = CONSTRAINT_VIOLATIONS

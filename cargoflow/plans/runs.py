@@ -9,6 +9,7 @@ the stored results, so they describe what was actually written.
 
 from __future__ import annotations
 
+import datetime as dt
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 
 from cargoflow.plans import analyses, dashboards
 from cargoflow.plans.cleaning import clean_tables, cleaning_report
+from cargoflow.plans.model import date_dimension
 from cargoflow.sources import storage
 from cargoflow.sources.tables import read_csv, write_csv
 
@@ -91,3 +93,46 @@ def dashboard_refresh_run(raw: dict[str, DataFrame], out_dir: str) -> DataFrame:
     run_concurrently(typed)
     clean = {n: spark.read.parquet(f"{out_dir}/typed/{n}") for n in CLEAN_TABLES}
     return _store_resumable(dashboards.build_datasets(clean), f"{out_dir}/datasets", "dataset")
+
+
+#: Tables of the reporting model, and the cleaned tables they hold.
+STAR_TABLES = {
+    "dim_warehouses": "warehouses_clean", "dim_carriers": "carriers_clean", "dim_vehicles": "vehicles_clean",
+    "fact_shipments": "shipments_clean", "fact_exceptions": "exceptions_clean",
+}
+#: Links of the reporting model: fact, its column, the table it leads to and the column there.
+STAR_LINKS = (
+    ("fact_shipments", "warehouse_id", "dim_warehouses", "warehouse_id"),
+    ("fact_shipments", "carrier_id", "dim_carriers", "carrier_id"),
+    ("fact_shipments", "vehicle_id", "dim_vehicles", "vehicle_id"),
+    ("fact_shipments", "shipment_date", "dim_date", "date"),
+    ("fact_exceptions", "shipment_id", "fact_shipments", "shipment_id"),
+    ("fact_exceptions", "reported_date", "dim_date", "date"),
+)
+CALENDAR = (dt.date(2022, 1, 1), dt.date(2025, 12, 31))
+
+
+def star_schema_build(raw: dict[str, DataFrame], out_dir: str) -> DataFrame:
+    """Store the reporting model's six tables and count, for each link, the facts that it reaches.
+
+    Facts are counted per linking value before the lookup, so a value that very
+    many facts share is one row there.
+    """
+    spark = next(iter(raw.values())).sparkSession
+    clean = clean_tables(raw)
+    tables = {name: clean[source] for name, source in STAR_TABLES.items()} | {"dim_date": date_dimension(spark, *CALENDAR)}
+    run_concurrently({n: (lambda df=df, path=f"{out_dir}/{n}": df.write.mode("overwrite").parquet(path)) for n, df in tables.items()})
+    stored = {n: spark.read.parquet(f"{out_dir}/{n}") for n in tables}
+    links = []
+    for fact, column, target, key in STAR_LINKS:
+        facts = stored[fact].groupBy(F.col(column).alias("_value")).agg(F.count("*").alias("_n"))
+        reached = stored[target].select(F.col(key).alias("_value"), F.lit(True).alias("_linked"))
+        n, missing = F.col("_n"), F.col("_value").isNull()
+        counts = {"from_rows": F.lit(True), "linked_rows": F.col("_linked"), "null_rows": missing,
+                  "unmatched_rows": ~missing & F.col("_linked").isNull()}
+        links.append(facts.join(reached, "_value", "left").agg(
+            *(F.coalesce(F.sum(F.when(c, n)), F.lit(0)).alias(name) for name, c in counts.items())
+        ).select(F.lit(fact).alias("from_table"), F.lit(target).alias("to_table"), *counts))
+    sizes = reduce(DataFrame.union, [_count_rows(stored[t], "to_table", t) for t in {link[2]: None for link in STAR_LINKS}])
+    return reduce(DataFrame.union, links).join(sizes, "to_table").select(
+        "from_table", "to_table", "from_rows", F.col("_n").alias("to_rows"), "linked_rows", "null_rows", "unmatched_rows")

@@ -15,7 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cargoflow.operators.dedup import distinct_copies
-from cargoflow.plans import analyses, cleaning, dashboards, insights, loading, model, runs, tracking, views
+from cargoflow.plans import (
+    analyses, cleaning, dashboards, insights, load_planning, loading, model, profiling, risk, runs, tracking, views,
+)
 from cargoflow.sources import storage, synth
 from cargoflow.sources.schemas import KEYS
 from cargoflow.sources.tables import drop_order, read_table
@@ -186,6 +188,11 @@ def dashboard_refresh_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return runs.dashboard_refresh_run(raw_tables(spark, data_dir), out)
 
 
+def star_schema_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the reporting model and count what its links reach."""
+    return runs.star_schema_build(raw_tables(spark, data_dir), storage.job_folder(spark, "star_schema_build", data_dir))
+
+
 def kpis_by_weekday_and_hub_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delivery, revenue and loss figures by calendar attributes and by the state of the dispatching warehouse."""
     star = model.star_model(cleaning.clean_tables(raw_tables(spark, data_dir)))
@@ -413,3 +420,28 @@ def journey_times(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hub_dwell_times(spark: SparkSession, data_dir: str) -> DataFrame:
     return tracking.hub_dwell_times(read_table(spark, data_dir, "shipment_events", with_order=False))
+
+
+# Planning and exploration.
+
+def open_shipments_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    return load_planning.open_shipments_daily(_clean(spark, data_dir, "shipments"))
+
+
+def vehicle_overloads(spark: SparkSession, data_dir: str) -> DataFrame:
+    return load_planning.vehicle_overloads(_clean(spark, data_dir, "shipments"), _clean(spark, data_dir, "vehicles"))
+
+
+def shipments_outside_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    return load_planning.shipments_outside_coverage(_clean(spark, data_dir, "shipments"),
+                                                    _clean(spark, data_dir, "carriers"))
+
+
+def late_delivery_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    storage.checkpoint_root(spark)
+    return risk.late_delivery_risk(_clean(spark, data_dir, "shipments"), _clean(spark, data_dir, "vehicles"))
+
+
+def summary_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Statistics of every column of the six cleaned tables."""
+    return profiling.summary_statistics(cleaning.clean_tables(raw_tables(spark, data_dir)))
