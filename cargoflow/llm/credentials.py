@@ -2,7 +2,8 @@
 
 Patterns find candidates in every text. A credential that works belongs to one
 owner, while sample keys from manuals turn up everywhere. So the candidates'
-hashes are counted over the whole corpus by distinct places and owners. Known
+hashes are counted over the whole corpus by the distinct owners that have them,
+however many places of one owner repeat them. Known
 forms are always reported; other random-looking strings are reported only if
 few owners share them.
 """
@@ -69,8 +70,8 @@ def find_secrets(df: DataFrame, owner: str, text: str = "text", key: str = "doc_
     each = scanned.select(key, F.col(owner).alias("_owner"), F.explode("candidates.hash").alias("_hash"))
     # One row per value and owner first, so that a value copied everywhere is combined before it is moved.
     examples = (
-        each.groupBy("_hash", "_owner").agg(F.count("*").alias("_places"))
-        .groupBy("_hash").agg(F.count("*").alias("_owners"), F.sum("_places").alias("_places"))
+        each.select("_hash", "_owner").distinct()
+        .groupBy("_hash").agg(F.count("*").alias("_owners"))
         .where(F.col("_owners") >= example_owners)
     )
     shared = each.join(examples, "_hash").groupBy(F.col(key).alias("_key")).agg(F.collect_set("_hash").alias("_shared"))
