@@ -17,7 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cargoflow.llm.components import connected_components
@@ -250,7 +250,7 @@ def _compare(percent: int):
 
 
 def link_texts(df: DataFrame, key: str = "doc_id", text: str = "text", size: int = 5, percent: int = 80) -> DataFrame:
-    """One row per text: its key, ``n_shingles``, ``n_links`` and ``component_id``.
+    """One row per text: its key, ``row_hash``, ``n_shingles``, ``n_links``, ``component_id`` and ``is_first``.
 
     Texts link if their sets of ``size``-word n-grams have a Jaccard similarity
     of at least ``percent`` / 100. Words are split at white space, A-Z lower-cased.
@@ -258,11 +258,14 @@ def link_texts(df: DataFrame, key: str = "doc_id", text: str = "text", size: int
     are empty and linked with nothing. ``component_id`` is the smallest key
     reachable by links, itself included. Repeated rows link with each other; rows
     without a key link like others, but lend no id. Sets are told apart by 64-bit hashes.
+    ``row_hash`` tells rows of one key but different texts apart. ``is_first`` marks the
+    row of the smallest key in each group of linked texts (and its exact repeats), and
+    every text without words.
     """
     spark = df.sparkSession
     share_code(spark)
     checkpoint_root(spark)
-    texts = df.select(F.col(key).alias("_key"), F.col(text).alias("_text"))
+    texts = df.select(F.col(key).alias("_key"), F.col(text).alias("_text")).withColumn("row_hash", F.xxhash64("_key", "_text"))
 
     def make():
         def compute(block: TextBlock) -> list:
@@ -273,11 +276,13 @@ def link_texts(df: DataFrame, key: str = "doc_id", text: str = "text", size: int
 
     profiles = with_columns_from_text(texts, "_text", "n_shingles long, set_id long", make, keep_text=False).checkpoint()
     families = connected_components(_families(texts, "_text", size, percent, common_shingles(texts, "_text", size)))
-    sets = profiles.where("n_shingles > 0").groupBy("set_id").agg(F.count("*").alias("copies"), F.min("_key").alias("_key"))
+    # The smallest key comes first, rows without one last.
+    first = F.struct(F.col("_key").isNull().alias("no_key"), "_key", "row_hash")
+    sets = profiles.where("n_shingles > 0").groupBy("set_id").agg(F.count("*").alias("copies"), F.min(first).alias("_first"))
     # A family's sets are dealt over blocks of bounded size, and each block meets every other.
     members = families.join(families.groupBy("root").agg(F.ceil(F.count("*") / BLOCK_SETS).cast("int").alias("parts")), "root")
     members = members.withColumn("part", F.pmod(F.xxhash64("node"), F.col("parts")).cast("int")).join(
-        sets.withColumnRenamed("set_id", "node"), "node")
+        sets.select(F.col("set_id").alias("node"), "copies", "_first.row_hash"), "node")
 
     def make_grams():
         def compute(block: TextBlock) -> list:
@@ -286,7 +291,7 @@ def link_texts(df: DataFrame, key: str = "doc_id", text: str = "text", size: int
 
         return compute
 
-    with_texts = members.join(texts.where(F.col("_key").isNotNull()), "_key")
+    with_texts = members.join(texts.select("row_hash", "_text"), "row_hash")
     grams = with_columns_from_text(with_texts, "_text", "grams binary", make_grams, keep_text=False).dropDuplicates(["node"])
     meetings = grams.select(
         "root", F.col("node").alias("set_id"), "copies", "grams", F.col("part").alias("side"),
@@ -295,18 +300,30 @@ def link_texts(df: DataFrame, key: str = "doc_id", text: str = "text", size: int
     links = meetings.groupBy("root", "meeting").applyInArrow(_compare(percent), "a long, b long, links long").checkpoint()
     roots = connected_components(links.select("a", "b"))
     degrees = links.groupBy(F.col("a").alias("set_id")).agg(F.sum("links").alias("_links"))
-    joined = sets.select("set_id", "copies", F.col("_key").alias("_least")).join(degrees, "set_id", "left").join(
+    joined = sets.join(degrees, "set_id", "left").join(
         roots.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("root", F.coalesce("root", "set_id")).checkpoint()
-    least = joined.groupBy("root").agg(F.min("_least").alias("_component"))
+    least = joined.groupBy("root").agg(F.min("_first").alias("_group_first"))
     found = joined.join(least, "root").select(
-        "set_id", (F.coalesce("_links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), "_component")
+        "set_id", (F.coalesce("_links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), "_group_first")
     is_empty = F.col("n_shingles") == 0
     return profiles.join(found, "set_id", "left").select(
-        F.col("_key").alias(key), "n_shingles", F.when(is_empty, 0).otherwise(F.col("n_links")).cast("long").alias("n_links"),
-        F.when(is_empty, F.col("_key")).otherwise(F.col("_component")).alias("component_id"))
+        F.col("_key").alias(key), "row_hash", "n_shingles", F.when(is_empty, 0).otherwise(F.col("n_links")).cast("long").alias("n_links"),
+        F.when(is_empty, F.col("_key")).otherwise(F.col("_group_first._key")).alias("component_id"),
+        (is_empty | (F.col("row_hash") == F.col("_group_first.row_hash"))).alias("is_first"))
 
 
 def drop_near_duplicates(df: DataFrame, key: str = "doc_id", text: str = "text", size: int = 5, percent: int = 80) -> DataFrame:
-    """Keep of each group of linked texts the one with the smallest key; rows without a key stay."""
-    others = link_texts(df, key, text, size, percent).where(F.col("component_id") != F.col(key)).select(key)
-    return df.join(others, key, "left_anti")
+    """Keep one row of each group of linked texts, that of the smallest key. Texts without words all stay."""
+    linked = link_texts(df, key, text, size, percent).where("n_shingles > 0").select(F.col(key).alias("_key"), "row_hash", "is_first").checkpoint()
+
+    def among(marked: DataFrame) -> Column:
+        return df[key].eqNullSafe(marked["_key"]) & (F.xxhash64(df[key], df[text]) == marked["row_hash"])
+
+    others = linked.where("not is_first").distinct()
+    kept = df.join(others, among(others), "left_anti")
+    repeated = linked.where("is_first").groupBy("_key", "row_hash").count().where("count > 1")
+    if repeated.isEmpty():
+        return kept
+    # Only rows that occur several times have to be moved to find one of each.
+    once = kept.join(repeated, among(repeated), "left_anti")
+    return once.union(kept.join(repeated, among(repeated), "left_semi").dropDuplicates([key, text]))

@@ -30,8 +30,8 @@ LENGTH = 400
 REACH = 256
 #: Different pieces of one anchor that a single shard takes, and bytes whose suffixes are sorted at a time.
 SHARD_PIECES, SHARD_BYTES = 64, 1 << 20
-#: Ranges of string hashes in which shards are merged.
-MERGE_RANGES = 64
+#: Least number of ranges of string hashes in which shards are merged, and shards for which one more is made.
+MERGE_RANGES, SHARDS_PER_RANGE = 64, 64
 
 
 def anchored_pieces(block: TextBlock, length: int = LENGTH, reach: int = REACH) -> tuple[np.ndarray, ...]:
@@ -158,7 +158,7 @@ def _runs(piece: np.ndarray, start: np.ndarray, length: int) -> tuple[np.ndarray
 _SPAN = "text_id long, start long, stop long"
 
 
-def _search_shards(length: int):
+def _search_shards(length: int, ranges: int):
     """Sort the suffixes of a shard's pieces; report repeated spans, and the strings that other shards must see."""
 
     def search(rows: list[dict]) -> Iterator[pa.RecordBatch]:
@@ -182,7 +182,7 @@ def _search_shards(length: int):
             order = np.argsort(hashes)
             hashes, piece, start, often = hashes[order], piece[order], start[order], often[order]
             place = np.stack([ids[piece], np.where(often, -1, begins[piece] + start)], 1)
-            cuts = np.searchsorted(hashes, (np.arange(MERGE_RANGES + 1, dtype=np.float64) * 2.0**64 / MERGE_RANGES).clip(0, 2.0**64 - 2048).astype(np.uint64))
+            cuts = np.searchsorted(hashes, (np.arange(ranges + 1, dtype=np.float64) * 2.0**64 / ranges).clip(0, 2.0**64 - 2048).astype(np.uint64))
             cuts[-1] = len(hashes)
             part = [(i, hashes[x:y].tobytes(), place[x:y].tobytes()) for i, (x, y) in enumerate(zip(cuts[:-1], cuts[1:], strict=True)) if x < y]
             gone = pa.nulls(len(part), pa.int64())
@@ -272,13 +272,16 @@ def find_repeats(df: DataFrame, key: str = "doc_id", text: str = "text", length:
     # The texts in question, once each, for the suffix arrays and for cutting.
     stored = texts.select("text_id", "_text").join(repeated.select("text_id").distinct(), "text_id", "left_semi").dropDuplicates(["text_id"]).checkpoint()
     shards = kinds.groupBy("anchor").agg(F.ceil(F.count("*") / SHARD_PIECES).cast("int").alias("shards")).checkpoint()
+    # A range's strings fit in a task, however many shards there are.
+    spread = shards.where("shards > 1").agg(F.sum("shards")).first()[0] or 0
+    ranges = max(MERGE_RANGES, -(-spread // SHARDS_PER_RANGE))
     contents = (
         kinds.join(shards, "anchor").select("anchor", "shards", F.pmod("content_id", "shards").cast("int").alias("shard"), "place.*")
         .join(stored, "text_id")
         .select("anchor", "shard", "shards", "text_id", "start",
                 F.expr("substring(cast(_text as binary), cast(start + 1 as int), cast(stop - start as int))").alias("content")))
     found = contents.repartition("anchor", "shard").sortWithinPartitions("anchor", "shard").mapInArrow(
-        _search_shards(length), f"{_SPAN}, merge_range int, hashes binary, places binary").checkpoint()
+        _search_shards(length, ranges), f"{_SPAN}, merge_range int, hashes binary, places binary").checkpoint()
     across = found.where("merge_range is not null").groupBy("merge_range").applyInArrow(_merge_shards(length), _SPAN)
     spans = whole.union(found.where("merge_range is null").select("text_id", "start", "stop")).union(across)
 

@@ -54,9 +54,28 @@ def test_family_larger_than_a_block(spark, monkeypatch):
     assert {(r.component_id, r.n_links) for r in found} == {(0, len(made) - 1)}
 
 
+def test_one_row_of_each_group_stays(spark):
+    a, b, c = (" ".join(f"{x}{i}" for i in range(60)) for x in "abc")
+    rows = [(1, a), (1, a), (2, a + " end"), (3, b), (3, c), (4, c), (None, b), (None, "x y z"), (None, "x y z"), (5, ""), (6, None)]
+    df = spark.createDataFrame([(*r, "kept") for r in rows], "doc_id long, text string, row_hash string").repartition(3)
+    left = jaccard_join.drop_near_duplicates(df)
+    assert left.columns == df.columns
+    assert sorted(map(str, ((r.doc_id, r.text) for r in left.collect()))) == sorted(
+        map(str, [(1, a), (3, b), (3, c), (None, "x y z"), (5, ""), (6, None)]))
+
+
+def test_rows_without_a_key_link_with_each_other(spark):
+    words = [f"w{i}" for i in range(200)]
+    df = spark.createDataFrame([(None, " ".join(words)), (None, " ".join(words[1:])), (7, "other words here")], "doc_id long, text string")
+    found = jaccard_join.link_texts(df).collect()
+    assert sorted((r.n_shingles, r.n_links, r.component_id) for r in found) == [(1, 0, 7), (195, 1, None), (196, 1, None)]
+
+
 @pytest.mark.parametrize("shard_pieces", [64, 2])
 def test_repeated_passages_equal_brute_force(spark, monkeypatch, shard_pieces):
     monkeypatch.setattr(repeats, "SHARD_PIECES", shard_pieces)
+    monkeypatch.setattr(repeats, "SHARDS_PER_RANGE", 1 if shard_pieces == 2 else 64)
+    monkeypatch.setattr(repeats, "MERGE_RANGES", 3)
     length, reach = 40, 16
     draw = random.Random(6)
 
