@@ -19,15 +19,18 @@ LEVELS = {0: "both", 1: "city", 2: "carrier", 3: "all"}
 def otd_by_city_carrier(shipments: DataFrame) -> DataFrame:
     """On-time % of Delivered shipments by city and carrier, by each alone and overall.
 
-    One ``cube`` pass; ``grouping_id`` tells a rolled-up column from a NULL
-    carrier_id.
+    Shipments are counted per city and carrier first, so ``cube`` copies only
+    those counts; ``grouping_id`` tells a rolled-up column from a NULL carrier_id.
     """
-    delivered = shipments.where(F.col("status") == F.lit("Delivered"))
-    cubed = delivered.cube("destination_city", "carrier_id").agg(
-        F.grouping_id().alias("_gid"),
+    per_pair = shipments.where(F.col("status") == F.lit("Delivered")).groupBy("destination_city", "carrier_id").agg(
         F.count(F.lit(1)).alias("delivered"),
         F.count_if(F.col("is_on_time")).alias("on_time"),
     )
+    cubed = per_pair.cube("destination_city", "carrier_id").agg(
+        F.grouping_id().alias("_gid"),
+        F.sum("delivered").alias("delivered"),
+        F.sum("on_time").alias("on_time"),
+    )
     level = F.element_at(F.create_map(*[x for k, v in LEVELS.items() for x in (F.lit(k), F.lit(v))]),
                          F.col("_gid").cast("int"))
     return cubed.select(

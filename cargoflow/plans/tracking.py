@@ -80,7 +80,7 @@ def late_scans(events: DataFrame) -> DataFrame:
     arriving event_time minus the scan's own, in seconds.
     """
     scans = unique_scans(events, ("shipment_id", "event_time"))
-    with_prior = running_max_before(scans, "shipment_id", "event_id", "event_time", chunk=chunk_size(scans))
+    with_prior = running_max_before(scans, "shipment_id", "event_id", "event_time", chunk=chunk_size(events))
     return with_prior.where(F.col("prior_max") > F.col("event_time")).select(
         "event_id", "shipment_id", "event_time",
         seconds_between(F.col("event_time"), F.col("prior_max")).cast("double").alias("lateness_seconds"),
