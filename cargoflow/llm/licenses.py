@@ -1,94 +1,195 @@
-"""License notices found by compressing text with each license's wording as dictionary.
+"""License notices found by their exact names, and full texts by compression with each license's wording.
 
-A block that repeats a license's wording shrinks more when the compressor may
-refer to that wording. The template that saves most is the candidate, and the
-words in which the block differs from the closest stretch of the template decide.
+A notice names its license and version, and those words have to agree exactly.
+A full text may differ in a few words. It shrinks more when the compressor may
+refer to the license's own wording, so of several licenses whose words fit, the
+one that saves most is taken. Words are compared without line breaks and
+punctuation, so notices may span lines and stand in comments.
 """
 
 from __future__ import annotations
 
 import re
-from difflib import SequenceMatcher
+from functools import cache
+from pathlib import Path
 
 import zstandard
 from pyspark.sql import DataFrame
 
+from cargoflow.llm.license_names import license_names
 from cargoflow.llm.texts import TextBlock, with_columns_from_text
 
-#: Short notices of common licenses, by SPDX identifier.
-TEMPLATES = {
-    "Apache-2.0": "Licensed under the Apache License, Version 2.0.",
-    "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0.",
-    "GPL-3.0": "This work is licensed under the GNU General Public License, version 3.",
-    "MIT": "Released under the MIT License.",
-}
-#: Lines without one of these are no candidates.
-CUES = re.compile(r"licen[cs]e|copyright|permission is hereby|redistribution", re.IGNORECASE)
-WORD = re.compile(r"\w+(?:[.-]\w+)*")
-#: Largest share of a notice's words that may be missing or changed.
+#: Lower-case texts with none of these hold no notice. Short names count only after "under".
+CUES = ("licens", "licenc", "permission", "redistribution", "commons", "gpl", "apache", "mozilla", "cc0", "cc by", "cc-by", "software is provided")
+SHORT_NAMES = re.compile(
+    r"under[^.]{1,60}?\b(?:mit|isc|[0-9]?bsd|mpl|epl|eupl|cddl|cpl|bsl|busl|sspl|ofl|osl|afl|ecl|gfdl|odbl|zpl|psf|zlib|ncsa|wtfpl|"
+    r"ms-[pr]l|boost|artistic|postgresql|openssl|odc|cc)(?:\b|v?[0-9])")
+WORD = re.compile(r"[0-9]+(?:\.[0-9]+)*|[^\W\d_]+?(?=[vV][0-9])|[^\W\d_]+")
+#: Words that notices use or leave out freely.
+FILLER = frozenset(("a", "an", "the", "v", "version"))
+#: What stands before the name of a license that applies.
+LEADS = tuple(tuple(s.split()) for s in (
+    "under terms and conditions of", "under terms of", "under conditions of", "under either of", "under either", "under both", "under",
+    "subject to terms and conditions of", "subject to terms of", "subject to", "governed by terms of", "governed by", "covered by",
+    "in accordance with", "license identifier", "license is", "license", "licensed as", "licensed"))
+#: Words before those that belong to the notice.
+GRANTS = frozenset(
+    "this work software program library file code project package document text content source form is are be been may can made "
+    "dual licensed released distributed published available provided offered shared redistributed used spdx".split())
+#: Words after a name that belong to it, and words that make it another license.
+TAILS = frozenset(("license", "international", "unported", "universal", "generic", "only"))
+OTHERS = frozenset(("style", "like", "compatible", "incompatible"))
+TAIL_BREAK, SENTENCE_END = re.compile(r"[.;:(\[]"), re.compile(r"[.!?]\s")
+#: A version that follows a name, and what may stand beside a name that is a heading.
+VERSION_GAP = re.compile(r"[\s,(-]*(?:version|v\.?)?\s*", re.IGNORECASE)
+HEADING_REST = re.compile(r"\W*(?:\(\w+\)\W*)?(?:(?:[0-9]{1,2} )?[A-Za-z]+ (?:19|20)[0-9]{2})?\W*")
+#: First words of a full text, which have to agree, and the words looked up together in the rest.
+OPENING, GRAM = 5, 4
+#: Largest share of a full text's words that may be missing or changed.
 MAX_DIFFERENCE = 0.1
 
 
+def split_words(text: str) -> tuple[list[str], list[tuple[int, int]]]:
+    """Words in one spelling, without fillers, and their places."""
+    words, places = [], []
+    for m in WORD.finditer(text):
+        word = m[0].lower()
+        if word not in FILLER:
+            if word[0].isdigit():
+                word = re.sub(r"(?:\.0)+$", "", word)
+            words.append(word.replace("licence", "license"))
+            places.append(m.span())
+    return words, places
+
+
+def may_hold_notice(text: str) -> bool:
+    lowered = text.lower()
+    return any(c in lowered for c in CUES) or SHORT_NAMES.search(lowered) is not None
+
+
+def full_texts() -> dict[str, str]:
+    """The wording of each license that is kept in full, by SPDX identifier."""
+    return {p.name.removesuffix(".txt"): p.read_text(encoding="utf-8")
+            for p in sorted(Path(__file__).with_name("license_texts").glob("*.txt"))}
+
+
 class LicenseMatcher:
-    def __init__(self, templates: dict[str, str]):
-        self.words = {k: WORD.findall(t.lower()) for k, t in templates.items()}
+    def __init__(self, names: dict[str, list[str]], texts: dict[str, str]):
+        self.names: dict[str, dict[tuple[str, ...], str]] = {}
+        for license_id, forms in names.items():
+            for form in forms:
+                words = tuple(split_words(form)[0])
+                self.names.setdefault(words[0], {}).setdefault(words, license_id)
+        self.lengths = {k: sorted({len(n) for n in v}, reverse=True) for k, v in self.names.items()}
+        self.openings: dict[tuple[str, ...], list[str]] = {}
+        self.texts = {k: split_words(t)[0] for k, t in texts.items()}
+        for license_id, words in self.texts.items():
+            self.openings.setdefault(tuple(words[:OPENING]), []).append(license_id)
+        self.first = {o[0] for o in self.openings}
+        self.grams = cache(lambda k: {tuple(self.texts[k][i:i + GRAM]) for i in range(len(self.texts[k]) - GRAM + 1)})
         self.plain = zstandard.ZstdCompressor(level=3)
-        self.primed = {
-            k: zstandard.ZstdCompressor(level=3, dict_data=zstandard.ZstdCompressionDict(
-                t.lower().encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT))
-            for k, t in templates.items()
-        }
-
-    def rank(self, block: str) -> list[tuple[str, float]]:
-        """Templates by the share of the compressed size that they save, largest first."""
-        raw = block.lower().encode()
-        alone = len(self.plain.compress(raw))
-        saved = ((k, 1 - len(c.compress(raw)) / alone) for k, c in self.primed.items())
-        return sorted(saved, key=lambda x: (-x[1], x[0]))
-
-    def difference(self, block: str, license_id: str) -> float:
-        """Words of the notice that the block lacks or changes, as a share of the notice."""
-        notice, words = self.words[license_id], WORD.findall(block.lower())
-        kept = sum(m.size for m in SequenceMatcher(None, notice, words, autojunk=False).get_matching_blocks())
-        return 1 - kept / len(notice)
-
-    def match(self, block: str) -> tuple[str, float, float] | None:
-        for license_id, saved in self.rank(block):
-            if saved > 0 and (changed := self.difference(block, license_id)) <= MAX_DIFFERENCE:
-                return license_id, saved, changed
+        wordings = {k: "\n".join([*(f"licensed under the {n}." for n in names.get(k, ())), texts.get(k, "")]) for k in {**names, **texts}}
+        self.primed = cache(lambda k: zstandard.ZstdCompressor(level=3, dict_data=zstandard.ZstdCompressionDict(
+            " ".join(wordings[k].lower().split()).encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)))
+
+    def saved(self, stretch: str, license_id: str) -> float:
+        """Share of the compressed size that the license's wording saves."""
+        raw = " ".join(stretch.lower().split()).encode()
+        return 1 - len(self.primed(license_id).compress(raw)) / len(self.plain.compress(raw))
+
+    def full_text(self, text: str, words: list[str], places: list[tuple[int, int]], at: int) -> tuple[int, dict] | None:
+        """The license whose full text starts at a word, with the word after its end."""
+        fits = []
+        for license_id in self.openings.get(tuple(words[at:at + OPENING]), ()):
+            wording, known = self.texts[license_id], self.grams(license_id)
+            window = words[at:at + len(wording) * 11 // 10 + 20]
+            there = [tuple(window[i:i + GRAM]) for i in range(len(window) - GRAM + 1)]
+            seen, kept, done = set(there), 0, 0
+            for i in range(len(wording) - GRAM + 1):
+                if tuple(wording[i:i + GRAM]) in seen:
+                    kept += i + GRAM - max(i, done)
+                    done = i + GRAM
+            if (changed := 1 - kept / len(wording)) <= MAX_DIFFERENCE:
+                fits.append((license_id, changed, at + GRAM + max(i for i, g in enumerate(there) if g in known)))
+        if not fits:
+            return None
+        stop = max(end for _, _, end in fits)
+        stretch = text[places[at][0]:places[stop - 1][1]]
+        saved, changed, license_id, stop = min((-self.saved(stretch, k), changed, k, end) for k, changed, end in fits)
+        return stop, {"license": license_id, "start": places[at][0], "end": places[stop - 1][1], "saved": -saved, "changed": changed}
+
+    def named(self, words: list[str], at: int) -> tuple[int, str] | None:
+        """The longest license name at a word, with the word after its end."""
+        for n in self.lengths.get(words[at], ()):
+            if at + n <= len(words) and (license_id := self.names[words[at]].get(tuple(words[at:at + n]))):
+                return at + n, license_id
         return None
 
-
-def find_licenses(df: DataFrame, text: str = "text", templates: dict[str, str] | None = None,
-                  keep_text: bool = True) -> DataFrame:
-    """Add ``licenses``: for each line with a license notice its id, place in characters, saving and difference.
-
-    Every line that mentions licensing is compared with every template. Null and
-    empty texts have no licenses.
+    def find(self, text: str) -> list[dict]:
+        """All notices and full texts, in order."""
+        words, places = split_words(text)
+        found, at, last = [], 0, -1
+        while at < len(words):
+            if words[at] in self.first and (full := self.full_text(text, words, places, at)):
+                at, hit = full
+                found.append(hit)
+                continue
+            name = self.named(words, at)
+            if not name:
+                at += 1
+                continue
+            stop, license_id = name
+            after = words[stop] if stop < len(words) else ""
+            other = after in OTHERS or (after[:1].isdigit() and len(after) < 4 and not words[stop - 1][0].isdigit()
+                                        and VERSION_GAP.fullmatch(text[places[stop - 1][1]:places[stop][0]]))
+            bare = stop == at + 1 and words[at] != "unlicense"
+            while stop < len(words) and words[stop] in TAILS and not TAIL_BREAK.search(text[places[stop - 1][1]:places[stop][0]]):
+                stop, bare = stop + 1, False
+            lead = next((len(s) for s in LEADS if tuple(words[max(0, at - len(s)):at]) == s), 0)
+            joined = last >= 0 and (at == last or (at == last + 1 and words[last] in ("or", "and", "with")))
+            if lead and (SENTENCE_END.search(text[places[at - 1][1]:places[at][0]])
+                         or (bare and words[at - lead] == "under" and (at == lead or words[at - lead - 1] not in GRANTS))):
+                lead = 0
+            if other or not (lead or joined or self.is_heading(text, words[at:stop], places[at][0], places[stop - 1][1])):
+                at += 1
+                continue
+            start = at - lead
+            while lead and start > max(last, 0) and words[start - 1] in GRANTS:
+                start -= 1
+            end = places[stop - 1][1]
+            while end < len(text) and text[end] in ".)\"'":
+                end += 1
+            begin = places[start][0]
+            found.append({"license": license_id, "start": begin, "end": end, "saved": self.saved(text[begin:end], license_id), "changed": 0.0})
+            at = last = stop
+        return found
+
+    @staticmethod
+    def is_heading(text: str, name: list[str], start: int, end: int) -> bool:
+        """Whether the name of a license stands alone on its lines."""
+        before = text[text.rfind("\n", 0, start) + 1:start]
+        line_end = text.find("\n", end)
+        after = text[end:line_end if line_end >= 0 else len(text)]
+        return "license" in name and all(w.lower() in FILLER for w in WORD.findall(before)) and bool(HEADING_REST.fullmatch(after))
+
+
+def find_licenses(df: DataFrame, text: str = "text", names: dict[str, list[str]] | None = None,
+                  texts: dict[str, str] | None = None, keep_text: bool = True) -> DataFrame:
+    """Add ``licenses``: for each notice and full text its id, place in characters, saving and difference.
+
+    ``names`` are the names of each license and ``texts`` the full wordings; both
+    default to the common licenses. A name without the version that would tell
+    which license is meant gets the id of all versions. Null and empty texts have
+    no licenses.
     """
-    templates = TEMPLATES if templates is None else templates
+    names = license_names() if names is None else names
+    texts = full_texts() if texts is None else texts
 
     def make():
-        matcher, known = LicenseMatcher(templates), {}
-
-        def notices(text: str) -> list[dict]:
-            found, at = [], 0
-            if not CUES.search(text):
-                return found
-            for line in text.split("\n"):
-                if CUES.search(line):
-                    if line not in known:
-                        if len(known) > 10_000:
-                            known.clear()
-                        known[line] = matcher.match(line)
-                    if hit := known[line]:
-                        found.append({"license": hit[0], "start": at, "end": at + len(line), "saved": hit[1],
-                                      "changed": hit[2]})
-                at += len(line) + 1
-            return found
+        matcher = LicenseMatcher(names, texts)
 
         def compute(block: TextBlock) -> list:
-            return [[notices(t) for t in block.texts()]]
+            return [[matcher.find(t) if may_hold_notice(t) else [] for t in block.texts()]]
 
         return compute
 

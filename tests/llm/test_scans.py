@@ -54,6 +54,15 @@ def test_licenses_by_wording(spark):
     assert (found[0].licenses[0].start, found[0].licenses[0].end) == (2, 33)
 
 
+def test_license_names_and_versions_agree_exactly(spark):
+    # Notices made up for this test.
+    values = ["Licensed under the MIT License.", "code\n# Released under\n# the MIT License.\ncode",
+              "This work is licensed under the GNU General Public License, version 2.", "Licensed under the GNU GPL, version 7.",
+              "Licensed under the MIT License. Its texts are released under CC BY-NC 4.0.", "They studied under MIT professors."]
+    found = licenses.find_licenses(texts(spark, values)).orderBy("doc_id").collect()
+    assert [[n.license for n in r.licenses] for r in found] == [["MIT"], ["MIT"], ["GPL-2.0"], [], ["MIT", "CC-BY-NC-4.0"], []]
+
+
 def test_personal_data_beyond_the_exact_patterns(spark):
     draw = random.Random(2)
     # Made-up numbers and addresses.
