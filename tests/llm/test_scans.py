@@ -63,6 +63,22 @@ def test_license_names_and_versions_agree_exactly(spark):
     assert [[n.license for n in r.licenses] for r in found] == [["MIT"], ["MIT"], ["GPL-2.0"], [], ["MIT", "CC-BY-NC-4.0"], []]
 
 
+def test_common_licenses_by_notice_header_and_full_text(spark):
+    wordings = licenses.full_texts()
+    notices = {
+        "SPDX-License-Identifier: BSD-3-Clause": "BSD-3-Clause", "Distributed under the ISC license": "ISC",
+        "This Source Code Form is subject to the terms of the Mozilla Public\n * License, v. 2.0.": "MPL-2.0",
+        "modify it under the terms of the GNU Lesser General Public License as published by\n# the Free Software Foundation; "
+        "either version 2.1 of the License, or": "LGPL-2.1",
+        "GNU AFFERO GENERAL PUBLIC LICENSE\n   Version 3, 19 November 2007": "AGPL-3.0",
+        "available under the Creative Commons Attribution-ShareAlike 4.0 International License": "CC-BY-SA-4.0",
+    }
+    values = [*notices, *(f"Some code.\n\n{t}\nMore code." for t in wordings.values()), wordings["MIT"].replace("free of charge", "free of charge,\n *")]
+    found = licenses.find_licenses(texts(spark, values)).orderBy("doc_id").collect()
+    assert {"MIT", "ISC", "BSD-2-Clause", "BSD-3-Clause", "GPL-2.0", "GPL-3.0"} <= set(wordings)
+    assert [[n.license for n in r.licenses] for r in found] == [[k] for k in (*notices.values(), *wordings, "MIT")]
+
+
 def test_personal_data_beyond_the_exact_patterns(spark):
     draw = random.Random(2)
     # Made-up numbers and addresses.
