@@ -1,8 +1,8 @@
 """Personal data: exact patterns, plus a conditional random field over word shapes.
 
 The patterns find well-formed addresses and numbers. The random field learns
-their word shapes from a small labelled table and finds what is written nearly
-like them, such as a phone number without its country code or a card number
+word shapes from a small fixed table, in which near misses are labelled as
+personal data and look-alikes as other, and finds what is written nearly like them, such as a phone number without its country code or a card number
 with a mistyped digit. It is trained and decoded in NumPy, a batch of word
 sequences at a time.
 """
@@ -33,8 +33,34 @@ KINDS = ("email", "ip", "card", "phone")
 LIKE = {k: f"{k}_like" for k in KINDS}
 LABELS = ("other", *KINDS)
 SHAPE_FEATURES = 1 << 12
-#: Texts that the labelled table is drawn from, and its most frequent rows kept.
-SAMPLE_TEXTS, TABLE_ROWS = 40_000, 2_000
+#: Digits that a number found by the random field has at least and at most.
+DIGITS = {"ip": (4, 12), "card": (13, 19), "phone": (7, 15)}
+YEAR = re.compile("(?:19|20)[0-9][0-9]")
+#: Made-up examples that the random field learns from: well-formed ones, near misses, and look-alikes as other.
+EXAMPLES = {
+    "email": (
+        "jane.doe@example.org", "jane@example.org", "jane.92@mail6.example.com", "j_doe-7@example.co.uk", "jane.doe@example", "jane@example",
+        "jane@@example.org", "jane.doe@@example.org", "jane@example,org", "jane.doe@example,com", "jos\u00e9@example.org", "jane.92@mail6"),
+    "ip": (
+        "10.0.0.1", "192.168.10.25", "203.0.113.77", "98.51.100.7", "10.20.30.40", "10.0.0.300", "192.168.1.999", "256.100.50.25",
+        "192.168.300.12", "999.10.10.10", "300.1.1.1", "10.400.0.12"),
+    "card": (
+        "4111111111111111", "4111111111111112", "378282246310006", "36227206271668", "4111 1111 1111 1112", "4111-1111-1111-1112",
+        "3782 822463 10006", "3782-822463-10006", "6304000000000000018", "5500 0000 0000 0005", "5500-0000-0000-0005", "411111111111111112"),
+    "phone": (
+        "+1 (212) 555-0142", "+1 212 555 0142", "+49 30 1234567", "+442079460958", "(212) 555-0142", "(212)555-0142", "212-555-0142", "212.555.0142",
+        "212 555-0142", "212 555 0142", "1-212-555-0142", "1 (212) 555-0142", "555-0142", "2125550142", "02079460958", "020 7946 0958",
+        "(020) 7946 0958", "0171 4960123", "0171-4960123", "0171/4960123", "(030) 123456", "030/1234567", "01.23.45.67.89", "01-23-45-67-89"),
+    "other": (
+        "7", "12", "350", "4711", "12345", "123456", "1234567", "12345678", "1715950000000", "2024", "1987", "2019 2020 2021 2022", "1999 2003",
+        "3.5", "3.14", "0.123", "12.75", "4.0", "2.0.1", "v1.2.3", "10.15.7", "3.14159265358979", "0.123456789", "1,299.00", "$1,299.00", "$35",
+        "1.299,00", "1,000,000", "1.000.000", "12,500", "1 234 567", "12 500", "50%", "12.5%", "#12", "(12)", "(2019)", "[3]", "10-20", "123-145",
+        "1990-1995", "90210-1234", "2024-05-17", "17-05-2024", "17.05.2024", "7.5.2024", "05/17/2024", "5/7/24", "3/4", "2024-05-17T12:30:45",
+        "2024-05-17 12:30:45", "12:30", "12:30:45", "9:05", "1st", "22nd", "90s", "5km", "16GB", "A4", "B12", "H2O", "x86_64", "utf-8", "INV-2024-00123",
+        "978-3-16-148410-0", "00:1a:2b:3c:4d:5e", "@user", "@user_7", "@media", "@", "5 10 15 20", "120 340 560", "120 340 1200 50", "234-267 1914-1918", "12 7 350 4", "3x4", "1080p", "file2.txt",
+        "b44e15e09fd311c3cf3163b66d5a9875b883d8ce", "token9c8b45435718dcc7", "0a1b2c3d4e5f60718293a4b5c6d7e8f9", "54ca002228af484f240146ffd26ba441",
+        "123e4567-e89b-12d3-a456-426614174000", "https://example.org/2024/05/17", "page-12.html"),
+}
 
 
 def passes_luhn(digits: str) -> bool:
@@ -70,7 +96,10 @@ def exact_spans(text: str) -> list[tuple[str, int, int]]:
 
 
 def shape(word: str) -> str:
-    """A word with letters as ``a`` or ``A`` (runs as one) and digits as ``0``."""
+    """A word with letters as ``a`` or ``A`` (runs as one) and digits as ``0``, without punctuation around it; years are ``Y``."""
+    word = re.sub(r"^[^\w+(@#$\[]+|[^\w)%\]@]+$", "", word)
+    if YEAR.fullmatch(word):
+        return "Y"
     return re.sub("[0-9]", "0", re.sub(r"[^\W\d_]+", lambda m: "A" if m[0][0].isupper() else "a", word))[:40]
 
 
@@ -181,37 +210,22 @@ def fit_shape_field(table: list[tuple[list[str], list[int], int]], steps: int =
     return ShapeField(w[:size].reshape(-1, k), w[size:-k].reshape(k, k), w[-k:])
 
 
-def labelled_shapes(documents: DataFrame, text: str = "text") -> DataFrame:
-    """Shape sequences of notable words with the labels that the exact patterns give them, and their counts.
+def labelled_shapes() -> list[tuple[list[str], list[int], int]]:
+    """Shapes and labels of the examples: each alone, and personal data beside other numbers too."""
+    rows = []
+    for kind, examples in EXAMPLES.items():
+        for example in examples:
+            shapes = [shape(w) for w in example.split()]
+            labels = [LABELS.index(kind)] * len(shapes)
+            rows.append((shapes, labels, 4))
+            if kind != "other":
+                rows += [([*shapes, shape(w)], [*labels, 0], 1) for w in ("12", "2024")]
+                rows += [([shape(w), *shapes], [0, *labels], 1) for w in ("7.", "2024")]
+    return rows
 
-    Drawn from about ``SAMPLE_TEXTS`` texts chosen by a hash of their content;
-    the ``TABLE_ROWS`` most frequent rows are kept. Sequences are cut after 12 words.
-    """
-    rows = documents.count()
-    if rows > SAMPLE_TEXTS:
-        part = int(SAMPLE_TEXTS / rows * (1 << 30))
-        documents = documents.where(F.pmod(F.xxhash64(text), F.lit(1 << 30)) < part)
 
-    def make():
-        def label(t: str) -> list[dict]:
-            if not NOTABLE.search(t):
-                return []
-            exact, out = exact_spans(t), []
-            for words in sequences(t):
-                kinds = [next((LABELS.index(k) for k, a, b in exact if a < end and start < b), 0) for start, end in words[:12]]
-                out.append({"shapes": [shape(t[a:b]) for a, b in words[:12]], "labels": kinds})
-            return out
-
-        return lambda block: [[label(t) for t in block.texts()]]
-
-    found = with_columns_from_text(documents.select(text), text, "found array<struct<shapes array<string>, labels array<int>>>",
-                                   make, keep_text=False)
-    return (found.select(F.explode("found").alias("f")).groupBy("f.shapes", "f.labels").agg(F.count("*").alias("rows"))
-            .orderBy(F.desc("rows"), "shapes", "labels").limit(TABLE_ROWS))
-
-
-def train(documents: DataFrame, text: str = "text") -> ShapeField:
-    return fit_shape_field([(r.shapes, r.labels, r.rows) for r in labelled_shapes(documents, text).collect()])
+def train() -> ShapeField:
+    return fit_shape_field(labelled_shapes())
 
 
 def _field_spans(text: str, words: list[tuple[int, int]], labels: np.ndarray) -> list[tuple[str, int, int]]:
@@ -220,7 +234,8 @@ def _field_spans(text: str, words: list[tuple[int, int]], labels: np.ndarray) ->
     previous = 0
     for (start, end), label in zip(words, labels, strict=False):
         if label:
-            if label == previous:
+            # A word that is a whole card number starts a span of its own.
+            if label == previous and sum(map(str.isdigit, text[start:end])) < DIGITS["card"][0]:
                 start = found.pop()[1]
             found.append((LIKE[LABELS[label]], start, end))
         previous = label
@@ -230,7 +245,9 @@ def _field_spans(text: str, words: list[tuple[int, int]], labels: np.ndarray) ->
             start += 1
         while start < end and not text[end - 1].isalnum():
             end -= 1
-        out.append((kind, start, end))
+        least, most = DIGITS.get(kind.removesuffix("_like"), (0, end))
+        if least <= sum(map(str.isdigit, text[start:end])) <= most:
+            out.append((kind, start, end))
     return out
 
 
@@ -257,8 +274,10 @@ def personal_data(texts: list[str], field: ShapeField, known: dict[str, np.ndarr
         for k, labels in zip(part, viterbi(scores, lengths, field), strict=True):
             i, words = where[k]
             if labels.any():
+                # Words of exact spans are settled; a near miss beside one stands alone.
+                labels = [0 if any(a < end and start < b for _, a, b in exact[i]) else n for (start, end), n in zip(words, labels, strict=False)]
                 out[i] += [s for s in _field_spans(texts[i], words, labels)
-                           if s[1] < s[2] and not any(a < s[2] and s[1] < b for _, a, b in exact[i])]
+                           if s[1] < s[2]]
         at = stop
     return [sp.in_order(s, (*KINDS, *LIKE.values())) if s else s for s in out]
 

@@ -69,7 +69,7 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """The personal data of every document."""
     documents = read(spark, data_dir, "documents").select("doc_id", "text")
-    found = pii.find_personal_data(documents, pii.train(documents), keep_text=False)
+    found = pii.find_personal_data(documents, pii.train(), keep_text=False)
     all_spans = F.col("personal_data")
     return found.select(
         "doc_id", *(spans.count_of(all_spans, k).alias(f"n_{k}") for k in pii.KINDS),

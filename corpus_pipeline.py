@@ -37,7 +37,7 @@ def drop_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The same documents with personal data replaced by its kind; lengths are counted anew."""
-    masked = pii.mask_personal_data(docs, pii.train(docs))
+    masked = pii.mask_personal_data(docs, pii.train())
     return masked.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else masked
 
 

@@ -80,10 +80,8 @@ def test_common_licenses_by_notice_header_and_full_text(spark):
 
 
 def test_personal_data_beyond_the_exact_patterns(spark):
-    draw = random.Random(2)
     # Made-up numbers and addresses.
-    values = [f"call +1 ({draw.randrange(100, 999)}) 555-{draw.randrange(1000, 9999)} or room {draw.randrange(1, 99)} now" for _ in range(200)]
-    field = pii.train(texts(spark, values))
+    field = pii.train()
     asked = ["call (212) 555-1234 or room 12", "me@site.example.org, 10.0.0.300 10.0.0.30", "card 4111 1111 1111 1111", None, ""]
     found = pii.find_personal_data(texts(spark, asked), field).orderBy("doc_id").collect()
     spans = [[(s.kind, s.start, s.end) for s in r.personal_data] for r in found]
@@ -94,6 +92,17 @@ def test_personal_data_beyond_the_exact_patterns(spark):
     assert masked[2].text == "card [card]" and masked[3].text is None and masked[4].text == ""
 
 
+def test_near_misses_are_personal_data_and_look_alikes_are_not():
+    # Made-up numbers and addresses; the card numbers have a wrong digit.
+    near = ["4111111111111112", "4929 1234 5678 9013", "415-555-0199", "(415) 555-0199", "10.0.0.300", "bob.ray@company"]
+    other = ["in 2019, 2020 and 1,250 people", "2016 2017 2018 2019 2020", "version 4.0.", "on 2024-11-30 at 10:20", "pages 234-267, 1914-1918",
+             "ISBN 978-0-306-40615-7", "@alice said 100%", "code 0a1b2c3d4e5f60718293a4b5c6d7e8f9"]
+    beside = ["4111111111111112 4111111111111113", "10.0.0.300 10.0.0.30"]
+    found = pii.personal_data([*(f"see {n}, please" for n in near), *other, *beside], pii.train(), {})
+    assert [[(a, b) for _, a, b in spans] for spans in found[:-2]] == [*([(4, 4 + len(n))] for n in near), *([] for _ in other)]
+    assert found[-2:] == [[("card_like", 0, 16), ("card_like", 17, 33)], [("ip_like", 0, 10), ("ip", 11, 20)]]
+
+
 def test_benchmark_text_against_plain_search(spark):
     draw = random.Random(4)
     words = ["The", "cat", "sat", "on", "É", "mat9", "x"]
