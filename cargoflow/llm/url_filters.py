@@ -17,6 +17,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cargoflow.llm.blocked_urls import BLOCKED_GLOBS
 from cargoflow.llm.texts import TextBlock, with_columns_from_text
 
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -45,8 +46,6 @@ SITE_RULES = (
     SiteRule("block", "example.com", "/de/"),
     SiteRule("allow", "org", "/fr/"),
 )
-#: Hosts of gambling, medicine spam and advertising trackers, for URLs that no site rule fits.
-BLOCKED_GLOBS = ("*casino**", "*-bets.**", "*-pills.**", "*.ads-**", "*.ads.**", "*-track.**")
 
 
 class GlobAutomaton:

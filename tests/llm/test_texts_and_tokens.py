@@ -50,6 +50,18 @@ def test_url_verdicts(spark, url, host, path, rule, verdict):
     assert (row.host, row.path, row.rule, row.verdict) == (host, path, rule, verdict)
 
 
+def test_unwanted_pages_of_every_category(spark):
+    # Made-up pages, except for a few well-known sites.
+    bad = ["http://www.spam-farm.io/a", "http://poker-club.com", "https://live.sportsbook.example/x", "http://free-porn.com/1", "https://xhamster.com",
+           "http://videos.site.xxx/", "http://buy-viagra-now.com/", "http://x.com/buy-cialis-online", "https://stats.g.doubleclick.net/r", "http://ads.site.com/b",
+           "http://site.com/adserver/1", "http://adult-dating.com:8080/"]
+    good = ["http://essex.ac.uk/", "http://specialist.com/", "http://anti-spam-filter.com/", "http://adult-education.com/", "http://alphabet.com/",
+            "http://issue-tracker.com/", "http://news.com/ads", "http://uploads.com/", "http://doubleclick.net.com/", None]
+    pages = spark.createDataFrame([(u, i < len(bad)) for i, u in enumerate([*bad, *good])], "url string, bad boolean")
+    found = url_filters.judge_urls(pages).collect()
+    assert [r.url for r in found if (r.verdict == "block") != r.bad] == []
+
+
 def test_globs_of_several_words_match_as_patterns_do():
     draw = random.Random(5)
     globs = ["".join(draw.choices(["a", "b", "/", "*", "**", "é"], k=draw.randrange(1, 9))) for _ in range(60)]
