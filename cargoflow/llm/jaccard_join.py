@@ -30,8 +30,8 @@ CLASS_STEP = 1.5
 BLOCK_SETS, FRAGMENT_COLUMNS = 256, 8_192
 #: Rows combined before they leave a task.
 COMBINED_ROWS = 1 << 20
-#: Texts looked at for common n-grams, and the share of them that makes one common.
-SAMPLE_TEXTS, COMMON_SHARE = 4_000, 0.004
+#: An n-gram in so many texts is common.
+COMMON_TEXTS = 256
 _BREAK = np.ones(256, bool)
 _BREAK[[0x20, *range(0x09, 0x0E)]] = False
 _FACTORS = np.random.default_rng(2).integers(1, 1 << 62, 16, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -184,25 +184,29 @@ def _families(texts: DataFrame, text: str, size: int, percent: int, common: np.n
 
 
 def common_shingles(texts: DataFrame, text: str, size: int) -> np.ndarray:
-    """Hashes of n-grams that many of a bounded sample of texts contain, in order.
+    """Hashes of n-grams that at least ``COMMON_TEXTS`` texts contain, in order.
 
     They only steer which fragments are used; any choice gives the same links.
     """
-    rows = texts.count()
-    part = min(1.0, SAMPLE_TEXTS / max(1, rows))
-    sample = texts.where(F.pmod(F.xxhash64(text), F.lit(1 << 30)) < int(part * (1 << 30))).select(text).distinct()
-
-    def make():
-        def compute(block: TextBlock) -> list:
-            row, gram = shingles(block, size)
-            return [np.split(gram.view(np.int64), np.searchsorted(row, np.arange(1, len(block.rows))))]
-
-        return compute
-
-    grams = with_columns_from_text(sample, text, "grams array<bigint>", make, keep_text=False)
-    often = grams.select(F.explode("grams").alias("g")).groupBy("g").count().where(
-        F.col("count") >= max(8, COMMON_SHARE * min(rows, SAMPLE_TEXTS))).select("g").toArrow()
-    return np.sort(often["g"].to_numpy().astype(np.int64).view(np.uint64))
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, rows = [], 0
+
+        def flush():
+            return pa.RecordBatch.from_arrays([pa.array(a) for a in np.unique(np.concatenate(held), return_counts=True)], ["gram", "texts"])
+
+        for batch in batches:
+            for block in blocks(batch, text):
+                held.append(shingles(block, size)[1].view(np.int64))
+                rows += len(held[-1])
+                if rows >= COMBINED_ROWS:
+                    yield flush()
+                    held, rows = [], 0
+        if held:
+            yield flush()
+
+    counted = texts.select(text).mapInArrow(count, "gram long, texts long")
+    often = counted.groupBy("gram").agg(F.sum("texts").alias("texts")).where(F.col("texts") >= COMMON_TEXTS).select("gram").toArrow()
+    return np.sort(often["gram"].to_numpy().astype(np.int64).view(np.uint64))
 
 
 def count_overlaps(sets: list[np.ndarray]) -> np.ndarray:

@@ -21,7 +21,9 @@ def changed(draw, words, share):
 
 
 @pytest.mark.parametrize("size, percent", [(3, 90), (5, 80)])
-def test_links_equal_brute_force(spark, size, percent):
+def test_links_equal_brute_force(spark, monkeypatch, size, percent):
+    # Low enough for these few texts to have common n-grams.
+    monkeypatch.setattr(jaccard_join, "COMMON_TEXTS", 8)
     draw = random.Random(size)
     base = [draw.choices([f"w{i}" for i in range(300)], k=n) for n in (400, 120, 60, 25, 12)]
     made = [" ".join(changed(draw, b, draw.choice([0, 0.003, 0.01, 0.02, 0.05]))) for b in base for _ in range(60)]
@@ -45,6 +47,12 @@ def test_links_equal_brute_force(spark, size, percent):
         i: (len(s), links[i], root[i]) for i, s in enumerate(sets)}
 
 
+def test_a_rare_passage_in_many_texts_is_common(spark):
+    passage = F.when(F.col("id") % 350 == 0, " all rights to this passage are kept").otherwise("")
+    texts = spark.range(100_000).select(F.concat(F.lit("text "), "id", F.lit(" has number "), "id", passage).alias("text"))
+    assert len(jaccard_join.common_shingles(texts, "text", 5)) == 3
+
+
 def test_family_larger_than_a_block(spark, monkeypatch):
     monkeypatch.setattr(jaccard_join, "BLOCK_SETS", 8)
     draw = random.Random(9)
