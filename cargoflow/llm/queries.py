@@ -7,7 +7,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cargoflow.llm import bpe, credentials, decontamination, jaccard_join, licenses, nearest, pii, repeats, spans, toxicity, url_filters
+from cargoflow.llm import (
+    bpe, credentials, decontamination, fingerprints, infilling, jaccard_join, licenses, nearest, pii, ranked_search, repeats, spans,
+    toxicity, url_filters,
+)
 
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -104,3 +107,22 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     found = repeats.find_repeats(read(spark, data_dir, "documents").select("doc_id", "text"))
     removed = F.aggregate("removed", F.lit(0).cast("long"), lambda n, s: n + s.end - s.start)
     return found.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"), "kept_sha256")
+
+
+def infilling_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Digests of every document in fill-in-the-middle order, and of the text restored from it."""
+    made = infilling.rearrange(read(spark, data_dir, "documents").select("doc_id", "text"), keep_text=False)
+    return made.select(
+        "doc_id", F.col("n_characters").alias("n"), "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(infilling.restore(F.col("output"), F.col("form")), 256).alias("restored_sha256"))
+
+
+def similar_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fingerprints of all documents, and groups of those that differ in at most two bits."""
+    found = fingerprints.link_fingerprints(read(spark, data_dir, "documents"), size=3)
+    return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that best match the words of each benchmark item."""
+    return ranked_search.rank_documents(read(spark, data_dir, "documents"), read(spark, data_dir, "benchmark"))
