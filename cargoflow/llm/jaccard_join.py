@@ -32,6 +32,8 @@ BLOCK_SETS, FRAGMENT_COLUMNS = 256, 8_192
 COMBINED_ROWS = 1 << 20
 #: An n-gram in so many texts is common.
 COMMON_TEXTS = 256
+#: Counters of a summary of frequent n-grams, and tasks that merge the summaries of all others.
+COUNTERS, MERGING_TASKS = 1 << 16, 32
 _BREAK = np.ones(256, bool)
 _BREAK[[0x20, *range(0x09, 0x0E)]] = False
 _FACTORS = np.random.default_rng(2).integers(1, 1 << 62, 16, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -183,29 +185,62 @@ def _families(texts: DataFrame, text: str, size: int, percent: int, common: np.n
     return rows.repartition("key").mapInArrow(gather, schema).select(F.col("key").alias("a"), F.col("node").alias("b")).distinct()
 
 
-def common_shingles(texts: DataFrame, text: str, size: int) -> np.ndarray:
-    """Hashes of n-grams that at least ``COMMON_TEXTS`` texts contain, in order.
+class FrequentItems:
+    """A Misra-Gries summary: the most frequent values with lower bounds of their counts, in bounded memory.
 
-    They only steer which fragments are used; any choice gives the same links.
+    Of ``n`` values counted, also by summaries merged into this one, a value that
+    occurs ``c`` times is held with a count of at least ``c - n / counters``.
     """
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, rows = [], 0
 
-        def flush():
-            return pa.RecordBatch.from_arrays([pa.array(a) for a in np.unique(np.concatenate(held), return_counts=True)], ["gram", "texts"])
+    def __init__(self, counters: int):
+        self.counters = counters
+        self.values, self.counts = np.zeros(0, np.int64), np.zeros(0, np.int64)
+
+    def add(self, values: np.ndarray, counts: np.ndarray) -> None:
+        self.values, place = np.unique(np.concatenate([self.values, values]), return_inverse=True)
+        self.counts = np.bincount(place, np.concatenate([self.counts, counts]), len(self.values)).astype(np.int64)
+        if len(self.values) > self.counters:
+            self.counts -= -np.partition(-self.counts, self.counters)[self.counters]
+            kept = self.counts > 0
+            self.values, self.counts = self.values[kept], self.counts[kept]
+
+    def rows(self) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(self.values), pa.array(self.counts)], ["gram", "texts"])
+
+
+def common_shingles(texts: DataFrame, text: str, size: int) -> np.ndarray:
+    """Hashes of n-grams that very many texts contain, in order; at most ``COUNTERS``.
+
+    Every one of them is in ``COMMON_TEXTS`` texts at least. One that is in so many
+    texts, and besides in more than 1 / ``COUNTERS`` of all n-grams' places, is
+    always found. They only steer which fragments are used; any choice gives the same links.
+    """
+    counters = COUNTERS
 
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        summary, held, rows = FrequentItems(counters), [], 0
         for batch in batches:
             for block in blocks(batch, text):
                 held.append(shingles(block, size)[1].view(np.int64))
                 rows += len(held[-1])
                 if rows >= COMBINED_ROWS:
-                    yield flush()
+                    summary.add(np.concatenate(held), np.ones(rows, np.int64))
                     held, rows = [], 0
         if held:
-            yield flush()
+            summary.add(np.concatenate(held), np.ones(rows, np.int64))
+        yield summary.rows()
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        summary = FrequentItems(counters)
+        for batch in batches:
+            summary.add(batch.column(0).to_numpy(), batch.column(1).to_numpy())
+        yield summary.rows()
 
     counted = texts.select(text).mapInArrow(count, "gram long, texts long")
-    often = counted.groupBy("gram").agg(F.sum("texts").alias("texts")).where(F.col("texts") >= COMMON_TEXTS).select("gram").toArrow()
+    # Merged in two steps, so that no task reads the summaries of all others.
+    for parts in (MERGING_TASKS, 1):
+        counted = counted.repartition(parts, F.spark_partition_id()).mapInArrow(merge, "gram long, texts long")
+    often = counted.where(F.col("texts") >= COMMON_TEXTS).select("gram").toArrow()
     return np.sort(often["gram"].to_numpy().astype(np.int64).view(np.uint64))
 
 

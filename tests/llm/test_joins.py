@@ -53,6 +53,20 @@ def test_a_rare_passage_in_many_texts_is_common(spark):
     assert len(jaccard_join.common_shingles(texts, "text", 5)) == 3
 
 
+def test_merged_summaries_keep_frequent_values():
+    draw = np.random.default_rng(3)
+    values = np.minimum(draw.zipf(1.3, 60_000), 5_000)
+    merged = jaccard_join.FrequentItems(100)
+    for part in np.split(values, 6):
+        own = jaccard_join.FrequentItems(100)
+        for some in np.split(part, 10):
+            own.add(some, np.ones(len(some), np.int64))
+        merged.add(own.values, own.counts)
+    found, true = dict(zip(merged.values.tolist(), merged.counts.tolist())), Counter(values.tolist())
+    assert len(found) <= 100
+    assert all(true[v] - 600 <= found.get(v, 0) <= true[v] for v in true)
+
+
 def test_family_larger_than_a_block(spark, monkeypatch):
     monkeypatch.setattr(jaccard_join, "BLOCK_SETS", 8)
     draw = random.Random(9)
