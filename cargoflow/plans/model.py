@@ -62,11 +62,11 @@ def star_model(clean: dict[str, DataFrame]) -> StarModel:
 
 
 def date_dimension(spark: SparkSession, start: dt.date, end: dt.date) -> DataFrame:
-    """One row per day with year, month, quarter, ISO week and day name."""
+    """One row per day with year, month, quarter, (ISO) week and day name."""
     days = spark.range(1).select(F.explode(F.sequence(F.lit(start), F.lit(end))).alias("date"))
     return days.select(
         "date", F.year("date").alias("year"), F.month("date").alias("month"),
-        F.quarter("date").alias("quarter"), F.weekofyear("date").alias("iso_week"),
+        F.quarter("date").alias("quarter"), F.weekofyear("date").alias("week"),
         F.date_format("date", "EEEE").alias("day_name"),
     )
 
@@ -97,7 +97,7 @@ def sliced_shipments(model: StarModel, slicers: Slicers, dates: bool = True) ->
 
 #: Attributes of the shipment date that figures can be grouped by.
 CALENDAR = {
-    "year": F.year, "calendar_quarter": F.quarter, "iso_week": F.weekofyear,
+    "year": F.year, "calendar_quarter": F.quarter, "week": F.weekofyear,
     "day_name": lambda day: F.date_format(day, "EEEE"),
 }
 #: Attributes of the dispatching warehouse, and the warehouse columns that hold them.
@@ -123,6 +123,14 @@ def _null_safe_join(a: DataFrame, b: DataFrame, by: Sequence[str]) -> DataFrame:
     return a.join(renamed, cond, "left").drop(*[f"_key_{c}" for c in by])
 
 
+def countable(shipments: DataFrame, by: Sequence[str]) -> DataFrame:
+    """What the time measures add up for each shipment: ``n`` shipments, ``delivered`` and ``on_time`` of them."""
+    delivered = F.coalesce(F.col("status") == F.lit("Delivered"), F.lit(False))
+    return shipments.select(
+        *by, "shipment_date", "month", F.lit(1).alias("n"), delivered.cast("int").alias("delivered"),
+        (delivered & F.coalesce("is_on_time", F.lit(False))).cast("int").alias("on_time"))
+
+
 def mom_growth(model: StarModel, by: Sequence[str] = (), slicers: Slicers = Slicers()) -> DataFrame:
     """Shipments per month, the previous calendar month's count and the % change (0 without one).
 
@@ -131,15 +139,20 @@ def mom_growth(model: StarModel, by: Sequence[str] = (), slicers: Slicers = Slic
     the days inside count, against the whole month before.
     """
     base = _with_dimensions(sliced_shipments(model, slicers, dates=False), model, by)
+    return growth_of_counts(countable(base, by), by, slicers)
+
+
+def growth_of_counts(counts: DataFrame, by: Sequence[str], slicers: Slicers) -> DataFrame:
+    """``mom_growth`` from counts of any grain up to a day, not yet cut by the date slicer."""
     inside = F.lit(True)
     if slicers.date_from is not None:
         inside = inside & (F.col("shipment_date") >= F.lit(slicers.date_from))
     if slicers.date_to is not None:
         inside = inside & (F.col("shipment_date") <= F.lit(slicers.date_to))
-    counts = base.groupBy(*by, "month").agg(F.count_if(inside).alias("total_shipments"), F.count(F.lit(1)).alias("_whole"))
-    spine = _month_spine(counts, by)
-    cur = _null_safe_join(spine, counts, [*by, "month"])
-    prev = counts.select(*by, F.add_months("month", 1).alias("month"), F.col("_whole").alias("_prev"))
+    monthly = counts.groupBy(*by, "month").agg(F.sum(F.when(inside, F.col("n"))).alias("total_shipments"), F.sum("n").alias("_whole"))
+    spine = _month_spine(monthly, by)
+    cur = _null_safe_join(spine, monthly, [*by, "month"])
+    prev = monthly.select(*by, F.add_months("month", 1).alias("month"), F.col("_whole").alias("_prev"))
     out = _null_safe_join(cur, prev, [*by, "month"]).select(
         *by, "month",
         F.coalesce(F.col("total_shipments"), F.lit(0)).cast("long").alias("total_shipments"),
@@ -156,20 +169,33 @@ def rolling_otd(model: StarModel, by: Sequence[str] = (), slicers: Slicers = Sli
                 months: int = 3) -> DataFrame:
     """On-time % of Delivered shipments over each month and the ``months - 1`` before it.
 
-    Counts are pooled over the window, which may reach before the first
-    month and ends with the date slicer. Each monthly total is sent to the months whose window holds it,
-    then summed: an equi-aggregation rather than a range join.
+    Counts are pooled over the window, which may reach before the first month
+    and before the date slicer. If the slicer ends inside a month, that month's
+    window ends there too and is as long as ``rolling_window`` says.
     """
     base = _with_dimensions(sliced_shipments(model, replace(slicers, date_from=None)), model, by)
-    delivered = F.col("status") == F.lit("Delivered")
-    monthly = base.groupBy(*by, "month").agg(
-        F.count_if(F.coalesce(delivered, F.lit(False))).alias("_d"),
-        F.count_if(F.coalesce(delivered & F.col("is_on_time"), F.lit(False))).alias("_o"),
-    )
-    spread = monthly.select(
-        *by, F.explode(F.sequence(F.lit(0), F.lit(months - 1))).alias("_k"), "month", "_d", "_o"
-    ).select(*by, F.add_months("month", F.col("_k")).alias("month"), "_d", "_o")
-    windowed = spread.groupBy(*by, "month").agg(F.sum("_d").alias("delivered_3m"), F.sum("_o").alias("on_time_3m"))
+    return rolling_of_counts(countable(base, by), by, slicers, months)
+
+
+def rolling_of_counts(counts: DataFrame, by: Sequence[str], slicers: Slicers, months: int = 3) -> DataFrame:
+    """``rolling_otd`` from counts of any grain up to a day, which end with the date slicer.
+
+    Each monthly total is sent to the months whose window holds it, then
+    summed: an equi-aggregation rather than a range join.
+    """
+    # The days of an earlier month that only the window of a month cut by the slicer reaches.
+    reached = F.lit(False)
+    if slicers.date_to is not None:
+        start, end = rolling_window(slicers.date_to, months)
+        if start.day > 1:
+            reached = (F.col("month") == month_start(F.lit(start))) & (F.col("shipment_date") >= F.lit(start))
+    monthly = counts.groupBy(*by, "month").agg(
+        F.sum("delivered").alias("_d"), F.sum("on_time").alias("_o"),
+        F.sum(F.when(reached, F.col("delivered"))).alias("_late_d"), F.sum(F.when(reached, F.col("on_time"))).alias("_late_o"))
+    windows = [F.struct(F.add_months("month", k).alias("month"), F.col("_d").alias("d"), F.col("_o").alias("o")) for k in range(months)]
+    windows.append(F.struct(F.add_months("month", months).alias("month"), F.col("_late_d").alias("d"), F.col("_late_o").alias("o")))
+    windowed = monthly.select(*by, F.explode(F.array(*windows)).alias("_w")).groupBy(*by, F.col("_w.month").alias("month")).agg(
+        F.sum("_w.d").alias("delivered_3m"), F.sum("_w.o").alias("on_time_3m"))
     spine = _month_spine(monthly, by)
     out = _null_safe_join(spine, windowed, [*by, "month"]).select(
         *by, "month",

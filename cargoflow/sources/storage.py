@@ -59,11 +59,19 @@ def code_fingerprint() -> str:
 _FINGERPRINT: str | None = None
 
 
+FILES = "table string, path string, length long, modificationTime timestamp"
+
+
+def list_files(spark: SparkSession, data_dir: str, *tables: str) -> DataFrame:
+    """Path, size and time of the tables' files."""
+    return reduce(DataFrame.union, (
+        spark.read.format("binaryFile").option("recursiveFileLookup", True).load(f"{data_dir.rstrip('/')}/{t}.parquet")
+        .select(F.lit(t).alias("table"), "path", "length", "modificationTime") for t in tables))
+
+
 def input_version(spark: SparkSession, data_dir: str, *tables: str) -> str:
     """A digest of the paths, sizes and times of the tables' files: it changes when data are added or replaced."""
-    files = reduce(DataFrame.union, (
-        spark.read.format("binaryFile").option("recursiveFileLookup", True).load(f"{data_dir.rstrip('/')}/{t}.parquet")
-        .select("path", "length", "modificationTime") for t in tables))
+    files = list_files(spark, data_dir, *tables).drop("table")
     return str(files.agg(F.count("*"), F.sum(F.xxhash64(*files.columns).cast("decimal(38,0)"))).first()[:])
 
 
@@ -86,6 +94,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
+def file_names(spark: SparkSession, folder: str) -> list[str]:
+    """Names of the files in a folder; none if there is no such folder."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return [f.getPath().getName() for f in fs.listStatus(hpath) if f.isFile()] if fs.exists(hpath) else []
+
+
 def is_directory(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)

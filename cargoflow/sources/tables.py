@@ -29,8 +29,18 @@ def read_table(spark: SparkSession, data_dir: str, table: str, with_order: bool
     it comes with the scan itself, however many files there are.
     """
     df = spark.read.schema(SCHEMAS[table]).parquet(table_path(data_dir, table))
-    if not with_order:
-        return df
+    return _with_order(df) if with_order else df
+
+
+def read_files(spark: SparkSession, table: str, paths: list[str]) -> DataFrame:
+    """The rows of some files of a table (none gives an empty table), with their order."""
+    if paths:
+        return _with_order(spark.read.schema(SCHEMAS[table]).parquet(*paths))
+    order = StructType().add("file", "string").add("row", "long")
+    return spark.createDataFrame([], StructType([*SCHEMAS[table].fields]).add(SOURCE_ORDER, order))
+
+
+def _with_order(df: DataFrame) -> DataFrame:
     order = F.struct(F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row"))
     return df.select("*", order.alias(SOURCE_ORDER))
 

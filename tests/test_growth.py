@@ -2,6 +2,7 @@
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from cargoflow import queries as q
@@ -45,8 +46,23 @@ def test_month_cut_by_the_date_slicer(spark):
     cut = model.Slicers(date_from=dt.date(2025, 2, 1), date_to=dt.date(2025, 2, 10))
     growth = model.mom_growth(_model(spark), slicers=cut).collect()
     assert [(r.total_shipments, r.prev_month_shipments, r.mom_growth_pct) for r in growth] == [(2, 4, -50.0)]
-    rolling = model.rolling_otd(_model(spark), slicers=cut).collect()
-    assert [(r.delivered_3m, r.on_time_3m) for r in rolling] == [(6, 4)]
+
+
+@pytest.mark.parametrize("end", [dt.date(2025, 2, 10), dt.date(2025, 2, 28), dt.date(2025, 3, 30), dt.date(2025, 3, 31), dt.date(2025, 5, 30)])
+def test_rolling_rate_ends_with_the_date_slicer(spark, end):
+    days = [dt.date(2024, 10, 15) + dt.timedelta(days=i) for i in range(240)]
+    shipments = spark.createDataFrame(
+        [(f"S{i}", d, "Delivered", i % 7 < 4) for i, d in enumerate(days)],
+        "shipment_id string, shipment_date date, status string, is_on_time boolean")
+    star = model.StarModel(shipments, None, None, None, None, None)
+    cut = model.Slicers(date_from=dt.date(2025, 2, 1), date_to=end)
+    last = model.rolling_otd(star, slicers=cut).orderBy("month").collect()[-1]
+    whole = model.rolling_otd_at(star, end).first()
+    assert (last.month, last.delivered_3m, last.on_time_3m) == (end.replace(day=1), whole.delivered, whole.on_time)
+    # Months before the last one have whole months in their window.
+    if end.month > 2:
+        first = model.rolling_otd(star, slicers=cut).orderBy("month").first()
+        assert (first.month, first.delivered_3m) == (dt.date(2025, 2, 1), 31 + 31 + 28)
 
 
 def test_cost_per_kg_without_costs_or_weights(spark):
