@@ -84,9 +84,13 @@ def clean_shipments(shipments: DataFrame) -> DataFrame:
     A first row that is dropped as incomplete is not replaced by a later
     repeat of the same id.
     """
+    return first_per_key(shipments, "shipment_id").transform(require, REQUIRED_SHIPMENT_FIELDS).transform(enrich_shipments)
+
+
+def enrich_shipments(shipments: DataFrame) -> DataFrame:
+    """Clamp measurements and add timing, cost per kilogram and period columns."""
     return (
-        first_per_key(shipments, "shipment_id")
-        .transform(require, REQUIRED_SHIPMENT_FIELDS)
+        shipments
         .transform(parse_dates, ("shipment_date", "expected_delivery", "actual_delivery"))
         .transform(clamp_columns, {
             "weight_kg": ("0.10", None), "distance_km": ("1", None), "shipping_cost": ("0", None),
@@ -131,15 +135,19 @@ def cleaning_report(shipments_clean: DataFrame, inventory_clean: DataFrame) -> D
     # One scan of each table, unioned and aggregated once: no join needed.
     s = shipments_clean.select(F.lit(True).alias("_ship"), "is_on_time", F.lit(False).alias("is_slow_moving"))
     i = inventory_clean.select(F.lit(False).alias("_ship"), F.lit(False).alias("is_on_time"), "is_slow_moving")
-    counts = s.unionByName(i).agg(
+    return report_of_counts(s.unionByName(i).agg(
         F.count_if(F.col("_ship")).alias("shipment_rows"),
-        F.count_if(F.col("_ship") & F.col("is_on_time")).alias("_on_time"),
+        F.count_if(F.col("_ship") & F.col("is_on_time")).alias("on_time_rows"),
         F.count_if(~F.col("_ship")).alias("inventory_rows"),
         F.count_if(~F.col("_ship") & F.col("is_slow_moving")).alias("slow_moving_rows"),
-    )
+    ))
+
+
+def report_of_counts(counts: DataFrame) -> DataFrame:
+    """The report's figures from one row of counts."""
     return counts.select(
         "shipment_rows",
-        round_half_even(F.col("_on_time") * 100, F.col("shipment_rows"), 1).alias("on_time_pct"),
+        round_half_even(F.col("on_time_rows") * 100, F.col("shipment_rows"), 1).alias("on_time_pct"),
         "inventory_rows",
         "slow_moving_rows",
     )

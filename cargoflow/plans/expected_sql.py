@@ -596,7 +596,21 @@ def _summary_statistics() -> str:
 SUMMARY_STATISTICS = _summary_statistics()
 
 
+KPI_AGGREGATES_REFRESH = f"""
+WITH l AS (SELECT shipment_id, sum(loss_amount) AS loss FROM delivery_exceptions GROUP BY 1)
+SELECT s.shipment_date, s.destination_city, s.carrier_id, v.vehicle_type, count(*) AS total_shipments,
+  count(*) FILTER (WHERE status = 'RTO') AS returned_shipments,
+  count(*) FILTER (WHERE status = 'Delivered') AS delivered_shipments,
+  count(*) FILTER (WHERE status = 'Delivered' AND is_on_time) AS on_time_deliveries,
+  count(*) FILTER (WHERE status = 'Delivered' AND attempt_count = 1) AS first_attempt_deliveries,
+  sum(actual_transit_days) FILTER (WHERE status = 'Delivered') AS transit_days,
+  count(actual_transit_days) FILTER (WHERE status = 'Delivered') AS transit_shipments,
+  sum(shipping_cost) AS revenue, count(shipping_cost) AS priced_shipments, sum(weight_kg) AS weight_kg, sum(l.loss) AS exception_loss
+FROM {CLEAN_SHIPMENTS} s LEFT JOIN {CLEAN_VEHICLES} v ON s.vehicle_id = v.vehicle_id LEFT JOIN l ON s.shipment_id = l.shipment_id
+GROUP BY 1, 2, 3, 4"""
+
 EXPECTED_SQL: dict[str, str] = {
+    "kpi_aggregates_refresh": KPI_AGGREGATES_REFRESH,
     "monthly_on_time_delivery": MONTHLY_ON_TIME_DELIVERY,
     "carrier_performance": CARRIER_PERFORMANCE,
     "warehouse_utilisation": WAREHOUSE_UTILISATION,
@@ -668,6 +682,7 @@ EXPECTED_SQL["clean_all_tables"] = _counts("table_name", "rows", {
     "inventory_clean": CLEAN_INVENTORY_SQL, "carriers_clean": CLEAN_CARRIERS_SQL,
     "vehicles_clean": CLEAN_VEHICLES_SQL, "exceptions_clean": "SELECT * FROM delivery_exceptions",
 })
+EXPECTED_SQL["clean_new_exports"] = EXPECTED_SQL["clean_all_tables"]
 EXPECTED_SQL["analysis_suite_run"] = _counts("analysis", "rows_written", {
     name: EXPECTED_SQL[name] for name in (
         "monthly_on_time_delivery", "carrier_performance", "warehouse_utilisation", "city_performance",

@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import calendar
 import datetime as dt
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from functools import reduce
 
@@ -104,7 +104,7 @@ CALENDAR = {
 WAREHOUSE = {"warehouse_name": "warehouse_name", "warehouse_city": "city", "warehouse_state": "state"}
 
 
-def _with_dimensions(s: DataFrame, model: StarModel, by: Sequence[str]) -> DataFrame:
+def with_dimensions(s: DataFrame, model: StarModel, by: Sequence[str]) -> DataFrame:
     """Attach dimension attributes used for grouping (left joins, one row per shipment)."""
     if "carrier_type" in by or "carrier_name" in by:
         s = s.join(model.carriers.select("carrier_id", "carrier_type", "carrier_name"), "carrier_id", "left")
@@ -116,7 +116,7 @@ def _with_dimensions(s: DataFrame, model: StarModel, by: Sequence[str]) -> DataF
     return s.withColumns({c: part(F.col("shipment_date")) for c, part in CALENDAR.items() if c in by})
 
 
-def _null_safe_join(a: DataFrame, b: DataFrame, by: Sequence[str]) -> DataFrame:
+def null_safe_join(a: DataFrame, b: DataFrame, by: Sequence[str]) -> DataFrame:
     """Left join on ``by`` (not empty) where NULL matches NULL; ``b`` adds its other columns."""
     renamed = b.select(*[F.col(c).alias(f"_key_{c}") for c in by], *[c for c in b.columns if c not in by])
     cond = reduce(lambda x, y: x & y, [F.col(c).eqNullSafe(F.col(f"_key_{c}")) for c in by])
@@ -138,7 +138,7 @@ def mom_growth(model: StarModel, by: Sequence[str] = (), slicers: Slicers = Slic
     (per group); empty months count 0. Of a month that the date slicer cuts, only
     the days inside count, against the whole month before.
     """
-    base = _with_dimensions(sliced_shipments(model, slicers, dates=False), model, by)
+    base = with_dimensions(sliced_shipments(model, slicers, dates=False), model, by)
     return growth_of_counts(countable(base, by), by, slicers)
 
 
@@ -151,9 +151,9 @@ def growth_of_counts(counts: DataFrame, by: Sequence[str], slicers: Slicers) ->
         inside = inside & (F.col("shipment_date") <= F.lit(slicers.date_to))
     monthly = counts.groupBy(*by, "month").agg(F.sum(F.when(inside, F.col("n"))).alias("total_shipments"), F.sum("n").alias("_whole"))
     spine = _month_spine(monthly, by)
-    cur = _null_safe_join(spine, monthly, [*by, "month"])
+    cur = null_safe_join(spine, monthly, [*by, "month"])
     prev = monthly.select(*by, F.add_months("month", 1).alias("month"), F.col("_whole").alias("_prev"))
-    out = _null_safe_join(cur, prev, [*by, "month"]).select(
+    out = null_safe_join(cur, prev, [*by, "month"]).select(
         *by, "month",
         F.coalesce(F.col("total_shipments"), F.lit(0)).cast("long").alias("total_shipments"),
         F.coalesce(F.col("_prev"), F.lit(0)).cast("long").alias("prev_month_shipments"),
@@ -173,7 +173,7 @@ def rolling_otd(model: StarModel, by: Sequence[str] = (), slicers: Slicers = Sli
     and before the date slicer. If the slicer ends inside a month, that month's
     window ends there too and is as long as ``rolling_window`` says.
     """
-    base = _with_dimensions(sliced_shipments(model, replace(slicers, date_from=None)), model, by)
+    base = with_dimensions(sliced_shipments(model, replace(slicers, date_from=None)), model, by)
     return rolling_of_counts(countable(base, by), by, slicers, months)
 
 
@@ -197,7 +197,7 @@ def rolling_of_counts(counts: DataFrame, by: Sequence[str], slicers: Slicers, mo
     windowed = monthly.select(*by, F.explode(F.array(*windows)).alias("_w")).groupBy(*by, F.col("_w.month").alias("month")).agg(
         F.sum("_w.d").alias("delivered_3m"), F.sum("_w.o").alias("on_time_3m"))
     spine = _month_spine(monthly, by)
-    out = _null_safe_join(spine, windowed, [*by, "month"]).select(
+    out = null_safe_join(spine, windowed, [*by, "month"]).select(
         *by, "month",
         F.coalesce(F.col("delivered_3m"), F.lit(0)).cast("long").alias("delivered_3m"),
         F.coalesce(F.col("on_time_3m"), F.lit(0)).cast("long").alias("on_time_3m"),
@@ -234,7 +234,7 @@ def rolling_otd_at(model: StarModel, anchor: dt.date, by: Sequence[str] = (), sl
     other slicers apply. One filter and one aggregate.
     """
     start, end = rolling_window(anchor, months)
-    base = _with_dimensions(sliced_shipments(model, slicers, dates=False), model, by)
+    base = with_dimensions(sliced_shipments(model, slicers, dates=False), model, by)
     inside = base.where(F.col("shipment_date").between(F.lit(start), F.lit(end)))
     delivered = F.col("status") == F.lit("Delivered")
     return inside.groupBy(*by).agg(
@@ -274,7 +274,7 @@ def evaluate(model: StarModel, measures: Sequence[str], by: Sequence[str] = (),
         raise ValueError(f"unknown measures: {sorted(unknown)}")
     # Without a grouping, a constant key keeps every per-grain result joinable.
     keys = by or ["_all"]
-    shipments = _with_dimensions(sliced_shipments(model, slicers), model, by)
+    shipments = with_dimensions(sliced_shipments(model, slicers), model, by)
     if not by:
         shipments = shipments.withColumn("_all", F.lit(0))
     ship_cols = [M.SHIPMENT_MEASURES[m]().alias(m) for m in measures if m in M.SHIPMENT_MEASURES]
@@ -283,22 +283,24 @@ def evaluate(model: StarModel, measures: Sequence[str], by: Sequence[str] = (),
         exc = model.exceptions.join(shipments.select("shipment_id", *keys), "shipment_id", "inner")
         exc_agg = exc.groupBy(*keys).agg(*[M.EXCEPTION_MEASURES[m]().alias(m) for m in measures
                                            if m in M.EXCEPTION_MEASURES])
-        result = _null_safe_join(result, exc_agg, keys)
+        result = null_safe_join(result, exc_agg, keys)
+    return add_other_measures(result, model.warehouses, measures, by, lambda others: mom_growth(model, others, slicers),
+                              lambda others: rolling_otd(model, others, slicers)).select(*by, *measures)
+
+
+def add_other_measures(result: DataFrame, warehouses: DataFrame, measures: Sequence[str], by: Sequence[str],
+                       growth: Callable[[list[str]], DataFrame], rolling: Callable[[list[str]], DataFrame]) -> DataFrame:
+    """Attach warehouse and time measures to the figures per group; the latter come from ``growth`` and ``rolling``."""
     wanted = [m for m in measures if m in M.WAREHOUSE_MEASURES]
     if wanted:
         # Warehouse figures do not depend on the shipment grouping: one
         # aggregate row, repeated on every group as literals.
-        figures = model.warehouses.agg(*[M.WAREHOUSE_MEASURES[m]().alias(m) for m in wanted]).first()
+        figures = warehouses.agg(*[M.WAREHOUSE_MEASURES[m]().alias(m) for m in wanted]).first()
         types = {"avg_utilisation_pct": "double", "overcrowded_warehouses": "bigint"}
         result = result.withColumns({m: F.lit(figures[m]).cast(types[m]) for m in wanted})
-    if "mom_growth_pct" in measures or "rolling_otd_pct" in measures:
-        if "month" not in by:
-            raise ValueError("time measures need 'month' in by")
-        others = [c for c in by if c != "month"]
-        if "mom_growth_pct" in measures:
-            result = _null_safe_join(result, mom_growth(model, others, slicers)
-                                     .select(*by, "mom_growth_pct"), by)
-        if "rolling_otd_pct" in measures:
-            result = _null_safe_join(result, rolling_otd(model, others, slicers)
-                                     .select(*by, "rolling_otd_pct"), by)
-    return result.select(*by, *[m for m in measures])
+    for measure, over_time in (("mom_growth_pct", growth), ("rolling_otd_pct", rolling)):
+        if measure in measures:
+            if "month" not in by:
+                raise ValueError("time measures need 'month' in by")
+            result = null_safe_join(result, over_time([c for c in by if c != "month"]).select(*by, measure), by)
+    return result

@@ -3,8 +3,8 @@
 Each job writes under an output folder. The cleaning job overwrites its
 output on every run; the analysis and dashboard jobs are resumable: a
 result whose folder holds a success marker is kept as is, and a missing or
-partial one is (re)written with overwrite. Row counts are read back from
-the stored results, so they describe what was actually written.
+partial one is (re)written with overwrite. Cleaned rows are counted as they
+are written; other row counts are read back from the stored results.
 """
 
 from __future__ import annotations
@@ -13,13 +13,15 @@ import datetime as dt
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from cargoflow.plans import analyses, dashboards
-from cargoflow.plans.cleaning import clean_tables, cleaning_report
+from cargoflow.plans.cleaning import clean_tables, report_of_counts
 from cargoflow.plans.model import date_dimension
-from cargoflow.sources import storage
+from cargoflow.sources import exports, storage
+from cargoflow.sources.schemas import KEYS, SCHEMAS
 from cargoflow.sources.tables import read_csv, write_csv
 
 CLEAN_TABLES = (
@@ -43,18 +45,86 @@ def _count_rows(df: DataFrame, name_col: str, name: str) -> DataFrame:
     return df.agg(F.count(F.lit(1)).alias("_n")).select(F.lit(name).alias(name_col), F.col("_n"))
 
 
+#: What the cleaning report counts besides rows, per cleaned table.
+REPORTED = {"shipments_clean": "is_on_time", "inventory_clean": "is_slow_moving"}
+
+
+def _write_counted(df: DataFrame, path: str, flag: str | None) -> tuple[int, int]:
+    """Write headed text and return the rows written, and those with ``flag``.
+
+    They are counted as they are written. Spark adds up what each part of the
+    output was made from once, also when a task had to be repeated.
+    """
+    seen = Observation()
+    flagged = F.count_if(F.col(flag) if flag else F.lit(False))
+    write_csv(df.observe(seen, F.count(F.lit(1)).alias("rows"), flagged.alias("flagged")), path)
+    return seen.get["rows"], seen.get["flagged"]
+
+
+def _write_clean(clean: dict[str, DataFrame], out_dir: str) -> dict[str, tuple[int, int]]:
+    return run_concurrently({
+        n: (lambda n=n: _write_counted(clean[n], f"{out_dir}/{n}", REPORTED.get(n))) for n in CLEAN_TABLES})
+
+
+def _report(spark: SparkSession, counts: dict[str, tuple[int, int]]) -> DataFrame:
+    row = (*counts["shipments_clean"], *counts["inventory_clean"])
+    return report_of_counts(spark.createDataFrame(
+        [row], "shipment_rows long, on_time_rows long, inventory_rows long, slow_moving_rows long"))
+
+
 def clean_all_tables(raw: dict[str, DataFrame], out_dir: str) -> DataFrame:
     """Clean five tables, pass exceptions through, write six headed CSV tables and the report.
 
     Returns one row per written table with its row count.
     """
     spark = next(iter(raw.values())).sparkSession
-    clean = clean_tables(raw)
-    run_concurrently({name: (lambda n=name: write_csv(clean[n], f"{out_dir}/{n}")) for name in CLEAN_TABLES})
-    stored = read_clean_tables(spark, out_dir, {n: df.schema for n, df in clean.items()})
-    write_csv(cleaning_report(stored["shipments_clean"], stored["inventory_clean"]), f"{out_dir}/cleaning_report")
-    counts = [_count_rows(stored[n], "table_name", n) for n in CLEAN_TABLES]
-    return reduce(DataFrame.unionByName, counts).withColumnRenamed("_n", "rows")
+    counts = _write_clean(clean_tables(raw), out_dir)
+    write_csv(_report(spark, counts), f"{out_dir}/cleaning_report")
+    return spark.createDataFrame([(n, counts[n][0]) for n in CLEAN_TABLES], "table_name string, rows long")
+
+
+#: Raw tables of the cleaning job.
+CLEANED = ("warehouses", "shipments", "inventory", "carriers", "vehicles", "delivery_exceptions")
+_COUNTS = "table_name string, rows long, flagged long"
+
+
+def clean_new_exports(spark: SparkSession, root: str, data_dir: str) -> DataFrame:
+    """Clean only the files that have arrived since the last run, and add the result to the cleaned tables.
+
+    A row whose key an earlier export brought is a repeat, so the cleaned tables
+    (``read_clean_exports``) equal those of a full run over all files. Of earlier
+    exports only the keys are read. Returns the row counts of the whole tables;
+    the report over all of them is stored with each run.
+    """
+    intake = exports.begin(spark, root, data_dir, *CLEANED)
+    done = intake.stored("counts", _COUNTS)
+    if intake.new_files:
+        fresh = {"delivery_exceptions": intake.table("delivery_exceptions")}
+        keys = {}
+        for table in CLEANED[:-1]:
+            key = KEYS[table]
+            fresh[table] = intake.unseen(table, f"keys/{table}", f"{key} {SCHEMAS[table][key].dataType.simpleString()}", key)
+            keys[table] = fresh[table].select(key).distinct()
+        counts = _write_clean(clean_tables(fresh), f"{intake.folder}/clean")
+        run_concurrently({t: (lambda t=t: keys[t].write.mode("overwrite").parquet(f"{intake.folder}/keys/{t}")) for t in keys})
+        added = spark.createDataFrame([(n, *c) for n, c in counts.items()], _COUNTS)
+        added.coalesce(1).write.mode("overwrite").parquet(f"{intake.folder}/counts")
+        done = intake.stored("counts", _COUNTS, own=True)
+        totals = {r.table_name: (r.rows, r.flagged) for r in _total(done).collect()}
+        write_csv(_report(spark, totals), f"{intake.folder}/cleaning_report")
+        exports.finish(intake)
+    return _total(done).select("table_name", "rows")
+
+
+def _total(counts: DataFrame) -> DataFrame:
+    return counts.groupBy("table_name").agg(F.sum("rows").alias("rows"), F.sum("flagged").alias("flagged"))
+
+
+def read_clean_exports(spark: SparkSession, root: str, table: str, schema: StructType) -> DataFrame:
+    """One cleaned table, from all exports taken in."""
+    names = sorted(storage.file_names(spark, f"{root}/_finished"))
+    latest = [n for n in names if n.split("-")[0] == names[-1].split("-")[0]]
+    return read_csv(spark, [f"{root}/{n}/clean/{table}" for n in latest], schema, with_order=False)
 
 
 def read_clean_tables(spark: SparkSession, out_dir: str, schemas: dict) -> dict[str, DataFrame]:

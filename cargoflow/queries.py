@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from cargoflow.operators.dedup import distinct_copies
 from cargoflow.plans import (
-    analyses, cleaning, dashboards, insights, load_planning, loading, model, profiling, risk, runs, tracking, views,
+    aggregates, analyses, cleaning, dashboards, insights, load_planning, loading, model, profiling, risk, runs, tracking, views,
 )
 from cargoflow.sources import storage, synth
 from cargoflow.sources.schemas import KEYS
@@ -147,6 +147,11 @@ def clean_all_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     return runs.clean_all_tables(raw_tables(spark, data_dir), out)
 
 
+def clean_new_exports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean what has arrived since the last run; row counts of the whole cleaned tables."""
+    return runs.clean_new_exports(spark, storage.job_folder(spark, "clean_new_exports", data_dir), data_dir)
+
+
 # Loading and data quality.
 
 def load_raw_tables(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -277,6 +282,12 @@ def measure_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     return model.evaluate(_model(spark, data_dir), ALL_MEASURES, by=["month", "carrier_type"])
 
 
+def kpi_aggregates_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Take new exports into the stored daily figures, and return these."""
+    root = storage.job_folder(spark, "kpi_aggregates", data_dir, keeps_state=True)
+    return aggregates.daily_figures(aggregates.refresh(spark, root, data_dir))
+
+
 def shipments_mom_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     return model.mom_growth(_model(spark, data_dir))
 

@@ -47,6 +47,26 @@ class Intake:
         folders = [f for f in folders if storage.path_exists(self.spark, f"{f}/_SUCCESS")]
         return self.spark.read.schema(schema).parquet(*folders) if folders else self.spark.createDataFrame([], schema)
 
+    def spanned(self, part: str, schema: str, rows: DataFrame, key: str, own: bool = False) -> DataFrame:
+        """``stored`` rows within the range of keys that ``rows`` span, and those without a key.
+
+        Keys that grow with time lie close together in each export's files, so the
+        files of most other exports are skipped by their statistics.
+        """
+        stored = self.stored(part, schema, own=own)
+        if not self.earlier:
+            return stored
+        low, high = rows.agg(F.min(key), F.max(key)).first()
+        return stored.where(F.col(key).isNull() if low is None else F.col(key).isNull() | F.col(key).between(F.lit(low), F.lit(high)))
+
+    def unseen(self, table: str, part: str, schema: str, key: str) -> DataFrame:
+        """The new rows of a table whose key no earlier run stored under ``part``; NULL is a key like any other."""
+        rows = self.table(table)
+        if not self.earlier:
+            return rows
+        known = self.spanned(part, schema, rows, key).select(F.col(key).alias("_seen"))
+        return rows.join(known, F.col(key).eqNullSafe(F.col("_seen")), "left_anti")
+
 
 def begin(spark: SparkSession, root: str, data_dir: str, *tables: str) -> Intake:
     """Find the files of ``tables`` that no finished run under ``root`` has taken in."""
@@ -69,15 +89,3 @@ def finish(intake: Intake) -> None:
     files = intake.spark.createDataFrame(list(intake.new_files), storage.FILES)
     files.coalesce(1).write.mode("overwrite").parquet(f"{intake.folder}/files")
     storage.write_marker(intake.spark, f"{intake.root}/_finished/{intake.name}")
-
-
-def unseen(rows: DataFrame, seen: DataFrame, key: str) -> DataFrame:
-    """Rows whose key is not in ``seen``; NULL is a key like any other.
-
-    Only the range of keys that the rows span is read of ``seen``. Keys that grow
-    with time, stored in order, are skipped file by file and group by group.
-    """
-    low, high = rows.agg(F.min(key), F.max(key)).first()
-    within = F.col(key).isNull() if low is None else F.col(key).isNull() | F.col(key).between(F.lit(low), F.lit(high))
-    known = seen.where(within).select(F.col(key).alias("_seen"))
-    return rows.join(known, F.col(key).eqNullSafe(F.col("_seen")), "left_anti")

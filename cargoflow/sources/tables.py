@@ -66,16 +66,19 @@ CSV_OPTIONS = {
 _EMPTY_MARK = "\ue000"
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType, with_order: bool = True) -> DataFrame:
+def read_csv(spark: SparkSession, path: str | list[str], schema: StructType, with_order: bool = True,
+             breaks_in_fields: bool = True) -> DataFrame:
     """Read a headed CSV table against a declared schema.
 
     Every field is read as text first and then cast, so malformed numbers
     fail loudly instead of silently becoming NULL. Only empty fields are NULL.
     Integers go through decimal so a value written as ``3.0`` still loads.
+    Quoted fields may hold line breaks, so each file is read by one task. Say that
+    no field does (``breaks_in_fields=False``), and large files are split.
     """
     text_schema = StructType([f.__class__(f.name, F.StringType(), True) for f in schema.fields])
     raw = spark.read.options(**CSV_OPTIONS).csv(
-        path, header=True, schema=text_schema, enforceSchema=False, mode="FAILFAST", multiLine=True,
+        path, header=True, schema=text_schema, enforceSchema=False, mode="FAILFAST", multiLine=breaks_in_fields,
         emptyValue=_EMPTY_MARK,
     )
     cols = []

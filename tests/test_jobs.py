@@ -3,12 +3,13 @@
 import os
 import tempfile
 
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from cargoflow import queries as q
-from cargoflow.plans import loading, runs
+from cargoflow.plans import cleaning, loading, runs
 from cargoflow.plans.upsert import merge_into_state
-from cargoflow.sources.tables import read_table
+from cargoflow.sources.tables import read_csv, read_table, write_csv
 
 
 def _modified_times(folder):
@@ -88,8 +89,6 @@ def test_assign_ids_numbers_in_order(spark):
 
 
 def test_csv_round_trip_keeps_text_exactly(spark):
-    from cargoflow.sources.tables import read_csv, write_csv
-
     # Awkward text made up for the test: spaces, separators, quotes, a newline, escapes, emoji.
     texts = [" lead", "trail ", "a,b", 'say "hi"', "two\nlines", "back\\slash", "", None, "Zürich 🚚", "\\\""]
     df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "id int, t string")
@@ -109,3 +108,45 @@ def test_load_table_coerces_types_and_applies_the_load_rule(spark):
     stored = spark.read.parquet(out).collect()
     assert len(stored) == 1 and stored[0]["carrier_name"] == "First" and stored[0]["is_active"] is True
     assert str(spark.read.parquet(out).schema["rating"].dataType) == "DecimalType(3,1)"
+
+
+def test_cleaning_new_exports_equals_a_full_run(spark, sf0001, tmp_path):
+    data, root = str(tmp_path / "data"), str(tmp_path / "state")
+    schemas = {n: df.schema for n, df in cleaning.clean_tables(q.raw_tables(spark, sf0001)).items()}
+    for part, (low, high) in enumerate([(0, 0.4), (0.4, 0.45), (0.45, 1)]):
+        for table in runs.CLEANED:
+            rows = pq.read_table(f"{sf0001}/{table}.parquet")
+            a, b = int(low * rows.num_rows), int(high * rows.num_rows)
+            os.makedirs(f"{data}/{table}.parquet", exist_ok=True)
+            pq.write_table(rows.slice(a, b - a), f"{data}/{table}.parquet/part-{part}.parquet")
+        counts = {r.table_name: r.rows for r in runs.clean_new_exports(spark, root, data).collect()}
+    full = str(tmp_path / "full")
+    assert counts == {r.table_name: r.rows for r in runs.clean_all_tables({t: read_table(spark, data, t) for t in runs.CLEANED}, full).collect()}
+    for name, schema in schemas.items():
+        found, wanted = (sorted(map(str, df.collect())) for df in (
+            runs.read_clean_exports(spark, root, name, schema), read_csv(spark, f"{full}/{name}", schema, with_order=False)))
+        assert found == wanted, name
+    # The last run's report covers all exports.
+    report = "/cleaning_report"
+    assert spark.read.csv(f"{root}/000000-000002{report}", header=True).collect() == spark.read.csv(full + report, header=True).collect()
+
+
+def test_reported_counts_of_empty_tables(spark, sf0001):
+    out = tempfile.mkdtemp(prefix="clean-none-")
+    none = {t: df.where("false") for t, df in q.raw_tables(spark, sf0001).items()}
+    assert {r.rows for r in runs.clean_all_tables(none, out).collect()} == {0}
+    assert spark.read.csv(f"{out}/cleaning_report", header=True).first().shipment_rows == "0"
+
+
+def test_large_text_files_without_breaks_in_fields_are_split(spark, tmp_path):
+    numbers = spark.range(60_000).select("id", F.concat(F.lit("text "), "id").alias("t"))
+    write_csv(numbers.coalesce(1), str(tmp_path / "out"))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "200k")
+    try:
+        whole, split = (read_csv(spark, str(tmp_path / "out"), numbers.schema, breaks_in_fields=b) for b in (True, False))
+        assert whole.rdd.getNumPartitions() == 1 and split.rdd.getNumPartitions() > 4
+        assert split.orderBy("_src_seq").select("id").limit(50_000).agg(F.max("id")).first()[0] == 49_999
+        assert split.count() == 60_000
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
