@@ -71,3 +71,41 @@ def tile_of(position: Column, total: Column, tiles: int) -> Column:
     return F.when(
         r <= head, F.floor((r - 1) / (q + 1)) + 1
     ).otherwise(m + F.floor((r - 1 - head) / F.greatest(q, F.lit(1))) + 1).cast("int")
+
+
+#: Leading characters of a key by which rows are counted before any are ranked.
+CELL_CHARACTERS = 11
+
+
+def tile_sums(df: DataFrame, value: str, key: str, tiles: int, sums: dict[str, Column]) -> DataFrame:
+    """``NTILE(tiles)`` buckets in order of ``value`` and a unique text ``key``, summed up without sorting the rows.
+
+    One row per bucket that isn't empty: ``tile``, ``least`` and ``greatest`` value, ``n``
+    rows and each of ``sums``. Rows are first counted and summed per value and
+    beginning of the key, which keeps their order. Only where a bucket ends inside such a
+    cell, in ``tiles`` - 1 cells at most, are its rows looked at and ranked. Their keys'
+    beginnings are literals, so a scan below can skip all other rows.
+    """
+    checkpoint_root(df.sparkSession)
+    cell = F.substring(F.col(key), 1, CELL_CHARACTERS)
+    own = {"n": F.count(F.lit(1)), **{name: F.sum(c) for name, c in sums.items()}}
+    cells = df.groupBy(F.col(value).alias("value"), cell.alias("cell")).agg(*(c.alias(n) for n, c in own.items())).checkpoint()
+    before = Window.orderBy("value", "cell").rowsBetween(Window.unboundedPreceding, -1)
+    placed = cells.withColumns({
+        "before": F.coalesce(F.sum("n").over(before), F.lit(0)), "total": F.sum("n").over(Window.partitionBy())})
+    placed = placed.withColumns({
+        "tile": tile_of(F.col("before") + 1, F.col("total"), tiles), "last": tile_of(F.col("before") + F.col("n"), F.col("total"), tiles)})
+    found = placed.where("tile = last").select("tile", "value", *own)
+    cut = placed.where("tile < last").orderBy("value", "cell").select("value", "cell", "before", "n", "total").collect()
+    if cut:
+        inside, shift, ranked = F.lit(False), F.lit(None).cast("long"), 0
+        for c in cut:
+            here = (F.col(value) == F.lit(c.value)) & (cell == F.lit(c.cell))
+            inside, shift = inside | here, F.when(here, F.lit(c.before - ranked)).otherwise(shift)
+            ranked += c.n
+        rows = df.where(cell.isin([c.cell for c in cut])).where(inside)
+        position = F.col("_rank") + shift
+        tied = global_index(rows, [F.col(value), F.col(key)], name="_rank").withColumn("tile", tile_of(position, F.lit(cut[0].total), tiles))
+        found = found.unionByName(tied.groupBy("tile", F.col(value).alias("value")).agg(*(c.alias(n) for n, c in own.items())))
+    return found.groupBy("tile").agg(
+        F.min("value").alias("least"), F.max("value").alias("greatest"), *(F.sum(n).alias(n) for n in own))

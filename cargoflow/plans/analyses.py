@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from cargoflow.functions.dates import days_between, month_start
 from cargoflow.functions.labels import band_from_ratio, payment_type
 from cargoflow.functions.numeric import cents, round_half_away
-from cargoflow.operators.ranking import global_index, tile_of
+from cargoflow.operators.ranking import tile_sums
 
 DELIVERED, RTO, DELAYED = "Delivered", "RTO", "Delayed"
 
@@ -195,9 +195,8 @@ def exception_analysis(exceptions: DataFrame) -> DataFrame:
 def delay_quartiles(shipments: DataFrame, buckets: int = 4) -> DataFrame:
     """Late Delivered or Delayed shipments cut into equal-count buckets by days late.
 
-    Rows are ordered by delay, then shipment_id, numbered exactly across the
-    cluster and assigned ``NTILE(buckets)``; buckets differ by at most one
-    row, larger ones first.
+    Rows are ordered by delay, then shipment_id, and assigned ``NTILE(buckets)``;
+    buckets differ by at most one row, larger ones first.
     """
     late = shipments.where(
         F.col("status").isin(DELIVERED, DELAYED) & (F.col("actual_delivery") > F.col("expected_delivery"))
@@ -205,19 +204,17 @@ def delay_quartiles(shipments: DataFrame, buckets: int = 4) -> DataFrame:
         "shipment_id", "weight_kg", "distance_km",
         days_between(F.col("actual_delivery"), F.col("expected_delivery")).alias("delay"),
     )
-    ranked = global_index(late, [F.col("delay"), F.col("shipment_id")], name="_pos", total="_total")
-    tiled = ranked.withColumn("delay_quartile", tile_of(F.col("_pos"), F.col("_total"), buckets))
-    return (
-        tiled.groupBy("delay_quartile").agg(
-            F.min("delay").alias("min_delay"),
-            F.max("delay").alias("max_delay"),
-            round_half_away(F.sum("delay"), F.count("delay"), 1).alias("avg_delay"),
-            _mean2("weight_kg").alias("avg_weight"),
-            _mean2("distance_km").alias("avg_distance"),
-            F.count(F.lit(1)).alias("shipments"),
-        )
-        .orderBy("delay_quartile")
-    )
+    tiles = tile_sums(late, "delay", "shipment_id", buckets, {
+        "days": F.col("delay"), "weight": cents(F.col("weight_kg")), "weighed": F.col("weight_kg").isNotNull().cast("long"),
+        "distance": cents(F.col("distance_km")), "measured": F.col("distance_km").isNotNull().cast("long"),
+    })
+    return tiles.select(
+        F.col("tile").alias("delay_quartile"), F.col("least").alias("min_delay"), F.col("greatest").alias("max_delay"),
+        round_half_away(F.col("days"), F.col("n"), 1).alias("avg_delay"),
+        mean_of_scaled(F.col("weight"), F.col("weighed"), 2).alias("avg_weight"),
+        mean_of_scaled(F.col("distance"), F.col("measured"), 2).alias("avg_distance"),
+        F.col("n").alias("shipments"),
+    ).orderBy("delay_quartile")
 
 
 def monthly_volume(shipments: DataFrame) -> DataFrame:

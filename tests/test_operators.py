@@ -3,9 +3,11 @@
 import datetime as dt
 import random
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from cargoflow.operators import ranking
 from cargoflow.operators.dedup import first_per_key, last_per_key
 from cargoflow.operators.ranking import global_index, tile_of
 from cargoflow.operators.sampling import stratified_sample
@@ -44,6 +46,19 @@ def test_tile_of_equals_ntile(spark):
         assert [r[0] for r in mine.collect()] == [r[0] for r in ref.collect()]
 
 
+@pytest.mark.parametrize("characters", [1, 3, 10])
+def test_tile_sums_equal_ntile_with_many_ties(spark, monkeypatch, characters):
+    monkeypatch.setattr(ranking, "CELL_CHARACTERS", characters)
+    draw = random.Random(characters)
+    for n in (0, 1, 3, 57, 400):
+        keys = draw.sample([f"{a}{i:02d}" for a in ("A", "Ab", "é", "Z9", "") for i in range(100)], n)
+        df = spark.createDataFrame([(k, min(4, draw.randrange(9)), i) for i, k in enumerate(keys)], "k string, v int, x long")
+        wanted = df.withColumn("tile", F.ntile(4).over(Window.orderBy("v", "k"))).groupBy("tile").agg(
+            F.min("v"), F.max("v"), F.count("*"), F.sum("x"))
+        found = ranking.tile_sums(df, "v", "k", 4, {"x": F.col("x")})
+        assert sorted(map(tuple, found.collect())) == sorted(map(tuple, wanted.collect()))
+
+
 def test_consecutive_pairs_match_sorted_neighbours_with_a_hot_entity(spark):
     random.seed(3)
     base = dt.datetime(2025, 1, 1)
