@@ -609,7 +609,16 @@ SELECT s.shipment_date, s.destination_city, s.carrier_id, v.vehicle_type, count(
 FROM {CLEAN_SHIPMENTS} s LEFT JOIN {CLEAN_VEHICLES} v ON s.vehicle_id = v.vehicle_id LEFT JOIN l ON s.shipment_id = l.shipment_id
 GROUP BY 1, 2, 3, 4"""
 
+SILENT_SHIPMENTS_STREAM = """
+WITH n AS (SELECT max(event_time) AS t FROM shipment_events),
+l AS (SELECT shipment_id, event_type, event_time, location,
+  row_number() OVER (PARTITION BY shipment_id ORDER BY event_time DESC, event_id DESC) AS k FROM shipment_events WHERE shipment_id IS NOT NULL)
+SELECT shipment_id, event_type AS last_event_type, event_time AS last_event_time, location AS last_location,
+  (epoch_us(n.t) - epoch_us(event_time)) / 3600000000.0 AS silent_hours
+FROM l, n WHERE k = 1 AND event_time < n.t - INTERVAL 48 HOUR AND coalesce(upper(trim(event_type, ' ')), '') NOT IN ('DELIVERED', 'RTO')"""
+
 EXPECTED_SQL: dict[str, str] = {
+    "silent_shipments_stream": SILENT_SHIPMENTS_STREAM,
     "kpi_aggregates_refresh": KPI_AGGREGATES_REFRESH,
     "monthly_on_time_delivery": MONTHLY_ON_TIME_DELIVERY,
     "carrier_performance": CARRIER_PERFORMANCE,

@@ -382,6 +382,13 @@ def scan_counts_hourly_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_hourly_counts(spark, data_dir)
 
 
+def silent_shipments_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unfinished shipments without a scan for over 48 hours, from alerts raised and withdrawn as scans arrive."""
+    from cargoflow.streaming.tracking_streams import run_silence_alerts
+
+    return run_silence_alerts(spark, data_dir)
+
+
 # Synthesis, sized by and drawn from the given tables.
 
 def stratified_exception_sample(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,8 +15,10 @@ own folder. A stored update log is read back as its latest row per key.
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupStateTimeout
 from pyspark.sql import functions as F
 
 from cargoflow.sources import storage
@@ -150,3 +152,78 @@ def run_hourly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     root = storage.job_folder(spark, "scan_counts_hourly_stream", data_dir, keeps_state=True)
     hourly_scan_counts(scan_stream(spark, data_dir), f"{root}/table", f"{root}/checkpoint")
     return read_update_log(spark, f"{root}/table", ["window_start", "location", "event_type"])
+
+
+#: An unfinished shipment without a scan for longer than this is silent.
+SILENT_HOURS = 48
+FINISHED = ("DELIVERED", "RTO")
+_LAST_SCAN = "micros long, event_id long, event_type string, location string, silent boolean"
+
+
+def _watch(limit_ms: int):
+    """Keep a shipment's last scan; report when it has been silent for the limit, and when it no longer is."""
+    def watch(key, batches, state):
+        last = state.get if state.exists else (None, None, None, None, False)
+        newest = last
+        for scans in batches:
+            if scans.empty:  # only the timer
+                continue
+            top = scans.sort_values(["micros", "event_id"]).iloc[-1]
+            if newest[0] is None or (top.micros, top.event_id) > newest[:2]:
+                newest = (int(top.micros), int(top.event_id), top.event_type, top.location, False)
+        finished = (newest[2] or "").strip(" ").upper() in FINISHED
+        # Alerts are due by whole milliseconds, a moment early at most.
+        due, now = newest[0] // 1000 + limit_ms - 1, state.getCurrentWatermarkMs()
+        silent = not finished and (state.hasTimedOut or due <= now)
+        state.update((*newest[:4], silent))
+        if not finished and not silent:
+            state.setTimeoutTimestamp(due)
+        if silent != last[4] or (silent and newest[:2] != last[:2]):
+            yield pd.DataFrame({
+                "shipment_id": [key[0]], "silent": [silent], "last_event_type": [newest[2]], "last_micros": [newest[0]],
+                "last_location": [newest[3]]})
+
+    return watch
+
+
+def silence_alerts(scans: DataFrame, out_dir: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Raise an alert when an unfinished shipment falls silent, and withdraw it when a newer scan arrives.
+
+    Time is that of the newest scan seen so far. It runs on a column of its own,
+    which is empty in the scans that reach the shipments' state. So no scan
+    is dropped for being late. Each shipment sets a timer on its last scan; copies change nothing.
+    """
+    epoch = F.lit("1970-01-01").cast("timestamp_ntz")
+    micros = F.timestamp_diff("MICROSECOND", epoch, F.col("event_time"))
+    moment, none = F.timestamp_micros(micros), F.lit(None).cast("timestamp")
+    # A scan without a shipment only moves the time on.
+    ticks = F.when(F.col("shipment_id").isNull(), F.array(moment)).otherwise(F.array(moment, none))
+    watched = scans.select("shipment_id", "event_id", "event_type", "location", micros.alias("micros"), F.explode(ticks).alias("clock"))
+    alerts = (
+        watched.withWatermark("clock", "0 seconds").where(F.col("clock").isNull())
+        .groupBy("shipment_id").applyInPandasWithState(
+            _watch(SILENT_HOURS * 3_600_000),
+            "shipment_id string, silent boolean, last_event_type string, last_micros long, last_location string",
+            _LAST_SCAN, "update", GroupStateTimeout.EventTimeTimeout)
+    )
+    return _run(alerts.writeStream.outputMode("update").foreachBatch(_batch_writer(out_dir)), checkpoint, available_now)
+
+
+def run_silence_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the alerts over everything that has arrived; return those that stand at the time of the newest scan."""
+    root = storage.job_folder(spark, "silent_shipments_stream", data_dir, keeps_state=True)
+    silence_alerts(scan_stream(spark, data_dir), f"{root}/table", f"{root}/checkpoint")
+    return standing_alerts(read_update_log(spark, f"{root}/table", ["shipment_id"]),
+                           spark.read.schema(SHIPMENT_EVENTS).parquet(table_path(data_dir, "shipment_events")))
+
+
+def standing_alerts(alerts: DataFrame, scans: DataFrame) -> DataFrame:
+    """Alerts not withdrawn, with the exact time since the last scan."""
+    epoch = F.lit("1970-01-01").cast("timestamp_ntz")
+    now = scans.agg(F.max(F.timestamp_diff("MICROSECOND", epoch, F.col("event_time")))).first()[0] or 0
+    silent = F.lit(now) - F.col("last_micros")
+    hour = 3_600_000_000
+    return alerts.where(F.col("silent") & (silent > SILENT_HOURS * hour)).select(
+        "shipment_id", "last_event_type",
+        F.timestamp_add("MICROSECOND", F.col("last_micros"), epoch).alias("last_event_time"), "last_location",
+        (silent / F.lit(float(hour))).alias("silent_hours"))

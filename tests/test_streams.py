@@ -1,5 +1,6 @@
 """Streaming jobs survive a restart and agree with the batch answer."""
 
+import datetime as dt
 import os
 import tempfile
 
@@ -7,7 +8,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from cargoflow.streaming.tracking_streams import (
-    dedup_scans, hourly_scan_counts, latest_status, read_update_log, scan_stream,
+    dedup_scans, hourly_scan_counts, latest_status, read_update_log, scan_stream, silence_alerts, standing_alerts,
 )
 from cargoflow.sources.schemas import SHIPMENT_EVENTS
 
@@ -55,3 +56,22 @@ def test_latest_status_and_hourly_counts_after_restart(spark, sf0001):
     assert got == exp
     hourly = read_update_log(spark, paths["hourly"][0], ["window_start", "location", "event_type"])
     assert hourly.agg(F.sum("scans")).collect()[0][0] == events.count()
+
+
+def test_silence_is_reported_and_withdrawn_across_restarts(spark, tmp_path):
+    start = dt.datetime(2025, 3, 1)
+    scans = f"{tmp_path}/shipment_events.parquet"
+    arrivals = [
+        [(1, "A", 0, "Picked Up"), (2, "B", 1, "Picked Up"), (3, "C", 2, "Delivered ")],
+        [(4, None, 60, "In Transit")],  # moves the time on: A and B are silent, C is done
+        [(5, "A", 50, "In Transit"), (1, "A", 0, "Picked Up")],  # late, but newer than A's last scan
+        [(6, "D", 110, None), (7, "B", 70, "rto")],  # A is silent again, B is done
+    ]
+    seen = []
+    for part, rows in enumerate(arrivals):
+        data = [(i, s, start + dt.timedelta(hours=h), kind, None, None) for i, s, h, kind in rows]
+        spark.createDataFrame(data, SHIPMENT_EVENTS).coalesce(1).write.mode("append").parquet(scans)
+        silence_alerts(scan_stream(spark, str(tmp_path)), f"{tmp_path}/out", f"{tmp_path}/checkpoint")
+        log = read_update_log(spark, f"{tmp_path}/out", ["shipment_id"])
+        seen.append({r.shipment_id: r.silent_hours for r in standing_alerts(log, spark.read.parquet(scans)).collect()})
+    assert seen == [{}, {"A": 60.0, "B": 59.0}, {"B": 59.0}, {"A": 60.0}]
