@@ -30,6 +30,8 @@ LENGTH = 400
 REACH = 256
 #: Different pieces of one anchor that a single shard takes, and bytes whose suffixes are sorted at a time.
 SHARD_PIECES, SHARD_BYTES = 64, 1 << 20
+#: A kind of piece that more than one in so many pieces belong to is joined by a broadcast.
+HOT_KINDS = 100_000
 #: Least number of ranges of string hashes in which shards are merged, and shards for which one more is made.
 MERGE_RANGES, SHARDS_PER_RANGE = 64, 64
 
@@ -266,8 +268,13 @@ def find_repeats(df: DataFrame, key: str = "doc_id", text: str = "text", length:
     mixed = repeated.where("not all_equal")
     kinds = mixed.groupBy("anchor", "content_id").agg(
         F.count("*").alias("places"), F.min(F.struct("text_id", "start", "stop")).alias("place")).checkpoint()
+    # Fewer than HOT_KINDS of them can each hold more than that part of all pieces, so these are broadcast: their pieces stay where they are.
+    often = F.col("places") * HOT_KINDS > F.lit(mixed.count())
+    same = ["anchor", "content_id"]
+    marked = mixed.join(F.broadcast(kinds.where(often & (F.col("places") > 1)).select(*same, F.lit(True).alias("_hot"))), same, "left")
+    others = marked.where("_hot is null").join(kinds.where(~often & (F.col("places") > 1)).select(*same), same)
     whole = repeated.where("all_equal").select("text_id", "start", "stop").union(
-        mixed.join(kinds.where("places > 1").select("anchor", "content_id"), ["anchor", "content_id"]).select("text_id", "start", "stop"))
+        marked.where("_hot").select("text_id", "start", "stop")).union(others.select("text_id", "start", "stop"))
 
     # The texts in question, once each, for the suffix arrays and for cutting.
     stored = texts.select("text_id", "_text").join(repeated.select("text_id").distinct(), "text_id", "left_semi").dropDuplicates(["text_id"]).checkpoint()

@@ -136,3 +136,20 @@ def test_nearest_vectors_equal_brute_force(spark, monkeypatch):
     assert {tuple(r) for r in found.collect()} == wanted
     assert nearest.top_inner_products(df.where("vec_id = 0"), F.lit(True)).count() == 0
     assert nearest.top_inner_products(df.where("false"), F.lit(True)).count() == 0
+
+
+def test_passages_of_fifty_to_eighty_words_are_removed_where_they_reach_the_length(spark):
+    """What goes is decided by bytes alone, so a passage of 50 words stays if it is shorter than 400 bytes."""
+    draw = random.Random(12)
+
+    def prose(n):
+        return " ".join("".join(draw.choices("abcdefghijklmnop", k=draw.randrange(2, 9))) for _ in range(n))
+
+    passages = [prose(n) for n in range(50, 81, 2)]
+    made = [f"{prose(40)} {p} {prose(40)}" for p in passages for _ in range(3)] + [prose(200) for _ in range(20)]
+    found = {r.doc_id: sum(s.end - s.start for s in r.removed) for r in repeats.find_repeats(documents(spark, made)).collect()}
+    for i, removed in found.items():
+        # The spaces around a passage, and chance, may be shared too.
+        size = len(passages[i // 3]) if i < 3 * len(passages) else 0
+        assert (removed == 0) if size + 2 < 400 else (size <= removed <= size + 8), (i, size, removed)
+    assert 0 < sum(len(p) < 398 for p in passages) < len(passages)
