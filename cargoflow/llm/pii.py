@@ -1,10 +1,11 @@
 """Personal data: exact patterns, plus a conditional random field over word shapes.
 
 The patterns find well-formed addresses and numbers. The random field learns
-word shapes from a small fixed table, in which near misses are labelled as
-personal data and look-alikes as other, and finds what is written nearly like them, such as a phone number without its country code or a card number
-with a mistyped digit. It is trained and decoded in NumPy, a batch of word
-sequences at a time.
+word shapes, and the words around them, from a small fixed table, in which near
+misses are labelled as personal data and look-alikes as other. It finds what is
+written nearly like them, such as a phone number without its country code or a
+card number with a mistyped digit. It is trained and decoded in NumPy, a batch of
+word sequences at a time.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cargoflow.llm import spans as sp
-from cargoflow.llm.texts import TextBlock, with_columns_from_text
+from cargoflow.llm.texts import TextBlock, free_name, with_columns_from_text
 
 LOCAL_PART = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 EMAIL = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
@@ -49,7 +50,7 @@ EXAMPLES = {
         "3782 822463 10006", "3782-822463-10006", "6304000000000000018", "5500 0000 0000 0005", "5500-0000-0000-0005", "411111111111111112"),
     "phone": (
         "+1 (212) 555-0142", "+1 212 555 0142", "+49 30 1234567", "+442079460958", "(212) 555-0142", "(212)555-0142", "212-555-0142", "212.555.0142",
-        "212 555-0142", "212 555 0142", "1-212-555-0142", "1 (212) 555-0142", "555-0142", "2125550142", "02079460958", "020 7946 0958",
+        "212 555-0142", "212 555 0142", "1-212-555-0142", "1 (212) 555-0142", "555-0142", "6465550123", "02079460958", "020 7946 0958",
         "(020) 7946 0958", "0171 4960123", "0171-4960123", "0171/4960123", "(030) 123456", "030/1234567", "01.23.45.67.89", "01-23-45-67-89"),
     "other": (
         "7", "12", "350", "4711", "12345", "123456", "1234567", "12345678", "1715950000000", "2024", "1987", "2019 2020 2021 2022", "1999 2003",
@@ -62,6 +63,17 @@ EXAMPLES = {
         "123e4567-e89b-12d3-a456-426614174000", "https://example.org/2024/05/17", "page-12.html"),
 }
 
+#: Numbers whose shape says too little, and words before and after them that tell what they are.
+UNCLEAR = ("6465550123", "02079460958", "555-0142", "1234567")
+CUES_BEFORE = {
+    "phone": ("call", "phone", "tel", "telephone", "mobile", "cell", "fax", "dial", "text", "whatsapp", "ring", "sms", "number", "contact"),
+    "other": ("time", "timestamp", "ts", "epoch", "since", "until", "id", "order", "ticket", "invoice", "ref", "job", "pid", "offset", "size", "version"),
+}
+CUES_AFTER = {"phone": (), "other": ("info", "warn", "warning", "error", "debug", "trace", "fatal", "get", "post", "ms", "seconds", "bytes", "rows", "items")}
+#: Characters in which the words around a sequence are looked for.
+AROUND = 64
+NO_WORDS = ("p", "p", "n")
+
 
 def passes_luhn(digits: str) -> bool:
     total = sum(map(int, digits[-1::-2])) + sum(sum(divmod(2 * int(d), 10)) for d in digits[-2::-2])
@@ -110,6 +122,10 @@ def shape_features(word_shape: str) -> list[int]:
     return [crc32(p.encode()) % SHAPE_FEATURES for p in parts]
 
 
+def _word_feature(word: str) -> int:
+    return crc32(word.encode()) % SHAPE_FEATURES
+
+
 def sequences(text: str) -> list[list[tuple[int, int]]]:
     """Notable words as (start, end), those with one space between them together."""
     found: list[list[tuple[int, int]]] = []
@@ -121,6 +137,13 @@ def sequences(text: str) -> list[list[tuple[int, int]]]:
     return found
 
 
+def around(text: str, start: int, end: int) -> tuple[str, str, str]:
+    """Features of the two words before a sequence and the one after it; words hold letters only."""
+    before = re.findall(r"[^\W\d_]+", text[max(0, start - AROUND):start])[-2:]
+    after = re.search(r"[^\W\d_]+", text[end:end + AROUND])
+    return (*("p" + w.lower() for w in before), *NO_WORDS[len(before):2], "n" + after[0].lower() if after else "n")
+
+
 @dataclass(frozen=True)
 class ShapeField:
     """Weights of a linear-chain conditional random field over ``LABELS``."""
@@ -130,7 +153,7 @@ class ShapeField:
     first: np.ndarray
 
 
-def _scores(shapes: list[list[str]], emission: np.ndarray, known: dict[str, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+def _scores(shapes: list[list[str]], near: list[tuple[str, str, str]], emission: np.ndarray, known: dict[str, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     """Label scores of every word, padded to the longest sequence, and the lengths."""
     lengths = np.array([len(s) for s in shapes])
     out = np.zeros((len(shapes), lengths.max(initial=1), len(LABELS)))
@@ -141,6 +164,7 @@ def _scores(shapes: list[list[str]], emission: np.ndarray, known: dict[str, np.n
                     known.clear()
                 known[w] = emission[shape_features(w)].sum(0)
             out[i, j] = known[w]
+        out[i, :len(s)] += emission[[_word_feature(w) for w in near[i]]].sum(0)
     return out, lengths
 
 
@@ -164,21 +188,21 @@ def viterbi(scores: np.ndarray, lengths: np.ndarray, field: ShapeField) -> np.nd
     return labels
 
 
-def fit_shape_field(table: list[tuple[list[str], list[int], int]], steps: int = 150, rate: float = 0.1,
+def fit_shape_field(table: list[tuple[list[str], list[int], int, tuple[str, str, str]]], steps: int = 150, rate: float = 0.1,
                     decay: float = 1e-3) -> ShapeField:
-    """Maximise the likelihood of labelled shape sequences (shapes, labels, count) by Adam."""
+    """Maximise the likelihood of labelled shape sequences (shapes, labels, count, words around) by Adam."""
     k = len(LABELS)
     if not table:
         certain = np.zeros((SHAPE_FEATURES, k))
         return ShapeField(certain, np.zeros((k, k)), np.eye(k)[0])
-    n, longest = len(table), max(len(s) for s, _, _ in table)
-    features = np.zeros((n, longest, 5), np.int64)
+    n, longest = len(table), max(len(s) for s, *_ in table)
+    features = np.zeros((n, longest, 8), np.int64)
     truth, mask = np.zeros((n, longest, k)), np.zeros((n, longest), bool)
-    for i, (shapes, labels, _) in enumerate(table):
-        features[i, :len(shapes)] = [shape_features(s) for s in shapes]
+    for i, (shapes, labels, _, near) in enumerate(table):
+        features[i, :len(shapes)] = [[*shape_features(s), *map(_word_feature, near)] for s in shapes]
         truth[i, np.arange(len(labels)), labels] = 1
         mask[i, :len(shapes)] = True
-    weight = np.sqrt([c for _, _, c in table])
+    weight = np.sqrt([c for _, _, c, _ in table])
     weight /= weight.sum()
     pairs = np.einsum("n,nta,ntb->ab", weight, truth[:, :-1], truth[:, 1:])
     size = SHAPE_FEATURES * k
@@ -200,7 +224,7 @@ def fit_shape_field(table: list[tuple[list[str], list[int], int]], steps: int =
         wrong = (share - truth) * weight[:, None, None]
         joint = np.exp(forward[:, :-1, :, None] + transition + (scores + backward)[:, 1:, None] - total[:, None, None, None])
         grad = np.concatenate([
-            np.stack([np.bincount(features.ravel(), np.repeat(wrong[:, :, c].ravel(), 5), SHAPE_FEATURES)
+            np.stack([np.bincount(features.ravel(), np.repeat(wrong[:, :, c].ravel(), 8), SHAPE_FEATURES)
                       for c in range(k)], 1).ravel(),
             (np.einsum("ntab,nt,n->ab", joint, mask[:, 1:], weight) - pairs).ravel(),
             wrong[:, 0].sum(0),
@@ -210,17 +234,20 @@ def fit_shape_field(table: list[tuple[list[str], list[int], int]], steps: int =
     return ShapeField(w[:size].reshape(-1, k), w[size:-k].reshape(k, k), w[-k:])
 
 
-def labelled_shapes() -> list[tuple[list[str], list[int], int]]:
-    """Shapes and labels of the examples: each alone, and personal data beside other numbers too."""
+def labelled_shapes() -> list[tuple[list[str], list[int], int, tuple[str, str, str]]]:
+    """Shapes and labels of the examples: each alone, personal data beside other numbers, and unclear numbers by the words around them."""
     rows = []
     for kind, examples in EXAMPLES.items():
         for example in examples:
             shapes = [shape(w) for w in example.split()]
             labels = [LABELS.index(kind)] * len(shapes)
-            rows.append((shapes, labels, 4))
+            rows.append((shapes, labels, 4, NO_WORDS))
             if kind != "other":
-                rows += [([*shapes, shape(w)], [*labels, 0], 1) for w in ("12", "2024")]
-                rows += [([shape(w), *shapes], [0, *labels], 1) for w in ("7.", "2024")]
+                rows += [([*shapes, shape(w)], [*labels, 0], 1, NO_WORDS) for w in ("12", "2024")]
+                rows += [([shape(w), *shapes], [0, *labels], 1, NO_WORDS) for w in ("7.", "2024")]
+    for kind in CUES_BEFORE:
+        cues = [("p" + w, "p", "n") for w in CUES_BEFORE[kind]] + [("p", "p", "n" + w) for w in CUES_AFTER[kind]]
+        rows += [([shape(number)], [LABELS.index(kind)], 4, near) for number in UNCLEAR for near in cues]
     return rows
 
 
@@ -254,13 +281,14 @@ def _field_spans(text: str, words: list[tuple[int, int]], labels: np.ndarray) ->
 def personal_data(texts: list[str], field: ShapeField, known: dict[str, np.ndarray]) -> list[list[tuple[str, int, int]]]:
     """Spans of each text: exact ones, and those of the random field that overlap none of them."""
     out: list[list] = [[] for _ in texts]
-    where, shapes = [], []
+    where, shapes, near = [], [], []
     for i, t in enumerate(texts):
         if NOTABLE.search(t):
             out[i] = exact_spans(t)
             for words in sequences(t):
                 where.append((i, words))
                 shapes.append([shape(t[a:b]) for a, b in words])
+                near.append(around(t, words[0][0], words[-1][1]))
     exact = [list(s) for s in out]
     # Sequences of like length together, so that little of a batch is padding.
     order = sorted(range(len(where)), key=lambda k: len(shapes[k]))
@@ -270,7 +298,7 @@ def personal_data(texts: list[str], field: ShapeField, known: dict[str, np.ndarr
         while stop < len(order) and (stop + 1 - at) * len(shapes[order[stop]]) <= 50_000:
             stop += 1
         part = order[at:stop]
-        scores, lengths = _scores([shapes[k] for k in part], field.emission, known)
+        scores, lengths = _scores([shapes[k] for k in part], [near[k] for k in part], field.emission, known)
         for k, labels in zip(part, viterbi(scores, lengths, field), strict=True):
             i, words = where[k]
             if labels.any():
@@ -314,6 +342,6 @@ def mask(text: str, found: list[tuple[str, int, int]]) -> str:
 
 def mask_personal_data(df: DataFrame, field: ShapeField, text: str = "text") -> DataFrame:
     """Replace personal data in the texts. Null texts stay null; columns keep their order."""
-    masked = "_masked"
+    masked = free_name(df, "masked")
     done = _each_block(df, field, text, f"{masked} string", mask, keep_text=True)
     return done.withColumn(text, F.when(F.col(text).isNotNull(), F.col(masked))).select(*df.columns)

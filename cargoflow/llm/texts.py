@@ -122,6 +122,13 @@ def with_columns_from_text(
     return source.mapInArrow(run, StructType([*kept, *new]))
 
 
+def free_name(df: DataFrame, name: str) -> str:
+    """A column name that ``df`` doesn't have yet, beginning with ``name``."""
+    while name.lower() in map(str.lower, df.columns):
+        name += "_"
+    return name
+
+
 def lower_latin(data: np.ndarray) -> np.ndarray:
     """Lower-case ASCII and Latin-1 letters of UTF-8 bytes."""
     out = data + ((data >= 65) & (data <= 90)).astype(np.uint8) * np.uint8(32)

@@ -103,6 +103,16 @@ def test_near_misses_are_personal_data_and_look_alikes_are_not():
     assert found[-2:] == [[("card_like", 0, 16), ("card_like", 17, 33)], [("ip_like", 0, 10), ("ip", 11, 20)]]
 
 
+def test_words_around_a_number_tell_what_it_is():
+    # Numbers made up for the test.
+    phones = ["call 2125550142", "Please call us: 2125550142 today", "my mobile is 2125550199."]
+    others = ["1715950123 INFO request done", "request at time 1715950123 ended", "order 2125550142 has shipped", "ts 1715950123"]
+    examples = {e for group in pii.EXAMPLES.values() for e in group} | {*pii.UNCLEAR}
+    assert not examples & {"2125550142", "1715950123", "2125550199"}
+    found = pii.personal_data([*phones, *others], pii.train(), {})
+    assert [[k for k, *_ in f] for f in found] == [["phone_like"]] * len(phones) + [[]] * len(others)
+
+
 def test_benchmark_text_against_plain_search(spark):
     draw = random.Random(4)
     words = ["The", "cat", "sat", "on", "É", "mat9", "x"]
