@@ -3,26 +3,29 @@
 Each stage takes the session, the documents that the stage before kept and the
 folder of the raw tables. What it returns is stored as Parquet before the next
 stage reads it, so a stage that fails or loses executors never repeats the work
-of the others.
+of the others. A run that stopped goes on after its last finished stage.
+
+Rows with a null or empty text pass all stages, and so do rows without a key. Of
+repeated rows one stays. Columns that a table has besides are kept up to the last stage.
 """
 
 from __future__ import annotations
 
-from uuid import uuid4
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cargoflow.llm import bpe, decontamination, jaccard_join, pii, toxicity
 from cargoflow.llm.queries import default_vocabulary, read
-from cargoflow.sources.storage import checkpoint_root
+from cargoflow.llm.texts import free_name
+from cargoflow.sources import storage
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents whose toxicity score stays below the threshold."""
     model = toxicity.fit_from_labels(docs, read(spark, sf_dir, "labels"))
-    scored = toxicity.score_toxicity(docs, model, score="_toxicity")
-    return scored.where(F.col("_toxicity") < toxicity.THRESHOLD).select(*docs.columns)
+    score = free_name(docs, "toxicity")
+    scored = toxicity.score_toxicity(docs, model, score=score)
+    return scored.where(F.col(score) < toxicity.THRESHOLD).select(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -57,11 +60,17 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Run all stages on the documents under ``sf_dir``; each stage's result is kept in the shared folder."""
-    folder = f"{checkpoint_root(spark)}/corpus/{uuid4().hex}"
+    """Run all stages on the documents under ``sf_dir``.
+
+    Each stage's result is kept in the shared folder, under a name made from the
+    input's files and the version of the code. Stages that are finished there are read, not repeated.
+    """
+    version = storage.input_version(spark, sf_dir, "documents", "labels", "benchmark")
+    folder = storage.job_folder(spark, "corpus", sf_dir, version, *(name for name, _ in STAGES))
     docs = read(spark, sf_dir, "documents")
     for number, (name, stage) in enumerate(STAGES, 1):
         path = f"{folder}/{number}_{name}"
-        stage(spark, docs, sf_dir).write.parquet(path)
+        if not storage.path_exists(spark, f"{path}/_SUCCESS"):
+            stage(spark, docs, sf_dir).write.mode("overwrite").parquet(path)
         docs = spark.read.parquet(path)
     return docs
