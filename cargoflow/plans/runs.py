@@ -77,8 +77,13 @@ def clean_all_tables(raw: dict[str, DataFrame], out_dir: str) -> DataFrame:
 
     Returns one row per written table with its row count.
     """
-    spark = next(iter(raw.values())).sparkSession
-    counts = _write_clean(clean_tables(raw), out_dir)
+    return write_clean_tables(clean_tables(raw), out_dir)
+
+
+def write_clean_tables(clean: dict[str, DataFrame], out_dir: str) -> DataFrame:
+    """Write tables that are cleaned already, as ``clean_all_tables`` does."""
+    spark = next(iter(clean.values())).sparkSession
+    counts = _write_clean(clean, out_dir)
     write_csv(_report(spark, counts), f"{out_dir}/cleaning_report")
     return spark.createDataFrame([(n, counts[n][0]) for n in CLEAN_TABLES], "table_name string, rows long")
 
@@ -122,9 +127,7 @@ def _total(counts: DataFrame) -> DataFrame:
 
 def read_clean_exports(spark: SparkSession, root: str, table: str, schema: StructType) -> DataFrame:
     """One cleaned table, from all exports taken in."""
-    names = sorted(storage.file_names(spark, f"{root}/_finished"))
-    latest = [n for n in names if n.split("-")[0] == names[-1].split("-")[0]]
-    return read_csv(spark, [f"{root}/{n}/clean/{table}" for n in latest], schema, with_order=False)
+    return read_csv(spark, [f"{root}/{n}/clean/{table}" for n in exports.finished(spark, root)], schema, with_order=False)
 
 
 def read_clean_tables(spark: SparkSession, out_dir: str, schemas: dict) -> dict[str, DataFrame]:
@@ -152,16 +155,14 @@ def analysis_suite_run(loaded_tables: dict[str, DataFrame], out_dir: str) -> Dat
 def dashboard_refresh_run(raw: dict[str, DataFrame], out_dir: str) -> DataFrame:
     """Clean the raw tables, then build and store the fourteen dashboard datasets."""
     spark = next(iter(raw.values())).sparkSession
-    clean_dir = f"{out_dir}/clean"
-    if not storage.path_exists(spark, f"{clean_dir}/cleaning_report/_SUCCESS"):
-        clean_all_tables(raw, clean_dir)
-    # The datasets read a typed copy, so the text is not parsed for each of them.
-    typed = {
+    # Tables are cleaned once, into typed files; the text and the datasets are made from these.
+    run_concurrently({
         n: (lambda df=df, path=f"{out_dir}/typed/{n}": df.write.mode("overwrite").parquet(path))
         for n, df in clean_tables(raw).items() if not storage.path_exists(spark, f"{out_dir}/typed/{n}/_SUCCESS")
-    }
-    run_concurrently(typed)
+    })
     clean = {n: spark.read.parquet(f"{out_dir}/typed/{n}") for n in CLEAN_TABLES}
+    if not storage.path_exists(spark, f"{out_dir}/clean/cleaning_report/_SUCCESS"):
+        write_clean_tables(clean, f"{out_dir}/clean")
     return _store_resumable(dashboards.build_datasets(clean), f"{out_dir}/datasets", "dataset")
 
 

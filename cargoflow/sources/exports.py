@@ -68,11 +68,16 @@ class Intake:
         return rows.join(known, F.col(key).eqNullSafe(F.col("_seen")), "left_anti")
 
 
+def finished(spark: SparkSession, root: str) -> list[str]:
+    """Names of the folders that count: the finished runs of the latest series, in order."""
+    names = sorted(n for n in storage.file_names(spark, f"{root}/_finished") if n.replace("-", "").isdigit())
+    return [n for n in names if n.split("-")[0] == names[-1].split("-")[0]]
+
+
 def begin(spark: SparkSession, root: str, data_dir: str, *tables: str) -> Intake:
     """Find the files of ``tables`` that no finished run under ``root`` has taken in."""
-    names = sorted(storage.file_names(spark, f"{root}/_finished"))
-    series = names[-1].split("-")[0] if names else "000000"
-    earlier = [n for n in names if n.startswith(series)]
+    earlier = finished(spark, root)
+    series = earlier[0].split("-")[0] if earlier else "000000"
     listed = storage.list_files(spark, data_dir, *tables)
     if earlier:
         taken = spark.read.schema(listed.schema).parquet(*(f"{root}/{n}/files" for n in earlier))
