@@ -1,18 +1,22 @@
-"""License notices found by their exact names, and full texts by compression with each license's wording.
-
-A notice names its license and version, and those words have to agree exactly.
-A full text may differ in a few words. It shrinks more when the compressor may
-refer to the license's own wording, so of several licenses whose words fit, the
-one that saves most is taken. Words are compared without line breaks and
-punctuation, so notices may span lines and stand in comments.
+"""License notices and full texts, found by compression with each license's wording and confirmed word by word.
+
+Candidates are blocks of text that name a license or repeat much of a known
+wording. Each block is compressed with every license's wording as dictionary. It
+shrinks most with that of its own license, so licenses are tried in the order of what they
+save, and the first one whose words agree is taken. A notice has to hold the license's
+name and version exactly; in a full text some words may differ. Words are compared
+without line breaks and punctuation, so notices may span lines and stand in comments.
 """
 
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from functools import cache
+from itertools import islice, takewhile
 from pathlib import Path
 
+import numpy as np
 import zstandard
 from pyspark.sql import DataFrame
 
@@ -43,10 +47,11 @@ TAIL_BREAK, SENTENCE_END = re.compile(r"[.;:(\[]"), re.compile(r"[.!?]\s")
 #: A version that follows a name, and what may stand beside a name that is a heading.
 VERSION_GAP = re.compile(r"[\s,(-]*(?:version|v\.?)?\s*", re.IGNORECASE)
 HEADING_REST = re.compile(r"\W*(?:\(\w+\)\W*)?(?:(?:[0-9]{1,2} )?[A-Za-z]+ (?:19|20)[0-9]{2})?\W*")
-#: First words of a full text, which have to agree, and the words looked up together in the rest.
-OPENING, GRAM = 5, 4
-#: Largest share of a full text's words that may be missing or changed.
-MAX_DIFFERENCE = 0.1
+#: Words of a full text that are looked up together.
+GRAM = 4
+#: Largest share of a full text's words that may be missing or changed. As many may be added, and a few for names of owners.
+MAX_DIFFERENCE, OWNER_WORDS = 0.1, 20
+LEVEL = 3
 
 
 def split_words(text: str) -> tuple[list[str], list[tuple[int, int]]]:
@@ -75,70 +80,107 @@ def full_texts() -> dict[str, str]:
 
 class LicenseMatcher:
     def __init__(self, names: dict[str, list[str]], texts: dict[str, str]):
-        self.names: dict[str, dict[tuple[str, ...], str]] = {}
+        #: Licenses by the words of their names. Some short names stand for several licenses.
+        self.names: dict[str, dict[tuple[str, ...], list[str]]] = {}
         for license_id, forms in names.items():
-            for form in forms:
-                words = tuple(split_words(form)[0])
-                self.names.setdefault(words[0], {}).setdefault(words, license_id)
+            for words in dict.fromkeys(tuple(split_words(form)[0]) for form in forms):
+                self.names.setdefault(words[0], {}).setdefault(words, []).append(license_id)
         self.lengths = {k: sorted({len(n) for n in v}, reverse=True) for k, v in self.names.items()}
-        self.openings: dict[tuple[str, ...], list[str]] = {}
         self.texts = {k: split_words(t)[0] for k, t in texts.items()}
+        self.grams: dict[tuple[str, ...], list[tuple[str, int]]] = defaultdict(list)
         for license_id, words in self.texts.items():
-            self.openings.setdefault(tuple(words[:OPENING]), []).append(license_id)
-        self.first = {o[0] for o in self.openings}
-        self.grams = cache(lambda k: {tuple(self.texts[k][i:i + GRAM]) for i in range(len(self.texts[k]) - GRAM + 1)})
-        self.plain = zstandard.ZstdCompressor(level=3)
-        wordings = {k: "\n".join([*(f"licensed under the {n}." for n in names.get(k, ())), texts.get(k, "")]) for k in {**names, **texts}}
-        self.primed = cache(lambda k: zstandard.ZstdCompressor(level=3, dict_data=zstandard.ZstdCompressionDict(
-            " ".join(wordings[k].lower().split()).encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)))
-
-    def saved(self, stretch: str, license_id: str) -> float:
-        """Share of the compressed size that the license's wording saves."""
-        raw = " ".join(stretch.lower().split()).encode()
-        return 1 - len(self.primed(license_id).compress(raw)) / len(self.plain.compress(raw))
-
-    def full_text(self, text: str, words: list[str], places: list[tuple[int, int]], at: int) -> tuple[int, dict] | None:
-        """The license whose full text starts at a word, with the word after its end."""
-        fits = []
-        for license_id in self.openings.get(tuple(words[at:at + OPENING]), ()):
-            wording, known = self.texts[license_id], self.grams(license_id)
-            window = words[at:at + len(wording) * 11 // 10 + 20]
-            there = [tuple(window[i:i + GRAM]) for i in range(len(window) - GRAM + 1)]
-            seen, kept, done = set(there), 0, 0
-            for i in range(len(wording) - GRAM + 1):
-                if tuple(wording[i:i + GRAM]) in seen:
-                    kept += i + GRAM - max(i, done)
-                    done = i + GRAM
-            if (changed := 1 - kept / len(wording)) <= MAX_DIFFERENCE:
-                fits.append((license_id, changed, at + GRAM + max(i for i, g in enumerate(there) if g in known)))
-        if not fits:
-            return None
-        stop = max(end for _, _, end in fits)
-        stretch = text[places[at][0]:places[stop - 1][1]]
-        saved, changed, license_id, stop = min((-self.saved(stretch, k), changed, k, end) for k, changed, end in fits)
-        return stop, {"license": license_id, "start": places[at][0], "end": places[stop - 1][1], "saved": -saved, "changed": changed}
-
-    def named(self, words: list[str], at: int) -> tuple[int, str] | None:
-        """The longest license name at a word, with the word after its end."""
+            for i, gram in enumerate(zip(*(words[j:] for j in range(GRAM)), strict=False)):
+                self.grams[gram].append((license_id, i))
+        self.wordings = {k: "\n".join([*(f"licensed under the {n}." for n in names.get(k, ())), texts.get(k, "")]) for k in {**names, **texts}}
+        self.dictionary = cache(self._dictionary)
+
+    def _dictionary(self, license_id: str) -> zstandard.ZstdCompressionDict:
+        wording = " ".join(self.wordings[license_id].lower().split()).encode()
+        made = zstandard.ZstdCompressionDict(wording, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+        made.precompute_compress(level=LEVEL)
+        return made
+
+    def ranked(self, block: str, licenses) -> list[tuple[float, str]]:
+        """Licenses by the share of the block's compressed size that their wording saves, the highest first."""
+        raw = " ".join(block.lower().split()).encode()
+        plain = len(zstandard.ZstdCompressor(level=LEVEL).compress(raw))
+        sizes = ((len(zstandard.ZstdCompressor(level=LEVEL, dict_data=self.dictionary(k)).compress(raw)), k) for k in licenses)
+        return [(1 - size / plain, k) for size, k in sorted(sizes)]
+
+    def copies(self, license_id: str, at: np.ndarray, of: np.ndarray) -> list[tuple[int, int, float]]:
+        """Where the license's full text stands, as first word, word after the last and share of changed words.
+
+        ``at`` are places in the text whose words also stand at places ``of`` in the
+        wording. Within one copy, their distances differ by no more than the words added or left out.
+        """
+        length, found, i = len(self.texts[license_id]), [], 0
+        shift = at - of
+        order = np.argsort(shift, kind="stable")
+        at, of, shift = at[order], of[order], shift[order]
+        slack = int(length * MAX_DIFFERENCE) + OWNER_WORDS
+        until = np.searchsorted(shift, shift + slack, "right")
+        held = until - np.arange(len(shift))
+        enough = np.flatnonzero(held * GRAM >= length * (1 - MAX_DIFFERENCE))
+        while (k := np.searchsorted(enough, i)) < len(enough):
+            i = enough[k]
+            i += int(held[i:until[i]].argmax())
+            covered = np.zeros(length, bool)
+            for j in range(GRAM):
+                covered[of[i:until[i]] + j] = True
+            if (changed := 1 - covered.mean()) <= MAX_DIFFERENCE:
+                found.append((int(at[i:until[i]].min()), int(at[i:until[i]].max()) + GRAM, float(changed)))
+                i = until[i]
+            else:
+                i += 1
+        return found
+
+    def full_texts(self, text: str, words: list[str], places: list[tuple[int, int]]) -> list[tuple[int, int, dict]]:
+        """Full texts in order, each with its first word and the word after its last."""
+        shared = defaultdict(list)
+        for i, gram in enumerate(zip(*(words[j:] for j in range(GRAM)), strict=False)):
+            for license_id, place in self.grams.get(gram, ()):
+                shared[license_id].append((i, place))
+        fits = sorted((*copy, k) for k, pairs in shared.items() if len(pairs) * GRAM >= len(self.texts[k]) * (1 - MAX_DIFFERENCE)
+                      for copy in self.copies(k, *np.array(pairs).T))
+        found, i = [], 0
+        while i < len(fits):
+            # Wordings that fit the same words make up one block.
+            low, high = fits[i][:2]
+            middle = (low + high) // 2
+            block = list(takewhile(lambda f, middle=middle: f[0] < middle, islice(fits, i, None)))
+            end = max(f[1] for f in block)
+            differences = {k: (start, stop, changed) for start, stop, changed, k in reversed(block)}
+            saved, license_id = next(r for r in self.ranked(text[places[low][0]:places[end - 1][1]], self.texts) if r[1] in differences)
+            start, stop, changed = differences[license_id]
+            found.append((start, stop, {"license": license_id, "start": places[start][0], "end": places[stop - 1][1], "saved": saved, "changed": changed}))
+            i += len(block)
+            while i < len(fits) and fits[i][0] < stop - GRAM:
+                i += 1
+        return found
+
+    def named(self, words: list[str], at: int) -> tuple[int, list[str]] | None:
+        """The longest license name at a word: the word after its end, and the licenses with exactly this name."""
         for n in self.lengths.get(words[at], ()):
-            if at + n <= len(words) and (license_id := self.names[words[at]].get(tuple(words[at:at + n]))):
-                return at + n, license_id
+            if at + n <= len(words) and (licenses := self.names[words[at]].get(tuple(words[at:at + n]))):
+                return at + n, licenses
         return None
 
     def find(self, text: str) -> list[dict]:
         """All notices and full texts, in order."""
         words, places = split_words(text)
         found, at, last = [], 0, -1
+        whole = self.full_texts(text, words, places)[::-1]
         while at < len(words):
-            if words[at] in self.first and (full := self.full_text(text, words, places, at)):
-                at, hit = full
+            if whole and at >= whole[-1][0]:
+                _, stop, hit = whole.pop()
+                at = max(at, stop)
                 found.append(hit)
                 continue
             name = self.named(words, at)
             if not name:
                 at += 1
                 continue
-            stop, license_id = name
+            stop, exact = name
             after = words[stop] if stop < len(words) else ""
             other = after in OTHERS or (after[:1].isdigit() and len(after) < 4 and not words[stop - 1][0].isdigit()
                                         and VERSION_GAP.fullmatch(text[places[stop - 1][1]:places[stop][0]]))
@@ -160,7 +202,8 @@ class LicenseMatcher:
             while end < len(text) and text[end] in ".)\"'":
                 end += 1
             begin = places[start][0]
-            found.append({"license": license_id, "start": begin, "end": end, "saved": self.saved(text[begin:end], license_id), "changed": 0.0})
+            saved, license_id = next(r for r in self.ranked(text[begin:end], self.wordings) if r[1] in exact)
+            found.append({"license": license_id, "start": begin, "end": end, "saved": saved, "changed": 0.0})
             at = last = stop
         return found
 

@@ -63,6 +63,25 @@ def test_license_names_and_versions_agree_exactly(spark):
     assert [[n.license for n in r.licenses] for r in found] == [["MIT"], ["MIT"], ["GPL-2.0"], [], ["MIT", "CC-BY-NC-4.0"], []]
 
 
+def test_full_texts_with_another_beginning_and_several_in_one_text(spark):
+    mit, bsd, gpl = (licenses.full_texts()[k] for k in ("MIT", "BSD-3-Clause", "GPL-2.0"))
+    other_start = mit.replace("Permission is", "Consent is", 1)
+    half = " ".join(gpl.split()[:1_500])
+    values = [other_start, f"{mit}\n\n{bsd}\n{other_start}", "words before it " * 300 + mit.replace("without restriction", "freely"), half,
+              "\n".join([mit] * 40)]
+    found = licenses.find_licenses(texts(spark, values)).orderBy("doc_id").collect()
+    full = [[n.license for n in r.licenses if n.end - n.start > 500] for r in found]
+    assert full == [["MIT"], ["MIT", "BSD-3-Clause", "MIT"], ["MIT"], [], ["MIT"] * 40]
+    assert found[0].licenses[0].changed > 0
+
+
+def test_every_license_is_ranked_by_what_its_wording_saves():
+    matcher = licenses.LicenseMatcher(licenses.license_names(), licenses.full_texts())
+    for license_id, wording in licenses.full_texts().items():
+        ranking = matcher.ranked(wording, matcher.wordings)
+        assert len(ranking) == len(matcher.wordings) and ranking[0][1] == license_id
+
+
 def test_common_licenses_by_notice_header_and_full_text(spark):
     wordings = licenses.full_texts()
     notices = {
