@@ -1,12 +1,12 @@
 """Exact search for the highest inner products, by a Voronoi join.
 
 Data are divided into cells around pivots, queries into groups around some of
-them. Each cell is summarised by how many vectors it has and how near the
-nearest ones lie to its pivot. From the summaries follows, for every group of
-queries, a score that its k-th best answer reaches at least, and so how far
-from its pivot a vector must lie to be of any use to that group. Only such
-vectors are sent there, in parts of bounded size, and the parts' best answers
-are merged.
+them. Each cell is summarised by the few vectors that lie farthest in its pivot's direction, each
+group by how far its queries reach along and across its own pivot's direction. From
+these summaries follows a score that the k-th best answer of every query in a group
+reaches at least. A vector is sent to a group only if it can reach that score
+with one of its queries. Groups are solved in parts of bounded size, and the parts'
+best answers are merged.
 """
 
 from __future__ import annotations
@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from cargoflow.llm.texts import share_code
 from cargoflow.sources.storage import checkpoint_root
 
+#: Fewest pivots. Their number grows with the cube root of the data, so that all pairs of pivots stay few.
 PIVOTS = 32
 #: Queries a group is formed for, and most queries and data vectors compared in one task.
 QUERIES_PER_GROUP, QUERY_PART, DATA_PART = 256, 20_000, 20_000
@@ -68,8 +69,9 @@ def _best(k: int, width: int):
     return compare
 
 
-def _place(df: DataFrame, pivots: np.ndarray, groups: int) -> DataFrame:
-    """Add the nearest pivot and its distance, among all (``cell``, ``gap``) and among the first ``groups``."""
+def _place(df: DataFrame, pivots: np.ndarray, directions: np.ndarray) -> DataFrame:
+    """Add the nearest pivot (``cell``) and the product with it, the nearest of the groups' pivots (``home``),
+    and the vector's length ``along`` and ``across`` that one's direction."""
     width = pivots.shape[1]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -77,32 +79,68 @@ def _place(df: DataFrame, pivots: np.ndarray, groups: int) -> DataFrame:
             for at in range(0, batch.num_rows, 4_096):
                 part = batch.slice(at, 4_096)
                 x = _matrix(part.column("vector"), width)
-                far = np.sqrt(np.maximum(0, (x**2).sum(1)[:, None] - 2 * x @ pivots.T + (pivots**2).sum(1)))
-                cell, home = far.argmin(1), far[:, :groups].argmin(1)
-                row = np.arange(len(x))
+                products = x @ pivots.T
+                far = (pivots**2).sum(1) - 2 * products
+                cell, home = far.argmin(1), far[:, :len(directions)].argmin(1)
+                along = (x * directions[home]).sum(1)
+                across = np.sqrt(np.maximum(0, (x**2).sum(1) - along**2))
                 yield pa.RecordBatch.from_arrays(
-                    [*part.columns, *map(pa.array, (cell, far[row, cell], home, far[row, home]))],
-                    [*part.schema.names, "cell", "gap", "home", "home_gap"])
-
-    return df.mapInArrow(run, "id long, vector array<double>, is_query boolean, cell long, gap double, home long, home_gap double")
-
-
-def _least_gaps(pivots: np.ndarray, homes: dict[int, float], near: list[tuple[int, float]], k: int) -> list[tuple[int, int, float]]:
-    """(group, cell, gap): vectors of the cell nearer than ``gap`` to its pivot can't be among the group's k best."""
-    cells = np.array([c for c, _ in near])
-    gaps = np.array([g for _, g in near])
-    norms = np.sqrt((pivots**2).sum(1))
-    out = []
-    for home, radius in homes.items():
-        # For q within radius of pivot c and x at distance g of pivot p: q.x = q.p + q.(x - p).
-        middle, spread, reach = pivots[home] @ pivots.T, radius * norms, norms[home] + radius
-        sure = np.sort(middle[cells] - spread[cells] - reach * gaps)[::-1]
-        # One more than k, because the query itself may be among them.
-        least = sure[k] if len(sure) > k else -np.inf
-        least -= 1e-6 * (1 + abs(least)) if np.isfinite(least) else 0
-        needed = (least - middle - spread) / max(reach, 1e-12)
-        out += [(home, int(c), float(max(needed[c], -1.0)) if np.isfinite(least) else -1.0) for c in range(len(pivots))]
-    return out
+                    [*part.columns, *map(pa.array, (cell, products[np.arange(len(x)), cell], home, along, across))],
+                    [*part.schema.names, "cell", "product", "home", "along", "across"])
+
+    return df.mapInArrow(run, "id long, vector array<double>, is_query boolean, cell long, product double, home long, along double, across double")
+
+
+class Groups:
+    """Groups of queries: their pivots' directions, and how far their queries reach along (``low`` to ``high``) and across these."""
+
+    def __init__(self, rows: list, directions: np.ndarray):
+        self.homes = np.array([r.home for r in rows], np.int64)
+        self.directions = directions[self.homes]
+        self.low, self.high, self.across = (np.array([r[c] for r in rows], float) for c in ("low", "high", "across"))
+        self.least = np.full(len(rows), -np.inf)
+
+    def products(self, x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Least and greatest product that each vector can have with a query of each group."""
+        along = x @ self.directions.T
+        side = np.sqrt(np.maximum(0, (x**2).sum(1)[:, None] - along**2)) * self.across
+        one, other = along * self.low, along * self.high
+        # Wider by more than rounding can amount to.
+        side += 1e-9 * (1 + np.abs(one) + np.abs(other) + side)
+        return np.minimum(one, other) - side, np.maximum(one, other) + side
+
+    def learn(self, known: np.ndarray, k: int) -> None:
+        """Set the score that all queries' k-th best answers reach. One vector more counts, since one may be the query itself."""
+        if len(known) > k:
+            self.least = np.sort(self.products(known)[0], axis=0)[-k - 1]
+
+
+def replicate(usable: DataFrame, k: int, total: int, queries: int, width: int) -> tuple[DataFrame, DataFrame]:
+    """Queries with their group (``home``), and each vector with the groups that need it (``homes``)."""
+    sample = usable.orderBy(F.xxhash64("id"), "id").limit(max(PIVOTS, round(total ** (1 / 3)))).select("vector").collect()
+    pivots = np.zeros((max(1, len(sample)), width))
+    for row, r in zip(pivots, sample, strict=False):
+        row[:len(r.vector)] = r.vector
+    own = pivots[:int(np.clip(queries // QUERIES_PER_GROUP, 1, len(pivots)))]
+    directions = own / np.maximum(np.sqrt((own**2).sum(1)), 1e-300)[:, None]
+    placed = _place(usable, pivots, directions)
+
+    farthest = Window.partitionBy("cell").orderBy(F.desc("product"), "id")
+    known = placed.select("cell", "product", "id", "vector").withColumn("n", F.row_number().over(farthest)).where(F.col("n") <= k + 1)
+    groups = Groups(placed.where("is_query").groupBy("home").agg(
+        F.min("along").alias("low"), F.max("along").alias("high"), F.max("across").alias("across")).collect(), directions)
+    groups.learn(_matrix(known.select("vector").toArrow()["vector"], width), k)
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, batch.num_rows, 4_096):
+                part = batch.slice(at, 4_096)
+                needed = groups.products(_matrix(part.column("vector"), width))[1] >= groups.least
+                ends = np.concatenate([[0], np.cumsum(needed.sum(1))]).astype(np.int32)
+                homes = pa.ListArray.from_arrays(ends, groups.homes[np.nonzero(needed)[1]])
+                yield pa.RecordBatch.from_arrays([part.column("id"), part.column("vector"), homes], ["id", "vector", "homes"])
+
+    return placed.where("is_query").select("id", "vector", "home"), usable.mapInArrow(choose, "id long, vector array<double>, homes array<long>")
 
 
 def top_inner_products(df: DataFrame, is_query: Column, k: int = 5, key: str = "vec_id", vector: str = "embedding",
@@ -120,25 +158,14 @@ def top_inner_products(df: DataFrame, is_query: Column, k: int = 5, key: str = "
     checkpoint_root(spark)
     usable = (
         df.select(F.col(key).alias("id"), whole_numbers(F.col(vector), scale).alias("vector"), F.coalesce(is_query, F.lit(False)).alias("is_query"))
-        .where(F.col("id").isNotNull() & F.col("vector").isNotNull()).dropDuplicates(["id"])
+        .where(F.col("id").isNotNull() & F.col("vector").isNotNull()).dropDuplicates(["id"]).checkpoint()
     )
     total, queries, width = usable.agg(F.count("*"), F.count_if("is_query"), F.max(F.size("vector"))).first()
-    sample = usable.orderBy(F.xxhash64("id"), "id").limit(PIVOTS).select("vector").collect()
-    pivots = np.zeros((max(1, len(sample)), width or 1))
-    for row, r in zip(pivots, sample, strict=False):
-        row[:len(r.vector)] = r.vector
-    groups = int(np.clip(queries // QUERIES_PER_GROUP, 1, len(pivots)))
-    placed = _place(usable, pivots, groups).checkpoint()
-
-    nearest = Window.partitionBy("cell").orderBy("gap", "id")
-    near = placed.select("cell", "gap", "id").withColumn("n", F.row_number().over(nearest)).where(F.col("n") <= k + 1).collect()
-    homes = placed.where("is_query").groupBy("home").agg(F.max("home_gap").alias("radius"), F.count("*").alias("n")).collect()
-    gaps = _least_gaps(pivots, {h.home: h.radius for h in homes}, [(r.cell, r.gap) for r in near], k)
-    query_parts = {h.home: -(-h.n // QUERY_PART) for h in homes}
+    width = width or 1
+    asked, data = replicate(usable, k, total, queries, width)
     data_parts = max(1, -(-total // DATA_PART))
-    # At most PIVOTS squared rows.
-    needs = F.broadcast(spark.createDataFrame([(h, c, g, query_parts[h]) for h, c, g in gaps], "home long, cell long, least_gap double, query_parts int"))
-    parts = F.broadcast(spark.createDataFrame(list(query_parts.items()), "home long, query_parts int"))
+    # One row for each group, of which there are no more than pivots.
+    parts = F.broadcast(asked.groupBy("home").agg(F.ceil(F.count("*") / QUERY_PART).cast("int").alias("query_parts")))
 
     def part_of(n: Column) -> Column:
         return F.pmod(F.xxhash64("id"), n).cast("int")
@@ -146,12 +173,12 @@ def top_inner_products(df: DataFrame, is_query: Column, k: int = 5, key: str = "
     def all_parts(n: Column) -> Column:
         return F.explode(F.sequence(F.lit(0), n - 1))
 
-    data = placed.select("id", "vector", "cell", "gap").join(needs, "cell").where("gap >= least_gap").select(
+    data = data.select("id", "vector", F.explode("homes").alias("home")).join(parts, "home").select(
         "id", "vector", "home", all_parts(F.col("query_parts")).alias("query_part"), part_of(F.lit(data_parts)).alias("data_part"))
     # Both sides come from the same rows, so this one's columns get names of their own.
-    asked = placed.where("is_query").select(*(F.col(c).alias(c) for c in ("id", "vector", "home"))).join(parts, "home").select(
+    asked = asked.select(*(F.col(c).alias(c) for c in ("id", "vector", "home"))).join(parts, "home").select(
         "id", "vector", "home", part_of(F.col("query_parts")).alias("query_part"), all_parts(F.lit(data_parts)).alias("data_part"))
     keys = ("home", "query_part", "data_part")
-    best = asked.groupBy(*keys).cogroup(data.groupBy(*keys)).applyInArrow(_best(k, pivots.shape[1]), "query_id long, vec_id long, score long")
+    best = asked.groupBy(*keys).cogroup(data.groupBy(*keys)).applyInArrow(_best(k, width), "query_id long, vec_id long, score long")
     ranked = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return best.withColumn("rank", F.row_number().over(ranked)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

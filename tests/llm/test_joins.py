@@ -138,6 +138,23 @@ def test_nearest_vectors_equal_brute_force(spark, monkeypatch):
     assert nearest.top_inner_products(df.where("false"), F.lit(True)).count() == 0
 
 
+def test_vectors_go_only_to_groups_that_may_need_them(spark, monkeypatch):
+    monkeypatch.setattr(nearest, "QUERIES_PER_GROUP", 8)
+    draw = np.random.default_rng(4)
+    middles = draw.normal(size=(12, 24))
+    vectors = (middles[draw.integers(0, 12, 3_000)] + draw.normal(size=(3_000, 24)) * 0.03).tolist()
+    df = spark.createDataFrame([(i, v, i % 10 == 0) for i, v in enumerate(vectors)], "id long, vector array<double>, is_query boolean")
+    asked, data = nearest.replicate(df, 5, 3_000, 300, 24)
+    groups = asked.select("home").distinct().count()
+    sent = data.agg(F.sum(F.size("homes"))).first()[0]
+    assert groups > 8 and 3_000 / 2 < sent < 0.25 * groups * 3_000
+    whole = np.floor(256 * np.array(vectors))
+    found = {}
+    for r in nearest.top_inner_products(df, F.col("is_query"), key="id", vector="vector").collect():
+        found.setdefault(r.query_id, []).append((-r.score, r.vec_id))
+    assert found == {q: sorted((-int(whole[q] @ v), i) for i, v in enumerate(whole) if i != q)[:5] for q in range(0, 3_000, 10)}
+
+
 def test_passages_of_fifty_to_eighty_words_are_removed_where_they_reach_the_length(spark):
     """What goes is decided by bytes alone, so a passage of 50 words stays if it is shorter than 400 bytes."""
     draw = random.Random(12)
