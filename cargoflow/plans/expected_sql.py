@@ -446,6 +446,24 @@ SELECT s.carrier_id, count(*) AS journeys,
 FROM f JOIN {LOADED_SHIPMENTS} s ON f.shipment_id = s.shipment_id
 WHERE f.p IS NOT NULL AND f.d IS NOT NULL AND f.d >= f.p GROUP BY 1"""
 
+SHIPMENT_MILESTONES = f"""
+WITH e AS (SELECT DISTINCT event_id, shipment_id, event_time, lower(trim(event_type, ' ')) AS kind FROM shipment_events),
+m AS (SELECT shipment_id, min(event_time) FILTER (WHERE kind = 'picked up') AS p, min(event_time) FILTER (WHERE kind = 'in transit') AS t,
+  min(event_time) FILTER (WHERE kind = 'out for delivery') AS o, min(event_time) FILTER (WHERE kind = 'delivered') AS d,
+  min(event_time) FILTER (WHERE kind = 'rto') AS r, count(*) FILTER (WHERE kind = 'failed attempt') AS failed, count(*) AS n,
+  max(event_time) AS latest FROM e GROUP BY 1)
+SELECT s.shipment_id, s.carrier_id, s.warehouse_id, p AS picked_up_at, t AS in_transit_at, o AS out_for_delivery_at, d AS delivered_at,
+  r AS returned_at, coalesce(failed, 0) AS failed_attempts, coalesce(n, 0) AS scans, latest AS last_scan_at,
+  NOT (coalesce(t < p, FALSE) OR coalesce(o < p, FALSE) OR coalesce(d < p, FALSE) OR coalesce(o < t, FALSE)
+       OR coalesce(d < t, FALSE) OR coalesce(d < o, FALSE)) AS in_order
+FROM {LOADED_SHIPMENTS} s LEFT JOIN m ON m.shipment_id = s.shipment_id"""
+
+ASSORTMENT_BY_REGION = f"""
+SELECT CASE grouping(w.state, w.city) WHEN 0 THEN 'city' WHEN 1 THEN 'state' ELSE 'network' END AS level, w.state, w.city,
+  count(DISTINCT w.warehouse_id) AS warehouses, count(DISTINCT i.sku_id) AS distinct_skus
+FROM {LOADED_WAREHOUSES} w JOIN {LOADED_INVENTORY} i ON i.warehouse_id = w.warehouse_id
+WHERE i.sku_id IS NOT NULL GROUP BY GROUPING SETS ((w.state, w.city), (w.state), ())"""
+
 _KEYS = {
     "warehouses": "warehouse_id", "carriers": "carrier_id", "vehicles": "vehicle_id", "shipments": "shipment_id",
     "shipment_events": "event_id", "inventory": "inventory_id", "delivery_exceptions": "exception_id",
@@ -676,6 +694,8 @@ EXPECTED_SQL: dict[str, str] = {
     "cod_reconciliation": COD_RECONCILIATION,
     "journey_times": JOURNEY_TIMES,
     "hub_dwell_times": HUB_DWELL_TIMES,
+    "shipment_milestones": SHIPMENT_MILESTONES,
+    "assortment_by_region": ASSORTMENT_BY_REGION,
     "open_shipments_daily": OPEN_SHIPMENTS_DAILY,
     "vehicle_overloads": VEHICLE_OVERLOADS,
     "shipments_outside_coverage": SHIPMENTS_OUTSIDE_COVERAGE,

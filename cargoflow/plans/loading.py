@@ -39,8 +39,10 @@ def load_table(df: DataFrame, table: str, path: str) -> None:
 
     Columns the input omits get their declared defaults, or NULL; rows with a NULL
     key or required column are rejected and one row per key is kept, the
-    first in table order. Shipments are partitioned by shipment month. The
-    output is overwritten, so a rerun replaces partial output.
+    first in table order. Shipments are partitioned by shipment month and clustered
+    by day, city and carrier, so that reports on any of these skip much of a large
+    month. Bloom filters let lookups of single ids skip the rest. The output is overwritten, so a
+    rerun replaces partial output.
     """
     from cargoflow.sources.schemas import SCHEMAS
     from cargoflow.sources.tables import ORDER_COLUMNS
@@ -53,14 +55,48 @@ def load_table(df: DataFrame, table: str, path: str) -> None:
     )
     kept = loaded(typed, table)
     if table == "shipments":
-        # Range-partition on (month, id) first: each task then writes a
+        # Range-partition on the month first: each task then writes a
         # contiguous slice, so files number about tasks + months instead of
         # tasks x months, and a busy month still spreads over many tasks.
-        kept = kept.withColumn("shipment_month", month_label(F.col("shipment_date")))
-        kept = kept.repartitionByRange("shipment_month", "shipment_id")
-        kept.write.mode("overwrite").partitionBy("shipment_month").parquet(path)
-    else:
-        kept.write.mode("overwrite").parquet(path)
+        kept = kept.withColumns({"shipment_month": month_label(F.col("shipment_date")), "_cell": cluster_cell(typed)})
+        order = ["shipment_month", "_cell", "shipment_id"]
+        kept = kept.repartitionByRange(*order).sortWithinPartitions(*order).drop("_cell")
+    writer = kept.write.mode("overwrite").option("parquet.bloom.filter.adaptive.enabled", "true")
+    for column in LOOKED_UP.get(table, ()):
+        writer = writer.option(f"parquet.bloom.filter.enabled#{column}", "true")
+    (writer.partitionBy("shipment_month") if table == "shipments" else writer).parquet(path)
+
+
+#: Ids by which single rows are looked up, and which the order of rows doesn't bring together.
+LOOKED_UP = {"shipments": ("shipment_id",), "shipment_events": ("shipment_id",), "delivery_exceptions": ("shipment_id",)}
+#: Each clustering column is cut into 2 ** CELL_BITS ranges.
+CELL_BITS = 4
+
+
+def range_starts(df: DataFrame, column: str, ranges: int) -> list:
+    """Least values of up to ``ranges`` ranges that hold about equally many different values; NULL is in none."""
+    values = df.select(column).where(F.col(column).isNotNull()).distinct().repartitionByRange(ranges, column)
+    return sorted(r[0] for r in values.groupBy(F.spark_partition_id()).agg(F.min(column).alias("start")).select("start").collect())
+
+
+def cluster_cell(shipments: DataFrame) -> F.Column:
+    """A shipment's place on a space-filling curve over day of month, destination city and carrier.
+
+    The bits of the three ranges take turns and are read as a Gray code: from one cell to the
+    next only one bit changes. So rows that lie near each other on the curve agree
+    roughly in all three.
+    """
+    ranges = [F.floor((F.dayofmonth("shipment_date") - 1) / 2).cast("int")]
+    for column in ("destination_city", "carrier_id"):
+        starts = range_starts(shipments, column, 1 << CELL_BITS)
+        reached = [F.when(F.col(column) >= F.lit(s), 1).otherwise(0) for s in starts[1:]]
+        ranges.append(reduce(lambda a, b: a + b, reached, F.lit(0)))
+    bits = [F.shiftleft(F.shiftright(r, bit).bitwiseAND(F.lit(1)), bit * len(ranges) + i)
+            for i, r in enumerate(ranges) for bit in range(CELL_BITS)]
+    place, shift = reduce(lambda a, b: a + b, bits), 1
+    while shift < CELL_BITS * len(ranges):
+        place, shift = place.bitwiseXOR(F.shiftright(place, shift)), 2 * shift
+    return place
 
 
 def write_loaded_tables(raw: dict[str, DataFrame], out_dir: str) -> None:

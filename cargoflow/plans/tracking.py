@@ -149,3 +149,29 @@ def journey_times(shipments: DataFrame, events: DataFrame) -> DataFrame:
         F.avg(hours).alias("avg_hours"),
         F.max(hours).alias("max_hours"),
     )
+
+
+#: Stages that a shipment passes in this order, and its return.
+STAGES = {"picked_up_at": "picked up", "in_transit_at": "in transit", "out_for_delivery_at": "out for delivery", "delivered_at": "delivered"}
+
+
+def shipment_milestones(shipments: DataFrame, events: DataFrame) -> DataFrame:
+    """When each shipment first reached each stage from pickup to delivery or return, one row per shipment.
+
+    Also its failed delivery attempts, all its scans, the time of the last one, and whether
+    the stages that it reached came in order. Scan types are compared trimmed and
+    without case. Shipments without scans have no times and are in order. Scans are summed up
+    within each task first, so a shipment with very many scans costs one row per task.
+    """
+    kind = F.lower(F.trim(F.col("event_type")))
+    reached = unique_scans(events).groupBy("shipment_id").agg(
+        *(F.min(F.when(kind == stage, F.col("event_time"))).alias(name) for name, stage in {**STAGES, "returned_at": "rto"}.items()),
+        F.count_if(kind == "failed attempt").alias("failed_attempts"),
+        F.count("*").alias("scans"),
+        F.max("event_time").alias("last_scan_at"),
+    )
+    times = F.array_compact(F.array(*STAGES))
+    return shipments.select("shipment_id", "carrier_id", "warehouse_id").join(reached, "shipment_id", "left").select(
+        "shipment_id", "carrier_id", "warehouse_id", *STAGES, "returned_at",
+        *(F.coalesce(c, F.lit(0)).alias(c) for c in ("failed_attempts", "scans")), "last_scan_at",
+        (F.array_sort(times) == times).alias("in_order"))

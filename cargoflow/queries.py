@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from cargoflow.operators.dedup import distinct_copies
 from cargoflow.plans import (
-    aggregates, analyses, cleaning, dashboards, insights, load_planning, loading, model, profiling, risk, runs, tracking, views,
+    aggregates, analyses, assortment, cleaning, dashboards, insights, load_planning, loading, model, profiling, risk, runs, tracking, views,
 )
 from cargoflow.sources import storage, synth
 from cargoflow.sources.schemas import KEYS
@@ -463,3 +463,22 @@ def late_delivery_risk(spark: SparkSession, data_dir: str) -> DataFrame:
 def summary_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Statistics of every column of the six cleaned tables."""
     return profiling.summary_statistics(cleaning.clean_tables(raw_tables(spark, data_dir)))
+
+
+def shipment_milestones(spark: SparkSession, data_dir: str) -> DataFrame:
+    return tracking.shipment_milestones(_loaded(spark, data_dir, "shipments"), read_table(spark, data_dir, "shipment_events"))
+
+
+def dispatch_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    return load_planning.dispatch_forecast(_clean(spark, data_dir, "shipments"))
+
+
+def vehicle_load_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    return load_planning.vehicle_load_plan(_clean(spark, data_dir, "shipments"), _clean(spark, data_dir, "vehicles"))
+
+
+def assortment_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct items per city, state and network, from bitmaps that are stored once per version of the inventory."""
+    path = storage.job_folder(spark, "item_bitmaps", data_dir, storage.input_version(spark, data_dir, "inventory"))
+    bitmaps = assortment.store_item_bitmaps(_loaded(spark, data_dir, "inventory"), path)
+    return assortment.assortment_by_region(_loaded(spark, data_dir, "warehouses"), bitmaps)

@@ -1,5 +1,6 @@
 """Stored jobs: reruns overwrite or resume as designed, and reported counts match the data."""
 
+import datetime as dt
 import os
 import tempfile
 
@@ -150,3 +151,37 @@ def test_large_text_files_without_breaks_in_fields_are_split(spark, tmp_path):
         assert split.count() == 60_000
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
+def test_stored_shipments_are_clustered_by_day_city_and_carrier(spark, tmp_path):
+    """A value of any of the three columns lies in less than half of a month's files, already with 64 of them, and ids have Bloom filters."""
+    n = 40_000
+    shipments = spark.range(n).select(
+        F.format_string("S%06d", "id").alias("shipment_id"), F.date_add(F.lit("2025-01-01"), (F.rand(1) * 31).cast("int")).alias("shipment_date"),
+        F.format_string("city %02d", (F.rand(2) * 60).cast("int")).alias("destination_city"),
+        F.format_string("C%03d", (F.rand(3) * 90).cast("int")).alias("carrier_id"))
+    shipments.write.parquet(str(tmp_path / "raw" / "shipments.parquet"))
+    shipments = read_table(spark, str(tmp_path / "raw"), "shipments")
+    path, setting = str(tmp_path / "shipments"), "spark.sql.adaptive.coalescePartitions.enabled"
+    before = {c: spark.conf.get(c) for c in (setting, "spark.sql.shuffle.partitions")}
+    try:
+        spark.conf.set(setting, "false")
+        spark.conf.set("spark.sql.shuffle.partitions", "64")
+        loading.load_table(shipments, "shipments", path)
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    stored = spark.read.parquet(path)
+    assert stored.count() == n
+    files = stored.groupBy(F.input_file_name()).agg(*(f(c).alias(f"{f.__name__}_{c}") for c in (
+        "shipment_date", "destination_city", "carrier_id") for f in (F.min, F.max))).collect()
+    assert len(files) > 50
+    for column, value in (("shipment_date", dt.date(2025, 1, 10)), ("destination_city", "city 33"), ("carrier_id", "C040")):
+        hit = sum(r[f"min_{column}"] <= value <= r[f"max_{column}"] for r in files)
+        assert hit < len(files) / 2, column
+    jvm = spark._jvm.org.apache
+    file = jvm.hadoop.fs.Path(stored.inputFiles()[0])
+    reader = jvm.parquet.hadoop.ParquetFileReader.open(jvm.parquet.hadoop.util.HadoopInputFile.fromPath(file, spark._jsc.hadoopConfiguration()))
+    columns = {c.getPath().toDotString(): c.getBloomFilterOffset() for c in reader.getFooter().getBlocks()[0].getColumns()}
+    reader.close()
+    assert columns["shipment_id"] > 0 and columns["carrier_id"] < 0
