@@ -75,3 +75,22 @@ def test_silence_is_reported_and_withdrawn_across_restarts(spark, tmp_path):
         log = read_update_log(spark, f"{tmp_path}/out", ["shipment_id"])
         seen.append({r.shipment_id: r.silent_hours for r in standing_alerts(log, spark.read.parquet(scans)).collect()})
     assert seen == [{}, {"A": 60.0, "B": 59.0}, {"B": 59.0}, {"A": 60.0}]
+
+
+def test_silence_is_told_once_and_without_a_python_call_per_shipment(spark, tmp_path):
+    start = dt.datetime(2025, 3, 1)
+    scans, out = f"{tmp_path}/shipment_events.parquet", f"{tmp_path}/out"
+    arrivals = [
+        [(i, f"S{i}", i % 2, "In Transit") for i in range(1000)],
+        [(1000, None, 50, None)],  # all are silent
+        [(1001, "S1", 30, "Out for Delivery"), (1002, "S2", 2, "In Transit"), (1003, None, 51, None)],  # both late
+    ]
+    told = []
+    for batch, rows in enumerate(arrivals):
+        data = [(i, s, start + dt.timedelta(hours=h), kind, None, None) for i, s, h, kind in rows]
+        spark.createDataFrame(data, SHIPMENT_EVENTS).coalesce(1).write.mode("append").parquet(scans)
+        query = silence_alerts(scan_stream(spark, str(tmp_path)), out, f"{tmp_path}/checkpoint")
+        assert [o["operatorName"] for o in query.lastProgress["stateOperators"]] == ["stateStoreSave"]
+        log = spark.read.parquet(f"{out}/batch_id={batch}").where("shipment_id is not null")
+        told.append({r.shipment_id: r.silent for r in log.collect()})
+    assert told == [{}, {f"S{i}": True for i in range(1000)}, {"S1": False, "S2": True}]
