@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cargoflow.functions.dates import month_label
-from cargoflow.operators.dedup import first_per_key
+from cargoflow.operators.dedup import first_per_key, first_whole_row_per_key
 from cargoflow.operators.ranking import global_index
 from cargoflow.sources import storage
 from cargoflow.sources.schemas import FOREIGN_KEYS, KEYS, MAX_LENGTHS, REQUIRED
@@ -53,7 +53,7 @@ def load_table(df: DataFrame, table: str, path: str) -> None:
           for f in SCHEMAS[table].fields],
         *[c for c in ORDER_COLUMNS if c in typed.columns],
     )
-    kept = loaded(typed, table)
+    kept = first_whole_row_per_key(typed.where(all_present([KEYS[table], *REQUIRED[table]])), KEYS[table])
     if table == "shipments":
         # Range-partition on the month first: each task then writes a
         # contiguous slice, so files number about tasks + months instead of

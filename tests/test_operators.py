@@ -8,7 +8,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from cargoflow.operators import ranking
-from cargoflow.operators.dedup import first_per_key, last_per_key
+from cargoflow.operators.dedup import first_per_key, first_whole_row_per_key, frequent_keys, last_per_key
 from cargoflow.operators.ranking import global_index, tile_of
 from cargoflow.operators.sampling import stratified_sample
 from cargoflow.operators.sequences import consecutive_pairs, running_max_before
@@ -28,6 +28,23 @@ def test_first_and_last_per_key_follow_table_order_and_group_nulls(spark):
     assert first_per_key(df, "k").columns == ["k", "v"]
 
 
+@pytest.mark.parametrize("hot", [False, True])
+def test_whole_rows_are_dealt_by_key_before_they_are_sorted(spark, hot):
+    rows = [(i, None if i % 50 == 7 else "hot" if hot and i % 3 == 1 else f"k{i // 2}", i) for i in range(3000)]
+    df = _with_order(spark.createDataFrame(rows, "pos long, k string, v int")).repartition(5)
+    assert frequent_keys(df, "k") == (["hot"] if hot else [])
+    expected = {}
+    for _, k, v in rows:
+        if k is not None:
+            expected.setdefault(k, v)
+    first = first_whole_row_per_key(df, "k")
+    assert sorted(tuple(r) for r in first.collect()) == sorted(expected.items())
+    # Plans are written from the result down to the input.
+    plan = first._jdf.queryExecution().executedPlan().toString()
+    for side in plan.split("+- Window ")[1:]:
+        assert "Sort" not in side[side.rindex("REPARTITION_BY_COL"):]
+
+
 def test_global_index_is_gap_free_in_order(spark):
     random.seed(7)
     rows = [(random.choice(["hot"] * 8 + ["x", "y"]), random.randint(0, 5), i) for i in range(500)]
