@@ -58,6 +58,27 @@ def test_latest_status_and_hourly_counts_after_restart(spark, sf0001):
     assert hourly.agg(F.sum("scans")).collect()[0][0] == events.count()
 
 
+def test_scans_are_deduplicated_with_their_hour_only(spark, tmp_path, capsys):
+    hour = dt.datetime(2025, 3, 1, 10)
+    last = dt.timedelta(minutes=59, seconds=59, microseconds=999999)
+    arrivals = [
+        [(1, hour, "A", "In Transit"), (2, hour + last, "A", "In Transit"), (3, hour + dt.timedelta(hours=1), "A", "In Transit")],
+        # A copy, a late scan, and scans without a place or type.
+        [(1, hour, "A", "In Transit"), (4, hour, "A", "In Transit"), (5, hour, None, "In Transit"), (6, hour, None, None)],
+    ]
+    for rows in arrivals:
+        data = [(i, "S", time, kind, place, None) for i, time, place, kind in rows]
+        spark.createDataFrame(data, SHIPMENT_EVENTS).coalesce(1).write.mode("append").parquet(f"{tmp_path}/shipment_events.parquet")
+        query = hourly_scan_counts(scan_stream(spark, str(tmp_path)), f"{tmp_path}/out", f"{tmp_path}/checkpoint")
+    log = read_update_log(spark, f"{tmp_path}/out", ["window_start", "location", "event_type"])
+    assert {tuple(r) for r in log.collect()} == {
+        (hour, "A", "In Transit", 3), (hour + dt.timedelta(hours=1), "A", "In Transit", 1), (hour, None, "In Transit", 1), (hour, None, None, 1)}
+    query.explain()
+    plan = capsys.readouterr().out
+    shuffled = plan[plan.index("StreamingDeduplicate"):].split("\n")[2]
+    assert "Project" in shuffled and "AS hour" in shuffled
+
+
 def test_silence_is_reported_and_withdrawn_across_restarts(spark, tmp_path):
     start = dt.datetime(2025, 3, 1)
     scans = f"{tmp_path}/shipment_events.parquet"
