analysis_suite_run: read each table once, not four times, to plan its load

Symptom: one run read 44 million rows from tables that hold about 6.5 million.
Evidence: most of it was 5,442,137 scans read five times. Before whole rows are dealt to tasks, one pass counted them, a second looked for frequent keys, and two more counted these and the rows with a key, also when no key is frequent. Shipments were counted once more before they are clustered.
Fix: one pass counts rows and keys and estimates the most frequent keys with approx_top_k. Keys are counted exactly only if one may be frequent. load_raw_tables shares this step. Results and the way rows are dealt stay the same.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 983 -> 1068 s, shuffle 4.49 -> 4.49 GB, spill 0.00 -> 0.00 GB, read 3.68 -> 2.26 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 3870 -> 4048 s, shuffle 27.30 -> 27.30 GB, spill 15.28 -> 15.28 GB, read 21.71 -> 13.33 GB, longest task 15 -> 16 s, peak JVM execution memory of a task 906 -> 906 MB; with hot keys, at 1 GB of input CPU 1008 -> 1129 s, shuffle 4.50 -> 4.51 GB, spill 0.00 -> 0.00 GB, read 3.46 -> 2.24 GB, longest task 9 -> 12 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cargoflow.functions.dates import month_label
-from cargoflow.operators.dedup import first_per_key, first_whole_row_per_key, parts_to_sort
+from cargoflow.operators.dedup import count_keys, first_per_key, first_whole_row_per_key, parts_to_sort
 from cargoflow.operators.ranking import global_index
 from cargoflow.sources import storage
 from cargoflow.sources.schemas import FOREIGN_KEYS, KEYS, MAX_LENGTHS, REQUIRED
@@ -53,14 +53,16 @@ def load_table(df: DataFrame, table: str, path: str) -> None:
           for f in SCHEMAS[table].fields],
         *[c for c in ORDER_COLUMNS if c in typed.columns],
     )
-    kept = first_whole_row_per_key(typed.where(all_present([KEYS[table], *REQUIRED[table]])), KEYS[table])
+    accepted = typed.where(all_present([KEYS[table], *REQUIRED[table]]))
+    counted = count_keys(accepted, KEYS[table])
+    kept = first_whole_row_per_key(accepted, KEYS[table], counted)
     if table == "shipments":
         # Range-partition on the month first: each task then writes a
         # contiguous slice, so files number about tasks + months instead of
         # tasks x months, and a busy month still spreads over many tasks.
         kept = kept.withColumns({"shipment_month": month_label(F.col("shipment_date")), "_cell": cluster_cell(typed)})
         order = ["shipment_month", "_cell", "shipment_id"]
-        kept = kept.repartitionByRange(*parts_to_sort(typed), *order).sortWithinPartitions(*order).drop("_cell")
+        kept = kept.repartitionByRange(*parts_to_sort(accepted, counted.rows), *order).sortWithinPartitions(*order).drop("_cell")
     writer = kept.write.mode("overwrite").option("parquet.bloom.filter.adaptive.enabled", "true")
     for column in LOOKED_UP.get(table, ()):
         writer = writer.option(f"parquet.bloom.filter.enabled#{column}", "true")

@@ -45,6 +45,31 @@ def test_whole_rows_are_dealt_by_key_before_they_are_sorted(spark, hot):
         assert "Sort" not in side[side.rindex("REPARTITION_BY_COL"):]
 
 
+def test_rows_are_read_once_to_plan_how_they_are_dealt(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def seen(k):
+        read.add(1)
+        return k
+
+    rows = [(i, f"k{i}", i) for i in range(5000)]
+    df = _with_order(spark.createDataFrame(rows, "pos long, k string, v int"))
+    first = first_whole_row_per_key(df.withColumn("k", seen("k")), "k")
+    assert read.value == 5000
+    assert first.count() == 5000
+
+
+def test_frequent_keys_among_missing_keys_and_in_no_rows(spark):
+    # Of 101,000 rows only 1,000 have a key: 70 of these have the same one, 64 another one.
+    keys = F.when(F.col("id") < 70, "hot").when(F.col("id") < 134, "warm").when(F.col("id") < 1000, F.col("id").cast("string"))
+    df = spark.range(101_000).select(keys.alias("k"))
+    assert frequent_keys(df, "k") == ["hot"]
+    assert frequent_keys(df.where("k is null"), "k") == frequent_keys(df.where("false"), "k") == []
+    empty = df.where("false").withColumn("_src_seq", F.lit(1))
+    assert first_whole_row_per_key(empty, "k").collect() == []
+
+
 @pytest.mark.parametrize("hot", [False, True])
 def test_larger_tables_are_sorted_in_more_tasks(spark, monkeypatch, hot):
     monkeypatch.setattr(dedup, "SORTED_ROWS", 50)
